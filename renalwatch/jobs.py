@@ -19,6 +19,7 @@ from renalwatch.relations import Relations
 from renalwatch.session import work_dir
 from renalwatch.sources.checks import source_checks as _source_checks
 from renalwatch.sources.reader import Sources, rows_read
+from renalwatch.streaming import continuous
 
 
 def _params(as_of: dt.date | str | None) -> Params:
@@ -253,3 +254,21 @@ def kdigo_staging_build(spark, source_dir, as_of=None, root: str | None = None):
 
 def publish_reports(spark, source_dir, as_of=None, root: str | None = None):
     return builds.publish_reports(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
+
+
+# -- streaming ----------------------------------------------------------
+def streaming_daily_drug_summary(spark, source_dir, as_of=None):
+    """Run the dose table as a stream to its end; returns ``exposure_days``."""
+    p = _params(as_of)
+    root = continuous.stream_root(work_dir(spark), "daily_drug_summary", source_dir, p.as_of.isoformat())
+    medication = Sources.at(spark, source_dir).medication
+    return continuous.daily_summary_stream(spark, source_dir, medication, root, p)
+
+
+def streaming_aki_alerts(spark, source_dir, as_of=None):
+    """Run the dose and lab tables as streams to their end; returns the current
+    injury row of every injured encounter."""
+    p = _params(as_of)
+    root = continuous.stream_root(work_dir(spark), "aki_alerts", source_dir, p.as_of.isoformat())
+    src = Sources.at(spark, source_dir)
+    return continuous.aki_alert_stream(spark, source_dir, src.medication, src.lab_component, root, p)

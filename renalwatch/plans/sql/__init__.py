@@ -1,0 +1,69 @@
+"""Reference SQL for each relation, in the DuckDB dialect.
+
+Each ``<relation>.sql`` file states one relation over the source tables and
+the other relations by name, written directly from its definition: range
+joins as plain joins with ``BETWEEN``, readmission as a correlated
+``EXISTS``. The tests run these statements in DuckDB over the same Parquet
+files and compare them with the Spark relations, so the two implementations
+check each other.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+from functools import lru_cache
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+SOURCE_TABLES = (
+    "med_admin", "medication", "lab_result", "lab_component", "location_event",
+    "encounter", "note", "note_text", "date_dim", "provider",
+)
+
+
+def names() -> list[str]:
+    return sorted(p.stem for p in HERE.glob("*.sql"))
+
+
+@lru_cache(maxsize=None)
+def text(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def _body(name: str) -> str:
+    lines = [ln for ln in text(name).splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip()
+
+
+def _deps(name: str) -> list[str]:
+    known = set(names()) - {name}
+    words = set(re.findall(r"[a-z_0-9]+", _body(name)))
+    return sorted(w for w in words if w in known)
+
+
+def statement(name: str, as_of: dt.date = dt.date(2024, 2, 1)) -> str:
+    """One self-contained statement for ``name``: every relation it reads
+    becomes a CTE, in dependency order; the sources stay as table names."""
+    order: list[str] = []
+
+    def visit(n: str, stack: tuple[str, ...] = ()) -> None:
+        if n in order:
+            return
+        if n in stack:
+            raise ValueError(f"cycle through {n}")
+        for d in _deps(n):
+            visit(d, stack + (n,))
+        order.append(n)
+
+    visit(name)
+    lit = f"DATE '{as_of.isoformat()}'"
+    ctes = [f"{n} AS (\n{_body(n)}\n)" for n in order[:-1]]
+    main = _body(name)
+    if ctes and re.match(r"(?i)^with\s", main):
+        main = ",\n" + main[5:]
+    elif ctes:
+        main = "\n" + main
+    head = ("WITH " + ",\n".join(ctes)) if ctes else ""
+    return (head + main).replace("{as_of}", lit)

@@ -1,0 +1,3 @@
+SELECT coalesce(unit_at_aki, 'UNKNOWN') AS unit_at_aki, naki_count
+FROM (SELECT unit_at_aki, count(*) AS naki_count FROM unit_attribution GROUP BY unit_at_aki) g
+ORDER BY naki_count DESC

@@ -1,0 +1,12 @@
+-- First injury day, peak labelled value, label of the highest value on the first day.
+WITH hits AS (SELECT * FROM classify_creatinine WHERE kdigo_delta_type IS NOT NULL),
+agg AS (
+  SELECT encounter_key, min(scr_day) AS first_naki_day, max(scr_mgdl) AS peak_scr_mgdl FROM hits GROUP BY encounter_key
+),
+lab AS (
+  SELECT h.encounter_key, h.kdigo_delta_type,
+         row_number() OVER (PARTITION BY h.encounter_key ORDER BY h.scr_mgdl DESC, h.kdigo_delta_type) AS rn
+  FROM hits h JOIN agg a ON a.encounter_key = h.encounter_key AND h.scr_day = a.first_naki_day
+)
+SELECT a.encounter_key, a.first_naki_day, a.peak_scr_mgdl, l.kdigo_delta_type
+FROM agg a JOIN lab l ON l.encounter_key = a.encounter_key AND l.rn = 1

@@ -1,0 +1,2 @@
+SELECT (SELECT count(*) FROM aki_events) AS naki_encounters,
+       (SELECT count(*) FROM exposure_episodes) AS exposure_events

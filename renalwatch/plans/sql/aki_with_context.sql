@@ -1,0 +1,3 @@
+SELECT k.encounter_key, k.baseline_scr, k.peak_scr, k.kdigo_stage,
+       n.note_date, n.service, n.author_type, n.note_preview
+FROM kdigo_stage k LEFT JOIN notes_context n ON n.encounter_key = k.encounter_key

@@ -1,0 +1,6 @@
+-- Lowest creatinine within 6 months up to any episode start, pooled per encounter.
+SELECT e.encounter_key, min(s.scr_mgdl) AS baseline_scr_mgdl, 'lowest_6mo' AS baseline_method
+FROM exposure_episodes e
+JOIN creatinine_results s ON s.encounter_key = e.encounter_key
+WHERE s.scr_day BETWEEN CAST(e.exposure_start_day - INTERVAL 6 MONTH AS DATE) AND e.exposure_start_day
+GROUP BY e.encounter_key

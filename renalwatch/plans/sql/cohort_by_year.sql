@@ -1,0 +1,2 @@
+SELECT CAST(year(exposure_start_day) AS INTEGER) AS year, count(DISTINCT encounter_key) AS exposed_encounters
+FROM exposure_episodes GROUP BY 1 ORDER BY 1

@@ -1,0 +1,6 @@
+SELECT CASE WHEN count(*) > 0 THEN
+         CAST((2 * sum(CAST(round(pct_compliance * 10) AS BIGINT)) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 END
+         AS avg_pct_compliance,
+       CAST(sum(CASE WHEN pct_compliance < 100 THEN 1 ELSE 0 END) AS BIGINT) AS encounters_with_gaps,
+       count(*) AS total_encounters
+FROM monitoring_compliance

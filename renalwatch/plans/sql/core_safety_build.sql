@@ -1,0 +1,23 @@
+SELECT 'daily_drug_summary' AS relation_name, count(*) AS rows_written FROM daily_drug_summary
+UNION ALL
+SELECT 'exposure_days' AS relation_name, count(*) AS rows_written FROM exposure_days
+UNION ALL
+SELECT 'exposure_episodes' AS relation_name, count(*) AS rows_written FROM exposure_episodes
+UNION ALL
+SELECT 'baseline_creatinine' AS relation_name, count(*) AS rows_written FROM baseline_creatinine
+UNION ALL
+SELECT 'aki_events' AS relation_name, count(*) AS rows_written FROM aki_events
+UNION ALL
+SELECT 'unit_attribution' AS relation_name, count(*) AS rows_written FROM unit_attribution
+UNION ALL
+SELECT 'monitoring_compliance' AS relation_name, count(*) AS rows_written FROM monitoring_compliance
+UNION ALL
+SELECT 'cohort_by_year' AS relation_name, count(*) AS rows_written FROM cohort_by_year
+UNION ALL
+SELECT 'exposure_duration' AS relation_name, count(*) AS rows_written FROM exposure_duration
+UNION ALL
+SELECT 'time_to_aki' AS relation_name, count(*) AS rows_written FROM time_to_aki
+UNION ALL
+SELECT 'aki_by_unit' AS relation_name, count(*) AS rows_written FROM aki_by_unit
+UNION ALL
+SELECT 'aki_incidence' AS relation_name, count(*) AS rows_written FROM aki_incidence

@@ -1,0 +1,18 @@
+-- Creatinine in mg/dL; micromolar values divided by 88.4, rounded once to 12 places.
+WITH parsed AS (
+  SELECT r.encounter_key, CAST(r.result_ts AS DATE) AS scr_day,
+         TRY_CAST(nullif(regexp_extract(r.numeric_value, '^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$', 1), '') AS DECIMAL(19,10)) AS x,
+         lower(coalesce(r.unit, '')) IN ('µmol/l', 'umol/l', 'μmol/l') AS micromolar
+  FROM lab_result r
+  JOIN lab_component c ON r.lab_component_key = c.lab_component_key
+  WHERE contains(lower(c.name), 'creatinine')
+), q AS (
+  SELECT *, (CAST(abs(x) * 10000000000 AS HUGEINT) * 2000 + 884) // 1768 AS q12 FROM parsed
+)
+SELECT encounter_key, scr_day,
+       CASE WHEN x IS NULL THEN NULL
+            WHEN micromolar THEN CAST((CASE WHEN x < 0 AND q12 > 0 THEN '-' ELSE '' END)
+                                      || CAST(q12 // 1000000000000 AS VARCHAR) || '.'
+                                      || lpad(CAST(q12 % 1000000000000 AS VARCHAR), 12, '0') AS DOUBLE)
+            ELSE CAST(CAST(x AS VARCHAR) AS DOUBLE) END AS scr_mgdl
+FROM q

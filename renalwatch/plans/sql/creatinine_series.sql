@@ -1,0 +1,8 @@
+SELECT l.encounter_key, l.result_instant,
+       CAST(coalesce(TRY_CAST(nullif(regexp_extract(l.numeric_value, '^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$', 1), '') AS DECIMAL(20,10)),
+                     TRY_CAST(nullif(regexp_extract(l.text_result, '^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$', 1), '') AS DECIMAL(20,10)))
+            AS DECIMAL(20,10)) AS scr_mg_dl,
+       l.unit
+FROM cohort_labs l JOIN recent_cohort c ON c.encounter_key = l.encounter_key
+WHERE contains(lower(l.lab_component_name), 'creatinine')
+  AND l.result_instant BETWEEN c.first_dose_instant - INTERVAL 7 DAY AND c.last_dose_instant + INTERVAL 14 DAY

@@ -1,0 +1,5 @@
+SELECT count(*) AS vanc_exposure_events,
+       CAST(sum(CASE WHEN any_culture_72h = 1 THEN 1 ELSE 0 END) AS BIGINT) AS had_culture_72h,
+       CAST(sum(CASE WHEN culture_negative_72h = 1 THEN 1 ELSE 0 END) AS BIGINT) AS culture_negative_72h_events,
+       CAST(sum(CASE WHEN culture_negative_72h = 1 AND deescalate_by_72h = 1 THEN 1 ELSE 0 END) AS BIGINT) AS deescalation_eligible_by_72h
+FROM vanc_appropriateness

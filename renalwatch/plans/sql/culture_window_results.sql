@@ -1,0 +1,6 @@
+SELECT v.encounter_key, CAST(r.result_ts AS DATE) AS result_day,
+       lower(coalesce(c.name, '')) AS lab_name, lower(coalesce(r.value, '')) AS result_text
+FROM vanc_iv_starts v
+JOIN lab_result r ON r.encounter_key = v.encounter_key
+JOIN lab_component c ON c.lab_component_key = r.lab_component_key
+WHERE CAST(r.result_ts AS DATE) BETWEEN v.vanc_iv_first_day + 2 AND v.vanc_iv_first_day + 3

@@ -1,0 +1,8 @@
+SELECT count(*) AS vanc_exposure_events,
+       CAST(sum(CASE WHEN deescalate_by_nares = 1 THEN 1 ELSE 0 END) AS BIGINT) AS nares_neg_eligible,
+       CAST(sum(CASE WHEN deescalate_by_72h = 1 THEN 1 ELSE 0 END) AS BIGINT) AS culture_72h_eligible,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * sum(CASE WHEN deescalate_by_nares = 1 THEN 1 ELSE 0 END) + count(*))
+            // (2 * count(*)) AS DOUBLE) / 10.0 END AS pct_nares_neg_eligible,
+       CASE WHEN count(*) > 0 THEN CAST((2000 * sum(CASE WHEN deescalate_by_72h = 1 THEN 1 ELSE 0 END) + count(*))
+            // (2 * count(*)) AS DOUBLE) / 10.0 END AS pct_culture_72h_eligible
+FROM vanc_appropriateness

@@ -1,0 +1,4 @@
+SELECT encounter_key, CAST(d AS DATE) AS day_in_window
+FROM (SELECT encounter_key,
+             unnest(generate_series(CAST(exposure_start_day AS TIMESTAMP), CAST(risk_end_day AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+      FROM exposure_episodes) g

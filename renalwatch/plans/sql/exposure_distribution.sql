@@ -1,0 +1,2 @@
+SELECT exposure_days, count(DISTINCT encounter_key) AS n_encounters
+FROM exposure_duration GROUP BY 1 ORDER BY 1

@@ -1,0 +1,2 @@
+SELECT encounter_key, CAST(exposure_end_day - exposure_start_day + 1 AS INTEGER) AS exposure_days
+FROM exposure_episodes

@@ -1,0 +1,6 @@
+-- One row per unbroken run of qualifying days, with a two-day risk tail.
+SELECT encounter_key, min(cal_day) AS exposure_start_day, max(cal_day) AS exposure_end_day,
+       max(cal_day) + 2 AS risk_end_day
+FROM exposure_runs
+WHERE meets_exposure_day
+GROUP BY encounter_key, grp

@@ -1,0 +1,6 @@
+-- Gaps and islands over the exposure rule.
+SELECT *,
+       CAST(CASE WHEN meets_exposure_day THEN 0 ELSE 1 END AS INTEGER) AS gap_flag,
+       CAST(sum(CASE WHEN meets_exposure_day THEN 0 ELSE 1 END)
+            OVER (PARTITION BY encounter_key ORDER BY cal_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS grp
+FROM exposure_days

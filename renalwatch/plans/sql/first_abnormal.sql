@@ -1,0 +1,9 @@
+-- Time of the lowest abnormal value, ties to the earliest.
+WITH j AS (
+  SELECT s.encounter_key, s.result_instant, s.scr_mg_dl
+  FROM creatinine_series s JOIN series_baseline b ON b.encounter_key = s.encounter_key
+  WHERE s.scr_mg_dl >= b.baseline_scr + 0.3 OR s.scr_mg_dl >= b.baseline_scr * 1.5
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY encounter_key ORDER BY scr_mg_dl, result_instant) AS rn FROM j
+)
+SELECT encounter_key, result_instant AS first_abnormal_instant FROM r WHERE rn = 1

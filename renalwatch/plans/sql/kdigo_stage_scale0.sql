@@ -1,0 +1,21 @@
+-- Staging with creatinine rounded half up to whole numbers.
+WITH s AS (
+SELECT l.encounter_key, l.result_instant,
+       CAST(coalesce(TRY_CAST(nullif(regexp_extract(l.numeric_value, '^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$', 1), '') AS DECIMAL(20,0)),
+                     TRY_CAST(nullif(regexp_extract(l.text_result, '^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$', 1), '') AS DECIMAL(20,0)))
+            AS DECIMAL(20,0)) AS scr_mg_dl,
+       l.unit
+FROM cohort_labs l JOIN recent_cohort c ON c.encounter_key = l.encounter_key
+WHERE contains(lower(l.lab_component_name), 'creatinine')
+  AND l.result_instant BETWEEN c.first_dose_instant - INTERVAL 7 DAY AND c.last_dose_instant + INTERVAL 14 DAY
+), b AS (
+  SELECT encounter_key, min(scr_mg_dl) AS baseline_scr FROM s GROUP BY encounter_key
+), p AS (
+  SELECT encounter_key, max(scr_mg_dl) AS peak_scr FROM s GROUP BY encounter_key
+)
+SELECT b.encounter_key, b.baseline_scr, p.peak_scr,
+       CASE WHEN p.peak_scr >= b.baseline_scr * 3 OR p.peak_scr >= 4.0 THEN 3
+            WHEN p.peak_scr >= b.baseline_scr * 2 THEN 2
+            WHEN p.peak_scr >= b.baseline_scr * 1.5 OR p.peak_scr - b.baseline_scr >= 0.3 THEN 1
+            ELSE 0 END AS kdigo_stage
+FROM b JOIN p ON p.encounter_key = b.encounter_key

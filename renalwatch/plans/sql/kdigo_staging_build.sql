@@ -1,0 +1,17 @@
+SELECT 'recent_cohort' AS relation_name, count(*) AS rows_written FROM recent_cohort
+UNION ALL
+SELECT 'cohort_labs' AS relation_name, count(*) AS rows_written FROM cohort_labs
+UNION ALL
+SELECT 'creatinine_series' AS relation_name, count(*) AS rows_written FROM creatinine_series
+UNION ALL
+SELECT 'series_baseline' AS relation_name, count(*) AS rows_written FROM series_baseline
+UNION ALL
+SELECT 'first_abnormal' AS relation_name, count(*) AS rows_written FROM first_abnormal
+UNION ALL
+SELECT 'series_peak' AS relation_name, count(*) AS rows_written FROM series_peak
+UNION ALL
+SELECT 'kdigo_stage' AS relation_name, count(*) AS rows_written FROM kdigo_stage
+UNION ALL
+SELECT 'notes_context' AS relation_name, count(*) AS rows_written FROM notes_context
+UNION ALL
+SELECT 'aki_with_context' AS relation_name, count(*) AS rows_written FROM aki_with_context

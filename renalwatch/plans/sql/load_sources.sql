@@ -1,0 +1,19 @@
+SELECT 'med_admin' AS table_name, count(*) AS rows_read FROM med_admin
+UNION ALL
+SELECT 'medication' AS table_name, count(*) AS rows_read FROM medication
+UNION ALL
+SELECT 'lab_result' AS table_name, count(*) AS rows_read FROM lab_result
+UNION ALL
+SELECT 'lab_component' AS table_name, count(*) AS rows_read FROM lab_component
+UNION ALL
+SELECT 'location_event' AS table_name, count(*) AS rows_read FROM location_event
+UNION ALL
+SELECT 'encounter' AS table_name, count(*) AS rows_read FROM encounter
+UNION ALL
+SELECT 'note' AS table_name, count(*) AS rows_read FROM note
+UNION ALL
+SELECT 'note_text' AS table_name, count(*) AS rows_read FROM note_text
+UNION ALL
+SELECT 'date_dim' AS table_name, count(*) AS rows_read FROM date_dim
+UNION ALL
+SELECT 'provider' AS table_name, count(*) AS rows_read FROM provider

@@ -1,0 +1,4 @@
+SELECT CASE WHEN a.encounter_key IS NOT NULL THEN 'AKI' ELSE 'No AKI' END AS aki_flag,
+       avg(CAST(e.discharge_ts AS DATE) - CAST(e.admission_ts AS DATE)) AS avg_los_days
+FROM encounter e LEFT JOIN aki_events a ON a.encounter_key = e.encounter_key
+GROUP BY 1

@@ -1,0 +1,5 @@
+-- Doses with a known product: lower-cased name and route (NULL route as '').
+SELECT ma.encounter_key, ma.admin_ts, CAST(ma.admin_ts AS DATE) AS cal_day,
+       lower(coalesce(m.route, '')) AS route, lower(m.name) AS med_name
+FROM med_admin ma
+JOIN medication m ON ma.medication_key = m.medication_key

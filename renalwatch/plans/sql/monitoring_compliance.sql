@@ -1,0 +1,6 @@
+-- Share of expected risk-window days observed, rounded half up to one place.
+SELECT e.encounter_key, count(*) AS expected_days, count(o.day_in_window) AS observed_days,
+       CAST((2000 * count(o.day_in_window) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 AS pct_compliance
+FROM expected_monitoring_days e
+LEFT JOIN observed_monitoring_days o ON o.encounter_key = e.encounter_key AND o.day_in_window = e.day_in_window
+GROUP BY e.encounter_key

@@ -1,0 +1,4 @@
+SELECT count(*) AS vanc_exposure_events,
+       CAST(sum(CASE WHEN nares_negative_flag = 1 THEN 1 ELSE 0 END) AS BIGINT) AS nares_negative_events,
+       CAST(sum(CASE WHEN nares_negative_flag = 1 AND deescalate_by_nares = 1 THEN 1 ELSE 0 END) AS BIGINT) AS deescalation_eligible_by_nares
+FROM vanc_appropriateness

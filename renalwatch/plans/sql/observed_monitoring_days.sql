@@ -1,0 +1 @@
+SELECT DISTINCT encounter_key, scr_day AS day_in_window FROM risk_window_creatinine

@@ -1,0 +1,35 @@
+SELECT 'monitoring_compliance' AS report_name, count(*) AS rows_written FROM monitoring_compliance
+UNION ALL
+SELECT 'cohort_by_year' AS report_name, count(*) AS rows_written FROM cohort_by_year
+UNION ALL
+SELECT 'exposure_duration' AS report_name, count(*) AS rows_written FROM exposure_duration
+UNION ALL
+SELECT 'time_to_aki' AS report_name, count(*) AS rows_written FROM time_to_aki
+UNION ALL
+SELECT 'aki_by_unit' AS report_name, count(*) AS rows_written FROM aki_by_unit
+UNION ALL
+SELECT 'aki_incidence' AS report_name, count(*) AS rows_written FROM aki_incidence
+UNION ALL
+SELECT 'vanc_appropriateness' AS report_name, count(*) AS rows_written FROM vanc_appropriateness
+UNION ALL
+SELECT 'deescalation_eligibility' AS report_name, count(*) AS rows_written FROM deescalation_eligibility
+UNION ALL
+SELECT 'exposure_distribution' AS report_name, count(*) AS rows_written FROM exposure_distribution
+UNION ALL
+SELECT 'risky_pairs' AS report_name, count(*) AS rows_written FROM risky_pairs
+UNION ALL
+SELECT 'risky_pair_outcomes' AS report_name, count(*) AS rows_written FROM risky_pair_outcomes
+UNION ALL
+SELECT 'compliance_summary' AS report_name, count(*) AS rows_written FROM compliance_summary
+UNION ALL
+SELECT 'nares_negative_summary' AS report_name, count(*) AS rows_written FROM nares_negative_summary
+UNION ALL
+SELECT 'culture_negative_summary' AS report_name, count(*) AS rows_written FROM culture_negative_summary
+UNION ALL
+SELECT 'los_by_aki' AS report_name, count(*) AS rows_written FROM los_by_aki
+UNION ALL
+SELECT 'readmission_by_aki' AS report_name, count(*) AS rows_written FROM readmission_by_aki
+UNION ALL
+SELECT 'unit_hotspots' AS report_name, count(*) AS rows_written FROM unit_hotspots
+UNION ALL
+SELECT 'aki_with_context' AS report_name, count(*) AS rows_written FROM aki_with_context

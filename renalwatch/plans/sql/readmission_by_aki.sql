@@ -1,0 +1,5 @@
+SELECT CASE WHEN a.encounter_key IS NOT NULL THEN 'AKI' ELSE 'No AKI' END AS aki_flag,
+       count(DISTINCT f.encounter_key) AS index_encounters,
+       CAST(sum(f.readmitted_30d) AS BIGINT) AS readmissions_30d
+FROM readmission_flags f LEFT JOIN aki_events a ON a.encounter_key = f.encounter_key
+GROUP BY 1

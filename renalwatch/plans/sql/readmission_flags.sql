@@ -1,0 +1,7 @@
+-- Another discharge of the same patient strictly later and at most 30 days later.
+SELECT d1.encounter_key, d1.patient_key, d1.discharge_ts,
+       CASE WHEN EXISTS (SELECT 1 FROM encounter d2
+                         WHERE d2.patient_key = d1.patient_key
+                           AND d2.discharge_ts > d1.discharge_ts
+                           AND d2.discharge_ts <= d1.discharge_ts + INTERVAL 30 DAY) THEN 1 ELSE 0 END AS readmitted_30d
+FROM encounter d1

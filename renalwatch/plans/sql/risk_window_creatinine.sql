@@ -1,0 +1,4 @@
+SELECT e.encounter_key, e.exposure_start_day, e.exposure_end_day, e.risk_end_day, s.scr_day, s.scr_mgdl
+FROM exposure_episodes e
+JOIN creatinine_results s ON s.encounter_key = e.encounter_key
+WHERE s.scr_day BETWEEN e.exposure_start_day AND e.risk_end_day

@@ -1,0 +1,3 @@
+SELECT r.encounter_key, r.vanc_flag, r.piptazo_flag, r.ag_flag,
+       CASE WHEN a.encounter_key IS NOT NULL THEN 1 ELSE 0 END AS aki_flag
+FROM risky_pairs r LEFT JOIN aki_events a ON a.encounter_key = r.encounter_key

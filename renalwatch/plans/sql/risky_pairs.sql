@@ -1,0 +1,16 @@
+-- Drug flags over doses on episode days (risk tail excluded), every exposed encounter kept.
+WITH hit AS (
+  SELECT e.encounter_key,
+         bool_or(contains(lower(m.name), 'vancomycin')) AS vanc_flag,
+         bool_or(lower(m.name) LIKE '%piperacillin%tazobactam%') AS piptazo_flag,
+         bool_or((contains(lower(m.name), 'gentamicin') OR contains(lower(m.name), 'tobramycin') OR contains(lower(m.name), 'amikacin'))) AS ag_flag
+  FROM exposure_episodes e
+  JOIN med_admin ma ON ma.encounter_key = e.encounter_key
+  JOIN medication m ON m.medication_key = ma.medication_key
+  WHERE CAST(ma.admin_ts AS DATE) BETWEEN e.exposure_start_day AND e.exposure_end_day
+  GROUP BY e.encounter_key
+)
+SELECT x.encounter_key, coalesce(h.vanc_flag, false) AS vanc_flag,
+       coalesce(h.piptazo_flag, false) AS piptazo_flag, coalesce(h.ag_flag, false) AS ag_flag
+FROM (SELECT DISTINCT encounter_key FROM exposure_episodes) x
+LEFT JOIN hit h ON h.encounter_key = x.encounter_key

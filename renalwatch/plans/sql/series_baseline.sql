@@ -1,0 +1 @@
+SELECT encounter_key, min(scr_mg_dl) AS baseline_scr FROM creatinine_series GROUP BY encounter_key

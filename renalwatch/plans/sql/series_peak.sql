@@ -1,0 +1 @@
+SELECT encounter_key, max(scr_mg_dl) AS peak_scr FROM creatinine_series GROUP BY encounter_key

@@ -1,0 +1,13 @@
+SELECT 'med_admin' AS table_name, 'repeated_rows' AS check_name, (SELECT count(*) FROM med_admin) - (SELECT count(*) FROM (SELECT DISTINCT * FROM med_admin)) AS failing_rows
+UNION ALL SELECT 'med_admin', 'unknown_medication', (SELECT count(*) FROM med_admin WHERE medication_key IS NULL OR medication_key NOT IN (SELECT medication_key FROM medication WHERE medication_key IS NOT NULL))
+UNION ALL SELECT 'med_admin', 'unknown_encounter', (SELECT count(*) FROM med_admin WHERE encounter_key IS NULL OR encounter_key NOT IN (SELECT encounter_key FROM encounter))
+UNION ALL SELECT 'lab_result', 'repeated_rows', (SELECT count(*) FROM lab_result) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lab_result))
+UNION ALL SELECT 'lab_result', 'unknown_component', (SELECT count(*) FROM lab_result WHERE lab_component_key IS NULL OR lab_component_key NOT IN (SELECT lab_component_key FROM lab_component))
+UNION ALL SELECT 'lab_result', 'unknown_encounter', (SELECT count(*) FROM lab_result WHERE encounter_key IS NULL OR encounter_key NOT IN (SELECT encounter_key FROM encounter))
+UNION ALL SELECT 'lab_result', 'unparsed_creatinine', (SELECT count(*) FROM creatinine_results WHERE scr_mgdl IS NULL)
+UNION ALL SELECT 'location_event', 'repeated_rows', (SELECT count(*) FROM location_event) - (SELECT count(*) FROM (SELECT DISTINCT * FROM location_event))
+UNION ALL SELECT 'location_event', 'unknown_encounter', (SELECT count(*) FROM location_event WHERE encounter_key IS NULL OR encounter_key NOT IN (SELECT encounter_key FROM encounter))
+UNION ALL SELECT 'note', 'unknown_encounter', (SELECT count(*) FROM note WHERE encounter_key IS NULL OR encounter_key NOT IN (SELECT encounter_key FROM encounter))
+UNION ALL SELECT 'note', 'missing_date', (SELECT count(*) FROM note WHERE last_edited_date_key IS NULL OR last_edited_date_key NOT IN (SELECT date_key FROM date_dim))
+UNION ALL SELECT 'note_text', 'orphan_text', (SELECT count(*) FROM note_text WHERE clinical_note_key IS NULL OR clinical_note_key NOT IN (SELECT clinical_note_key FROM note))
+UNION ALL SELECT 'provider', 'current_not_one', (SELECT count(*) FROM (SELECT durable_key FROM provider GROUP BY durable_key HAVING count(*) FILTER (WHERE is_current = 1) <> 1))

@@ -1,0 +1,2 @@
+SELECT e.encounter_key, CAST(a.first_naki_day - e.exposure_start_day AS INTEGER) AS days_to_aki
+FROM exposure_episodes e JOIN aki_events a ON a.encounter_key = e.encounter_key

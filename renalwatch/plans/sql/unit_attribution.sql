@@ -1,0 +1,10 @@
+-- Earliest located event on the injury day; ties to the smallest unit name.
+WITH ev AS (
+  SELECT a.encounter_key, l.unit_name,
+         row_number() OVER (PARTITION BY a.encounter_key ORDER BY l.event_ts, l.unit_name) AS rn
+  FROM aki_events a
+  JOIN location_event l ON l.encounter_key = a.encounter_key
+   AND CAST(l.event_ts AS DATE) = a.first_naki_day AND l.unit_name IS NOT NULL
+)
+SELECT a.encounter_key, a.first_naki_day, ev.unit_name AS unit_at_aki
+FROM aki_events a LEFT JOIN ev ON ev.encounter_key = a.encounter_key AND ev.rn = 1

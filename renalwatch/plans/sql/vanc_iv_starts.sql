@@ -1,0 +1,4 @@
+SELECT encounter_key, min(cal_day) AS vanc_iv_first_day
+FROM medication_doses
+WHERE contains(med_name, 'vancomycin') AND route IN ('iv', 'intravenous')
+GROUP BY encounter_key

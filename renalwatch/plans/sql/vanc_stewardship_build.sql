@@ -1,0 +1,13 @@
+SELECT 'vanc_iv_starts' AS relation_name, count(*) AS rows_written FROM vanc_iv_starts
+UNION ALL
+SELECT 'nares_window_results' AS relation_name, count(*) AS rows_written FROM nares_window_results
+UNION ALL
+SELECT 'nares_decision' AS relation_name, count(*) AS rows_written FROM nares_decision
+UNION ALL
+SELECT 'culture_window_results' AS relation_name, count(*) AS rows_written FROM culture_window_results
+UNION ALL
+SELECT 'culture_72h' AS relation_name, count(*) AS rows_written FROM culture_72h
+UNION ALL
+SELECT 'vanc_appropriateness' AS relation_name, count(*) AS rows_written FROM vanc_appropriateness
+UNION ALL
+SELECT 'deescalation_eligibility' AS relation_name, count(*) AS rows_written FROM deescalation_eligibility
