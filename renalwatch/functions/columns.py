@@ -1,18 +1,18 @@
 """Column expressions with no clinical meaning: matching, parsing, rounding.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation; none needs a Python worker.
+code generation; none needs a Python worker. They are written as Spark SQL
+expression text and turned into one ``Column`` each, which keeps the number
+of round trips between Python and the JVM per query small.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A plain decimal number with optional sign and surrounding blanks; group 1 is
 # the number itself. Exponents, thousands separators, decimal commas, NaN and
@@ -20,42 +20,48 @@ from pyspark.sql import types as T
 PLAIN_DECIMAL = r"^[ \t\r\n]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+))[ \t\r\n]*$"
 
 
-def any_of(conds: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
+def lit(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def all_of(conds: Iterable[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
+def in_list(expr: str, values: Iterable[str]) -> str:
+    return f"{expr} IN ({', '.join(lit(v) for v in values)})"
 
 
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """True when ``text`` contains any of ``terms`` (terms are literal substrings)."""
-    return any_of(text.contains(t) for t in terms)
+def contains_any(expr: str, terms: Iterable[str]) -> str:
+    """SQL: ``expr`` contains any of ``terms`` (literal substrings)."""
+    return "(" + " OR ".join(f"contains({expr}, {lit(t)})" for t in terms) + ")"
 
 
-def icontains_any(text: Column, terms: Iterable[str]) -> Column:
-    """Case-insensitive :func:`contains_any`."""
-    low = F.lower(text)
-    return any_of(low.contains(t.lower()) for t in terms)
+def contains_all(expr: str, terms: Iterable[str]) -> str:
+    return "(" + " AND ".join(f"contains({expr}, {lit(t)})" for t in terms) + ")"
 
 
-def parse_decimal(text: Column, precision: int, scale: int) -> Column:
-    """Read ``text`` as a plain decimal number, or NULL.
+def flag(cond: str) -> str:
+    """SQL: 1 when ``cond`` holds, else 0 (NULL counts as false)."""
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+def dec(value: str | int) -> str:
+    """SQL: an exact decimal literal (a bare 0.3 would also be exact in Spark
+    SQL, but the suffix states the intent)."""
+    return f"{Decimal(str(value))}BD"
+
+
+def parse_decimal(expr: str, precision: int, scale: int) -> str:
+    """SQL: ``expr`` read as a plain decimal number, or NULL.
 
     Digits past ``scale`` are rounded half up; a value with more than
     ``precision - scale`` integer digits gives NULL.
     """
-    number = F.regexp_extract(text, PLAIN_DECIMAL, 1)
-    return F.nullif(number, F.lit("")).try_cast(T.DecimalType(precision, scale))
+    number = f"regexp_extract({expr}, {lit(PLAIN_DECIMAL)}, 1)"
+    return f"try_cast(nullif({number}, '') AS DECIMAL({precision}, {scale}))"
 
 
-def dec(value: str | int) -> Column:
-    """An exact decimal literal (a Python float would turn arithmetic to double)."""
-    return F.lit(Decimal(str(value)))
-
-
-def divide_round(x: Column, in_scale: int, divisor: str, places: int) -> Column:
-    """Exactly ``x / divisor`` rounded half away from zero to ``places``, as a double.
+def divide_round(x: str, in_scale: int, divisor: str, places: int) -> str:
+    """SQL: exactly ``x / divisor`` rounded half away from zero to ``places``,
+    as a double.
 
     ``x`` is a decimal with ``in_scale`` places and ``divisor`` a positive
     decimal literal. The quotient is formed in integer arithmetic, so it is
@@ -67,28 +73,27 @@ def divide_round(x: Column, in_scale: int, divisor: str, places: int) -> Column:
     shift = places - in_scale + d_scale
     if shift < 0:
         raise ValueError("places too small for the input scale")
-    unscaled = (F.abs(x) * dec(10**in_scale)).cast(T.DecimalType(21, 0))
-    num = unscaled * dec(2 * 10**shift) + dec(d_unscaled)
-    q = F.floor(num / dec(2 * d_unscaled))
-    signed = F.when(x < 0, -q).otherwise(q).cast(T.DecimalType(24, 0))
-    return (signed * F.lit(Decimal(1).scaleb(-places))).cast(T.DoubleType())
+    unscaled = f"CAST(abs({x}) * {10**in_scale}BD AS DECIMAL(21, 0))"
+    q = f"floor(({unscaled} * {2 * 10**shift}BD + {d_unscaled}BD) / {2 * d_unscaled}BD)"
+    signed = f"CAST(CASE WHEN {x} < 0 THEN -{q} ELSE {q} END AS DECIMAL(24, 0))"
+    unit = f"CAST('1E-{places}' AS DECIMAL({places}, {places}))"
+    return f"CAST({signed} * {unit} AS DOUBLE)"
 
 
-def _whole(c: Column) -> Column:
-    return c.cast(T.DecimalType(20, 0))
+def pct_one_place(part: str, whole: str) -> str:
+    """SQL: 100 * part / whole rounded half up to one place, exact, as a double;
+    NULL when ``whole`` is 0 or either side is NULL. Both are non-negative counts."""
+    p, w = f"CAST({part} AS DECIMAL(20, 0))", f"CAST({whole} AS DECIMAL(20, 0))"
+    return f"CASE WHEN {whole} <> 0 THEN CAST(floor(({p} * 2000BD + {w}) / ({w} * 2BD)) AS DOUBLE) / 10.0D END"
 
 
-def pct_one_place(part: Column, whole: Column) -> Column:
-    """100 * part / whole rounded half up to one place, exact, as a double.
-
-    NULL when ``whole`` is 0 or either side is NULL. Both are non-negative counts.
-    """
-    tenths = F.floor((_whole(part) * dec(2000) + _whole(whole)) / (_whole(whole) * dec(2)))
-    return F.when(whole != 0, tenths.cast(T.DoubleType()) / F.lit(10.0))
+def mean_tenths(sum_tenths: str, n: str) -> str:
+    """SQL: mean of non-negative values given in whole tenths, rounded half up
+    to one place, as a double; NULL when ``n`` is 0."""
+    s, c = f"CAST({sum_tenths} AS DECIMAL(20, 0))", f"CAST({n} AS DECIMAL(20, 0))"
+    return f"CASE WHEN {n} <> 0 THEN CAST(floor(({s} * 2BD + {c}) / ({c} * 2BD)) AS DOUBLE) / 10.0D END"
 
 
-def mean_tenths(sum_tenths: Column, n: Column) -> Column:
-    """Mean of non-negative values given in whole tenths, rounded half up to one
-    place, as a double; NULL when ``n`` is 0."""
-    tenths = F.floor((_whole(sum_tenths) * dec(2) + _whole(n)) / (_whole(n) * dec(2)))
-    return F.when(n != 0, tenths.cast(T.DoubleType()) / F.lit(10.0))
+def col(expr: str) -> Column:
+    """One ``Column`` from SQL expression text."""
+    return F.expr(expr)

@@ -21,8 +21,8 @@ def streak(flag: Column, rows: int, window) -> Column:
     Rows are counted in ``window`` order, so gaps in the ordering key neither
     break nor extend a streak. With fewer earlier rows the result is false.
     """
-    hits = F.sum(F.when(flag, F.lit(1)).otherwise(F.lit(0))).over(window.rowsBetween(-(rows - 1), 0))
-    return hits == F.lit(rows)
+    hits = F.sum(F.when(flag, 1).otherwise(0)).over(window.rowsBetween(-(rows - 1), 0))
+    return hits == rows
 
 
 def island_id(qualifies: Column, window) -> tuple[Column, Column]:
@@ -32,7 +32,7 @@ def island_id(qualifies: Column, window) -> tuple[Column, Column]:
     sum of ``gap_flag``, so consecutive qualifying rows share one ``grp`` and
     only a non-qualifying row starts a new island.
     """
-    gap = F.when(qualifies, F.lit(0)).otherwise(F.lit(1))
+    gap = F.when(qualifies, 0).otherwise(1)
     grp = F.sum(gap).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return gap, grp
 
@@ -43,10 +43,12 @@ def day_calendar(df: DataFrame, lo: str | Column, hi: str | Column, out: str = "
     Only the needed dates are generated. An interval with ``hi < lo`` yields no
     rows (``sequence`` would otherwise count down).
     """
+    if isinstance(lo, str) and isinstance(hi, str):
+        return df.selectExpr("*", f"explode(CASE WHEN {hi} >= {lo} THEN sequence({lo}, {hi}, INTERVAL 1 DAY) END) AS {out}")
     lo_c = F.col(lo) if isinstance(lo, str) else lo
     hi_c = F.col(hi) if isinstance(hi, str) else hi
     days = F.when(hi_c >= lo_c, F.sequence(lo_c, hi_c, F.expr("INTERVAL 1 DAY")))
-    return df.withColumn(out, F.explode(days))
+    return df.select("*", F.explode(days).alias(out))
 
 
 def interval_join(
@@ -87,17 +89,15 @@ def next_at_or_after(
     includes anchors on the event's own day. Anchors must be at most one row
     per key and day; events too, which callers ensure by reducing to day grain.
     """
-    ev = events.select("*", F.lit(None).cast("date").alias(out), F.lit(True).alias("__event"))
-    an = anchors.select(
-        F.col(key), F.col(anchor_day).alias(day), F.col(anchor_day).alias(out), F.lit(False).alias("__event")
-    )
+    ev = events.selectExpr("*", f"CAST(NULL AS DATE) AS {out}", "true AS __event")
+    an = anchors.selectExpr(key, f"{anchor_day} AS {day}", f"{anchor_day} AS {out}", "false AS __event")
     both = ev.unionByName(an, allowMissingColumns=True)
     w = (
         Window.partitionBy(key)
         .orderBy(F.col(day).desc())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    swept = both.withColumn(out, F.min(out).over(w))
+    swept = both.select(*[c for c in both.columns if c != out], F.min(out).over(w).alias(out))
     return swept.where("__event").drop("__event")
 
 

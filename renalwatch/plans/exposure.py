@@ -10,11 +10,11 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import contains_any
+from renalwatch.functions.columns import col, contains_any, in_list, lit
 from renalwatch.operators.temporal import day_calendar, island_id, streak
 
 KEY = "encounter_key"
@@ -26,10 +26,10 @@ def shift_years(day: dt.date, years: int) -> dt.date:
     return dt.date(y, day.month, min(day.day, calendar.monthrange(y, day.month)[1]))
 
 
-def since(col: str, day: dt.date) -> Column:
-    """``col >= day`` at midnight, as a literal of the column's own type so that
-    the comparison reaches the Parquet scan as a pushed filter."""
-    return F.col(col) >= F.lit(day).cast("timestamp_ntz")
+def since(column: str, day: dt.date) -> str:
+    """SQL: ``column >= day`` at midnight, as a literal of the column's own type
+    so that the comparison reaches the Parquet scan as a pushed filter."""
+    return f"{column} >= TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
 
 
 def lookback_start(p: Params) -> dt.date:
@@ -41,28 +41,28 @@ def product_flags(medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
     Computed once on the product dimension rather than once per dose.
     """
-    name = F.lower(F.col("name"))
-    route = F.lower(F.coalesce(F.col("route"), F.lit("")))
-    iv = route.isin(*p.iv_routes)
-    return medication.select(
+    name, route = "lower(name)", "lower(coalesce(route, ''))"
+    iv = in_list(route, p.iv_routes)
+    return medication.selectExpr(
         "medication_key",
-        name.alias("med_name"),
-        route.alias("route"),
-        (contains_any(name, p.nephrotoxins) & ~route.isin(*p.excluded_routes)).alias("counts_ntx"),
-        (name.contains("vancomycin") & iv).alias("vanc_iv"),
-        (contains_any(name, p.aminoglycosides) & iv).alias("ag_iv"),
-        name.contains("vancomycin").alias("is_vanc"),
-        name.like(p.piptazo_pattern).alias("is_piptazo"),
-        contains_any(name, p.aminoglycosides).alias("is_ag"),
-        contains_any(name, p.nephrotoxins).alias("is_ntx"),
+        f"{name} AS med_name",
+        f"{route} AS route",
+        f"{contains_any(name, p.nephrotoxins)} AND NOT {in_list(route, p.excluded_routes)} AS counts_ntx",
+        f"contains({name}, 'vancomycin') AND {iv} AS vanc_iv",
+        f"{contains_any(name, p.aminoglycosides)} AND {iv} AS ag_iv",
+        f"contains({name}, 'vancomycin') AS is_vanc",
+        f"{name} LIKE {lit(p.piptazo_pattern)} AS is_piptazo",
+        f"{contains_any(name, p.aminoglycosides)} AS is_ag",
+        f"{contains_any(name, p.nephrotoxins)} AS is_ntx",
     )
 
 
 def flagged_doses(med_admin: DataFrame, medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """Doses with a known product, carrying the product flags (no date filter)."""
-    return med_admin.select(KEY, "medication_key", "admin_ts").join(
+    """Doses with a known product, carrying the product flags and the dose day
+    (no date filter)."""
+    return med_admin.selectExpr(KEY, "medication_key", "admin_ts", "to_date(admin_ts) AS cal_day").join(
         product_flags(medication, p), "medication_key"
-    ).withColumn("cal_day", F.to_date("admin_ts"))
+    )
 
 
 def medication_doses(med_admin: DataFrame, medication: DataFrame) -> DataFrame:
@@ -85,9 +85,9 @@ def daily_drug_summary(med_admin: DataFrame, medication: DataFrame, p: Params =
     """
     doses = flagged_doses(med_admin.where(since("admin_ts", lookback_start(p))), medication, p)
     return doses.groupBy(KEY, "cal_day").agg(
-        F.count_distinct(F.when(F.col("counts_ntx"), F.col("med_name"))).alias("ntmx_count"),
-        F.bool_or("vanc_iv").alias("vanc_iv_day"),
-        F.bool_or("ag_iv").alias("ag_iv_day"),
+        col("count(DISTINCT CASE WHEN counts_ntx THEN med_name END) AS ntmx_count"),
+        col("bool_or(vanc_iv) AS vanc_iv_day"),
+        col("bool_or(ag_iv) AS ag_iv_day"),
     )
 
 
@@ -101,17 +101,17 @@ def exposure_days(summary: DataFrame, p: Params = DEFAULT) -> DataFrame:
     aminoglycoside. Streaks count dosed rows, not calendar days."""
     w = _day_order()
     meets = (
-        (F.col("ntmx_count") >= p.concurrent_drugs)
-        | streak(F.col("vanc_iv_day"), p.streak_rows, w)
-        | streak(F.col("ag_iv_day"), p.streak_rows, w)
+        col(f"ntmx_count >= {p.concurrent_drugs}")
+        | streak(col("vanc_iv_day"), p.streak_rows, w)
+        | streak(col("ag_iv_day"), p.streak_rows, w)
     )
-    return summary.withColumn("meets_exposure_day", meets)
+    return summary.select("*", meets.alias("meets_exposure_day"))
 
 
 def exposure_runs(days: DataFrame) -> DataFrame:
     """Adds ``gap_flag`` and ``grp``: qualifying rows of one unbroken run share ``grp``."""
-    gap, grp = island_id(F.col("meets_exposure_day"), _day_order())
-    return days.withColumn("gap_flag", gap).withColumn("grp", grp)
+    gap, grp = island_id(col("meets_exposure_day"), _day_order())
+    return days.select("*", gap.alias("gap_flag"), grp.alias("grp"))
 
 
 def exposure_episodes(runs: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -124,11 +124,11 @@ def exposure_episodes(runs: DataFrame, p: Params = DEFAULT) -> DataFrame:
         runs.where("meets_exposure_day")
         .groupBy(KEY, "grp")
         .agg(F.min("cal_day").alias("exposure_start_day"), F.max("cal_day").alias("exposure_end_day"))
-        .select(
+        .selectExpr(
             KEY,
             "exposure_start_day",
             "exposure_end_day",
-            F.date_add("exposure_end_day", p.risk_tail_days).alias("risk_end_day"),
+            f"date_add(exposure_end_day, {p.risk_tail_days}) AS risk_end_day",
         )
     )
 
@@ -148,9 +148,7 @@ def cohort_by_year(episodes: DataFrame) -> DataFrame:
 
 def exposure_duration(episodes: DataFrame) -> DataFrame:
     """Inclusive calendar length of every episode; equal rows are kept."""
-    return episodes.select(
-        KEY, (F.datediff("exposure_end_day", "exposure_start_day") + F.lit(1)).alias("exposure_days")
-    )
+    return episodes.selectExpr(KEY, "datediff(exposure_end_day, exposure_start_day) + 1 AS exposure_days")
 
 
 def exposure_distribution(episodes: DataFrame) -> DataFrame:
@@ -173,17 +171,13 @@ def risky_pairs(episodes: DataFrame, med_admin: DataFrame, medication: DataFrame
     dose_days = (
         flagged_doses(med_admin, medication, p)
         .groupBy(KEY, "cal_day")
-        .agg(
-            F.bool_or("is_vanc").alias("vanc"),
-            F.bool_or("is_piptazo").alias("piptazo"),
-            F.bool_or("is_ag").alias("ag"),
-        )
+        .agg(col("bool_or(is_vanc) AS vanc"), col("bool_or(is_piptazo) AS piptazo"), col("bool_or(is_ag) AS ag"))
     )
     spans = episodes.select(KEY, "exposure_start_day", "exposure_end_day")
     ep_days = day_calendar(spans, "exposure_start_day", "exposure_end_day", out="cal_day").select(KEY, "cal_day")
     hit = ep_days.join(dose_days, [KEY, "cal_day"], "left")
     return hit.groupBy(KEY).agg(
-        F.bool_or(F.coalesce("vanc", F.lit(False))).alias("vanc_flag"),
-        F.bool_or(F.coalesce("piptazo", F.lit(False))).alias("piptazo_flag"),
-        F.bool_or(F.coalesce("ag", F.lit(False))).alias("ag_flag"),
+        col("bool_or(coalesce(vanc, false)) AS vanc_flag"),
+        col("bool_or(coalesce(piptazo, false)) AS piptazo_flag"),
+        col("bool_or(coalesce(ag, false)) AS ag_flag"),
     )

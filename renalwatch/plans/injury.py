@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import divide_round, parse_decimal
-from renalwatch.operators.temporal import first_by_order, interval_join, next_at_or_after
+from renalwatch.functions.columns import col, divide_round, in_list, lit, parse_decimal
+from renalwatch.operators.temporal import interval_join, next_at_or_after
 
 KEY = "encounter_key"
 EPISODE = (KEY, "exposure_start_day", "exposure_end_day", "risk_end_day")
 
 
 def creatinine_components(lab_component: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    return lab_component.where(F.lower("name").contains(p.creatinine_pattern)).select("lab_component_key")
+    return lab_component.where(f"contains(lower(name), {lit(p.creatinine_pattern)})").select("lab_component_key")
 
 
 def creatinine_results(lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -28,11 +28,15 @@ def creatinine_results(lab_result: DataFrame, lab_component: DataFrame, p: Param
     are divided by the conversion factor and rounded once to
     ``p.mgdl_scale`` places; other units, NULL included, pass through.
     """
-    x = parse_decimal(F.col("numeric_value"), 19, 10)
-    micromolar = F.lower(F.coalesce(F.col("unit"), F.lit(""))).isin(*p.micromolar_units)
-    mgdl = F.when(micromolar, divide_round(x, 10, p.micromolar_per_mgdl, p.mgdl_scale)).otherwise(x.cast("double"))
-    return lab_result.join(creatinine_components(lab_component, p), "lab_component_key").select(
-        KEY, F.to_date("result_ts").alias("scr_day"), mgdl.alias("scr_mgdl")
+    micromolar = in_list("lower(coalesce(unit, ''))", p.micromolar_units)
+    mgdl = (
+        f"CASE WHEN {micromolar} THEN {divide_round('__x', 10, p.micromolar_per_mgdl, p.mgdl_scale)} "
+        "ELSE CAST(__x AS DOUBLE) END"
+    )
+    return (
+        lab_result.join(creatinine_components(lab_component, p), "lab_component_key")
+        .selectExpr(KEY, "to_date(result_ts) AS scr_day", "unit", f"{parse_decimal('numeric_value', 19, 10)} AS __x")
+        .selectExpr(KEY, "scr_day", f"{mgdl} AS scr_mgdl")
     )
 
 
@@ -46,16 +50,11 @@ def baseline_creatinine(episodes: DataFrame, creatinine: DataFrame, p: Params =
     some window exactly when it lies in the window of that next start, since
     window starts grow with episode starts.
     """
-    lab_days = creatinine.groupBy(KEY, "scr_day").agg(F.min("scr_mgdl").alias("day_min"))
+    lab_days = creatinine.groupBy(KEY, "scr_day").agg(col("min(scr_mgdl) AS day_min"))
     starts = episodes.select(KEY, "exposure_start_day").distinct()
     swept = next_at_or_after(lab_days, starts, KEY, "scr_day", "exposure_start_day", "next_start")
-    inside = swept.where(
-        F.col("next_start").isNotNull()
-        & (F.col("scr_day") >= F.add_months("next_start", -p.baseline_months))
-    )
-    return inside.groupBy(KEY).agg(
-        F.min("day_min").alias("baseline_scr_mgdl"), F.lit("lowest_6mo").alias("baseline_method")
-    )
+    inside = swept.where(f"next_start IS NOT NULL AND scr_day >= add_months(next_start, -{p.baseline_months})")
+    return inside.groupBy(KEY).agg(col("min(day_min) AS baseline_scr_mgdl"), col("'lowest_6mo' AS baseline_method"))
 
 
 def risk_window_creatinine(episodes: DataFrame, creatinine: DataFrame) -> DataFrame:
@@ -69,24 +68,23 @@ def risk_window_creatinine(episodes: DataFrame, creatinine: DataFrame) -> DataFr
 
 def classify_creatinine(window_rows: DataFrame, baseline: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Adds the encounter baseline and the injury criterion each value meets."""
-    scr, base = F.col("scr_mgdl"), F.col("baseline_scr_mgdl")
-    floor, ratio, rise = float(p.aki_floor), float(p.aki_ratio), float(p.aki_rise)
+    floor, ratio, rise = (f"{float(v)!r}D" for v in (p.aki_floor, p.aki_ratio, p.aki_rise))
     label = (
-        F.when((scr >= F.lit(floor)) & (scr >= base * F.lit(ratio)), F.lit("50pct"))
-        .when((scr >= F.lit(floor)) & (scr - base >= F.lit(rise)), F.lit("0.3mgdl"))
+        f"CASE WHEN scr_mgdl >= {floor} AND scr_mgdl >= baseline_scr_mgdl * {ratio} THEN '50pct' "
+        f"WHEN scr_mgdl >= {floor} AND scr_mgdl - baseline_scr_mgdl >= {rise} THEN '0.3mgdl' END"
     )
     joined = window_rows.join(baseline.select(KEY, "baseline_scr_mgdl"), KEY, "left")
-    return joined.select(*EPISODE, "scr_day", "scr_mgdl", "baseline_scr_mgdl", label.alias("kdigo_delta_type"))
+    return joined.selectExpr(*EPISODE, "scr_day", "scr_mgdl", "baseline_scr_mgdl", f"{label} AS kdigo_delta_type")
 
 
 def aki_events(classified: DataFrame) -> DataFrame:
     """One row per injured encounter: first injury day, peak qualifying value,
     and the label of the highest value on the first injury day."""
-    hits = classified.where(F.col("kdigo_delta_type").isNotNull())
+    hits = classified.where("kdigo_delta_type IS NOT NULL")
     return hits.groupBy(KEY).agg(
-        F.min("scr_day").alias("first_naki_day"),
-        F.max("scr_mgdl").alias("peak_scr_mgdl"),
-        first_by_order([F.col("scr_day"), -F.col("scr_mgdl")], F.col("kdigo_delta_type")).alias("kdigo_delta_type"),
+        col("min(scr_day) AS first_naki_day"),
+        col("max(scr_mgdl) AS peak_scr_mgdl"),
+        col("min(struct(scr_day, -scr_mgdl, kdigo_delta_type)).kdigo_delta_type AS kdigo_delta_type"),
     )
 
 
@@ -101,19 +99,19 @@ def unit_attribution(aki: DataFrame, location_event: DataFrame) -> DataFrame:
     Events are matched on (encounter, day), so a catch-all encounter's events
     spread over their days; ties in time go to the smallest unit name.
     """
-    located = location_event.where(F.col("unit_name").isNotNull()).select(
-        KEY, F.to_date("event_ts").alias("first_naki_day"), "event_ts", "unit_name"
+    located = location_event.where("unit_name IS NOT NULL").selectExpr(
+        KEY, "to_date(event_ts) AS first_naki_day", "event_ts", "unit_name"
     )
     joined = aki.select(KEY, "first_naki_day").join(located, [KEY, "first_naki_day"], "left")
     return joined.groupBy(KEY, "first_naki_day").agg(
-        first_by_order([F.col("event_ts"), F.col("unit_name")], F.col("unit_name")).alias("unit_at_aki")
+        col("min(struct(event_ts, unit_name)).unit_name AS unit_at_aki")
     )
 
 
 def time_to_aki(episodes: DataFrame, aki: DataFrame) -> DataFrame:
     """Days from each episode start of an injured encounter to its first injury."""
-    return episodes.join(aki.select(KEY, "first_naki_day"), KEY).select(
-        KEY, F.datediff("first_naki_day", "exposure_start_day").alias("days_to_aki")
+    return episodes.join(aki.select(KEY, "first_naki_day"), KEY).selectExpr(
+        KEY, "datediff(first_naki_day, exposure_start_day) AS days_to_aki"
     )
 
 
@@ -125,8 +123,8 @@ def aki_by_unit(units: DataFrame) -> DataFrame:
     """
     return (
         units.groupBy("unit_at_aki")
-        .agg(F.count(F.lit(1)).alias("naki_count"))
-        .select(F.coalesce("unit_at_aki", F.lit("UNKNOWN")).alias("unit_at_aki"), "naki_count")
+        .agg(col("count(1) AS naki_count"))
+        .selectExpr("coalesce(unit_at_aki, 'UNKNOWN') AS unit_at_aki", "naki_count")
         .orderBy(F.desc("naki_count"), "unit_at_aki")
     )
 
@@ -137,8 +135,5 @@ def aki_incidence(aki: DataFrame, episodes: DataFrame) -> DataFrame:
     Both counts come from one global aggregate over a tagged union, so no
     join of single-row results is needed.
     """
-    tagged = aki.select(F.lit(1).alias("src")).unionByName(episodes.select(F.lit(2).alias("src")))
-    return tagged.agg(
-        F.count(F.when(F.col("src") == 1, 1)).alias("naki_encounters"),
-        F.count(F.when(F.col("src") == 2, 1)).alias("exposure_events"),
-    )
+    tagged = aki.selectExpr("1 AS src").unionByName(episodes.selectExpr("2 AS src"))
+    return tagged.agg(col("count_if(src = 1) AS naki_encounters"), col("count_if(src = 2) AS exposure_events"))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from renalwatch.functions.columns import mean_tenths, pct_one_place
+from renalwatch.functions.columns import col, mean_tenths, pct_one_place
 from renalwatch.operators.temporal import day_calendar
 
 KEY = "encounter_key"
@@ -24,7 +23,7 @@ def observed_monitoring_days(episodes: DataFrame, creatinine: DataFrame) -> Data
     distinct result days and the distinct window days, which keeps both sides
     at day grain before they meet.
     """
-    result_days = creatinine.select(KEY, F.col("scr_day").alias("day_in_window")).distinct()
+    result_days = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct()
     window_days = expected_monitoring_days(episodes).distinct()
     return result_days.join(window_days, [KEY, "day_in_window"], "left_semi")
 
@@ -34,27 +33,22 @@ def monitoring_compliance(episodes: DataFrame, creatinine: DataFrame) -> DataFra
     percentage observed. A day shared by two windows counts in both, in both
     counts; the percentage is rounded half up to one place."""
     expected = expected_monitoring_days(episodes)
-    result_days = (
-        creatinine.select(KEY, F.col("scr_day").alias("day_in_window")).distinct().withColumn("seen", F.lit(1))
-    )
+    result_days = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct().selectExpr("*", "1 AS seen")
     joined = expected.join(result_days, [KEY, "day_in_window"], "left")
-    counts = joined.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("expected_days"), F.count("seen").alias("observed_days")
-    )
-    return counts.withColumn("pct_compliance", pct_one_place(F.col("observed_days"), F.col("expected_days")))
+    counts = joined.groupBy(KEY).agg(col("count(1) AS expected_days"), col("count(seen) AS observed_days"))
+    return counts.selectExpr("*", f"{pct_one_place('observed_days', 'expected_days')} AS pct_compliance")
 
 
 def compliance_summary(compliance: DataFrame) -> DataFrame:
     """One row: mean of the rounded percentages (rounded again, exactly),
     encounters below 100 and the total; NULL, NULL, 0 when empty."""
-    tenths = F.round(F.col("pct_compliance") * F.lit(10.0)).cast("long")
     agg = compliance.agg(
-        F.sum(tenths).alias("sum_tenths"),
-        F.sum(F.when(F.col("pct_compliance") < 100, 1).otherwise(0)).alias("encounters_with_gaps"),
-        F.count(F.lit(1)).alias("total_encounters"),
+        col("sum(CAST(round(pct_compliance * 10.0D) AS BIGINT)) AS sum_tenths"),
+        col("sum(CASE WHEN pct_compliance < 100 THEN 1 ELSE 0 END) AS encounters_with_gaps"),
+        col("count(1) AS total_encounters"),
     )
-    return agg.select(
-        mean_tenths(F.col("sum_tenths"), F.col("total_encounters")).alias("avg_pct_compliance"),
-        F.col("encounters_with_gaps").cast("long"),
+    return agg.selectExpr(
+        f"{mean_tenths('sum_tenths', 'total_encounters')} AS avg_pct_compliance",
+        "CAST(encounters_with_gaps AS BIGINT) AS encounters_with_gaps",
         "total_encounters",
     )

@@ -6,35 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
+from renalwatch.functions.columns import col
 
 KEY = "encounter_key"
 
 
 def _injured(aki: DataFrame) -> DataFrame:
-    return aki.select(KEY, F.lit(True).alias("__injured"))
+    return aki.selectExpr(KEY, "true AS __injured")
 
 
-def _aki_label() -> F.Column:
-    return F.when(F.col("__injured"), F.lit("AKI")).otherwise(F.lit("No AKI"))
+AKI_LABEL = "CASE WHEN __injured THEN 'AKI' ELSE 'No AKI' END"
 
 
 def risky_pair_outcomes(pairs: DataFrame, aki: DataFrame) -> DataFrame:
     """The drug-pair flags with ``aki_flag`` = 1 for injured encounters, else 0."""
-    return pairs.join(_injured(aki), KEY, "left").select(
-        KEY, "vanc_flag", "piptazo_flag", "ag_flag",
-        F.when(F.col("__injured"), F.lit(1)).otherwise(F.lit(0)).alias("aki_flag"),
+    return pairs.join(_injured(aki), KEY, "left").selectExpr(
+        KEY, "vanc_flag", "piptazo_flag", "ag_flag", "CASE WHEN __injured THEN 1 ELSE 0 END AS aki_flag",
     )
 
 
 def los_by_aki(encounter: DataFrame, aki: DataFrame) -> DataFrame:
     """Mean days from admission date to discharge date, for injured and other
     encounters (unexposed ones included). Open stays leave the mean."""
-    los = F.datediff(F.to_date("discharge_ts"), F.to_date("admission_ts"))
     return (
         encounter.select(KEY, "admission_ts", "discharge_ts")
         .join(_injured(aki), KEY, "left")
-        .groupBy(_aki_label().alias("aki_flag"))
-        .agg(F.avg(los).alias("avg_los_days"))
+        .groupBy(col(f"{AKI_LABEL} AS aki_flag"))
+        .agg(col("avg(datediff(to_date(discharge_ts), to_date(admission_ts))) AS avg_los_days"))
     )
 
 
@@ -49,19 +47,19 @@ def readmission_flags(encounter: DataFrame, p: Params = DEFAULT) -> DataFrame:
     sees one row per day, however many stays a patient key collects, and the
     answer returns to the stays by an equi-join on (patient, day).
     """
-    dated = encounter.select(KEY, "patient_key", "discharge_ts", F.to_date("discharge_ts").alias("__dday"))
+    dated = encounter.selectExpr(KEY, "patient_key", "discharge_ts", "to_date(discharge_ts) AS __dday")
     days = (
-        dated.where(F.col("patient_key").isNotNull() & F.col("discharge_ts").isNotNull())
+        dated.where("patient_key IS NOT NULL AND discharge_ts IS NOT NULL")
         .groupBy("patient_key", "__dday")
-        .agg(F.min("discharge_ts").alias("__day_first"), F.max("discharge_ts").alias("__day_last"))
+        .agg(col("min(discharge_ts) AS __day_first"), col("max(discharge_ts) AS __day_last"))
     )
     w = Window.partitionBy("patient_key").orderBy("__dday")
-    days = days.withColumn("__next_first", F.lead("__day_first").over(w)).drop("__day_first")
-    horizon = F.col("discharge_ts") + F.make_dt_interval(F.lit(p.readmit_days))
-    readmitted = (F.col("discharge_ts") < F.col("__day_last")) | (F.col("__next_first") <= horizon)
-    return dated.join(days, ["patient_key", "__dday"], "left").select(
-        KEY, "patient_key", "discharge_ts",
-        F.when(readmitted, F.lit(1)).otherwise(F.lit(0)).alias("readmitted_30d"),
+    days = days.select("patient_key", "__dday", "__day_last", F.lead("__day_first").over(w).alias("__next_first"))
+    readmitted = (
+        f"discharge_ts < __day_last OR __next_first <= discharge_ts + make_dt_interval({p.readmit_days})"
+    )
+    return dated.join(days, ["patient_key", "__dday"], "left").selectExpr(
+        KEY, "patient_key", "discharge_ts", f"CASE WHEN {readmitted} THEN 1 ELSE 0 END AS readmitted_30d",
     )
 
 
@@ -69,9 +67,9 @@ def readmission_by_aki(flags: DataFrame, aki: DataFrame) -> DataFrame:
     """Index encounters and 30-day readmissions for injured and other encounters."""
     return (
         flags.join(_injured(aki), KEY, "left")
-        .groupBy(_aki_label().alias("aki_flag"))
+        .groupBy(col(f"{AKI_LABEL} AS aki_flag"))
         .agg(
-            F.count_distinct(KEY).alias("index_encounters"),
-            F.sum("readmitted_30d").cast("long").alias("readmissions_30d"),
+            col(f"count(DISTINCT {KEY}) AS index_encounters"),
+            col("CAST(sum(readmitted_30d) AS BIGINT) AS readmissions_30d"),
         )
     )

@@ -11,11 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import contains_any, dec, parse_decimal
-from renalwatch.operators.temporal import first_by_order, interval_join
+from renalwatch.functions.columns import col, contains_any, dec, in_list, lit, parse_decimal
+from renalwatch.operators.temporal import interval_join
 from renalwatch.plans.exposure import flagged_doses, since
 
 KEY = "encounter_key"
@@ -29,24 +28,17 @@ def recent_cohort(med_admin: DataFrame, medication: DataFrame, p: Params = DEFAU
     """Encounters with a nephrotoxin dose (any route) since the cutoff, with the
     first and last such dose instants. No upper bound: later rows pass."""
     doses = flagged_doses(med_admin.where(since("admin_ts", cutoff(p))), medication, p).where("is_ntx")
-    return doses.groupBy(KEY).agg(
-        F.min("admin_ts").alias("first_dose_instant"), F.max("admin_ts").alias("last_dose_instant")
-    )
+    return doses.groupBy(KEY).agg(col("min(admin_ts) AS first_dose_instant"), col("max(admin_ts) AS last_dose_instant"))
 
 
 def cohort_labs(cohort: DataFrame, lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """The cohort's renal-marker and drug-level results since the cutoff, unchanged."""
-    components = lab_component.where(contains_any(F.lower("name"), p.staging_labs)).select(
-        "lab_component_key", F.col("name").alias("lab_component_name")
+    components = lab_component.where(contains_any("lower(name)", p.staging_labs)).selectExpr(
+        "lab_component_key", "name AS lab_component_name"
     )
     labs = lab_result.where(since("result_ts", cutoff(p))).join(components, "lab_component_key")
-    return labs.join(cohort.select(KEY), KEY, "left_semi").select(
-        KEY,
-        "lab_component_name",
-        F.col("result_ts").alias("result_instant"),
-        "numeric_value",
-        F.col("value").alias("text_result"),
-        "unit",
+    return labs.join(cohort.select(KEY), KEY, "left_semi").selectExpr(
+        KEY, "lab_component_name", "result_ts AS result_instant", "numeric_value", "value AS text_result", "unit",
     )
 
 
@@ -54,28 +46,30 @@ def creatinine_series(labs: DataFrame, cohort: DataFrame, p: Params = DEFAULT) -
     """Creatinine rows from a week before the first dose to two weeks after the
     last (as instants, both ends included), parsed as exact decimals at
     ``p.scr_scale`` places, the text result being the fallback."""
-    lo = F.col("first_dose_instant") - F.make_dt_interval(F.lit(p.staging_days_before))
-    hi = F.col("last_dose_instant") + F.make_dt_interval(F.lit(p.staging_days_after))
-    windows = cohort.select(KEY, lo.alias("__lo"), hi.alias("__hi"))
-    scr = labs.where(F.lower("lab_component_name").contains("creatinine")).withColumn(
-        "__day", F.to_date("result_instant")
+    windows = cohort.selectExpr(
+        KEY,
+        f"first_dose_instant - make_dt_interval({p.staging_days_before}) AS __lo",
+        f"last_dose_instant + make_dt_interval({p.staging_days_after}) AS __hi",
     )
-    paired = interval_join(scr, windows, KEY, "__day", F.to_date("__lo"), F.to_date("__hi"))
-    value = F.coalesce(
-        parse_decimal(F.col("numeric_value"), 20, p.scr_scale),
-        parse_decimal(F.col("text_result"), 20, p.scr_scale),
+    scr = labs.where(f"contains(lower(lab_component_name), {lit(p.creatinine_pattern)})").selectExpr(
+        "*", "to_date(result_instant) AS __day"
     )
-    return paired.where(F.col("result_instant").between(F.col("__lo"), F.col("__hi"))).select(
-        KEY, "result_instant", value.alias("scr_mg_dl"), "unit"
+    paired = interval_join(scr, windows, KEY, "__day", col("to_date(__lo)"), col("to_date(__hi)"))
+    value = (
+        f"coalesce({parse_decimal('numeric_value', 20, p.scr_scale)}, "
+        f"{parse_decimal('text_result', 20, p.scr_scale)})"
+    )
+    return paired.where("result_instant BETWEEN __lo AND __hi").selectExpr(
+        KEY, "result_instant", f"{value} AS scr_mg_dl", "unit"
     )
 
 
 def series_baseline(series: DataFrame) -> DataFrame:
-    return series.groupBy(KEY).agg(F.min("scr_mg_dl").alias("baseline_scr"))
+    return series.groupBy(KEY).agg(col("min(scr_mg_dl) AS baseline_scr"))
 
 
 def series_peak(series: DataFrame) -> DataFrame:
-    return series.groupBy(KEY).agg(F.max("scr_mg_dl").alias("peak_scr"))
+    return series.groupBy(KEY).agg(col("max(scr_mg_dl) AS peak_scr"))
 
 
 def first_abnormal(series: DataFrame, p: Params = DEFAULT) -> DataFrame:
@@ -83,11 +77,10 @@ def first_abnormal(series: DataFrame, p: Params = DEFAULT) -> DataFrame:
 
     Abnormal: at least baseline + rise or ratio x baseline, in exact decimals.
     """
-    s, b = F.col("scr_mg_dl"), F.col("baseline_scr")
-    abnormal = (s >= b + dec(p.aki_rise)) | (s >= b * dec(p.aki_ratio))
+    abnormal = f"scr_mg_dl >= baseline_scr + {dec(p.aki_rise)} OR scr_mg_dl >= baseline_scr * {dec(p.aki_ratio)}"
     joined = series.join(series_baseline(series), KEY).where(abnormal)
     return joined.groupBy(KEY).agg(
-        first_by_order([s, F.col("result_instant")], F.col("result_instant")).alias("first_abnormal_instant")
+        col("min(struct(scr_mg_dl, result_instant)).result_instant AS first_abnormal_instant")
     )
 
 
@@ -98,15 +91,14 @@ def kdigo_stage(series: DataFrame, p: Params = DEFAULT) -> DataFrame:
     1 at 1.5 times baseline or a rise of 0.3; else 0, NULLs included. One
     aggregate gives both ends of the series, so no join is needed.
     """
-    agg = series.groupBy(KEY).agg(F.min("scr_mg_dl").alias("baseline_scr"), F.max("scr_mg_dl").alias("peak_scr"))
-    b, k = F.col("baseline_scr"), F.col("peak_scr")
+    agg = series.groupBy(KEY).agg(col("min(scr_mg_dl) AS baseline_scr"), col("max(scr_mg_dl) AS peak_scr"))
     stage = (
-        F.when((k >= b * dec(3)) | (k >= dec("4.0")), F.lit(3))
-        .when(k >= b * dec(2), F.lit(2))
-        .when((k >= b * dec(p.aki_ratio)) | (k - b >= dec(p.aki_rise)), F.lit(1))
-        .otherwise(F.lit(0))
+        f"CASE WHEN peak_scr >= baseline_scr * {dec(3)} OR peak_scr >= {dec('4.0')} THEN 3 "
+        f"WHEN peak_scr >= baseline_scr * {dec(2)} THEN 2 "
+        f"WHEN peak_scr >= baseline_scr * {dec(p.aki_ratio)} OR peak_scr - baseline_scr >= {dec(p.aki_rise)} THEN 1 "
+        "ELSE 0 END"
     )
-    return agg.select(KEY, "baseline_scr", "peak_scr", stage.alias("kdigo_stage"))
+    return agg.selectExpr(KEY, "baseline_scr", "peak_scr", f"{stage} AS kdigo_stage")
 
 
 def notes_context(
@@ -126,17 +118,17 @@ def notes_context(
     """
     services = [s.lower() for s in p.note_services]
     dated = note.join(
-        date_dim.select(F.col("date_key").alias("last_edited_date_key"), F.col("date_value").alias("note_date")),
-        "last_edited_date_key",
-    ).where((F.col("note_date") >= F.lit(cutoff(p))) & F.lower("service").isin(*services))
-    lo = F.date_sub(F.to_date("first_dose_instant"), p.staging_days_before)
-    hi = F.date_add(F.to_date("last_dose_instant"), p.staging_days_after)
-    in_window = dated.join(cohort, KEY).where(F.col("note_date").between(lo, hi))
-    bodies = note_text.select(
-        "clinical_note_key", F.substring("note_text", 1, p.note_preview_chars).alias("note_preview")
+        date_dim.selectExpr("date_key AS last_edited_date_key", "date_value AS note_date"), "last_edited_date_key",
+    ).where(f"note_date >= DATE '{cutoff(p).isoformat()}' AND {in_list('lower(service)', services)}")
+    in_window = dated.join(cohort, KEY).where(
+        f"note_date BETWEEN date_sub(to_date(first_dose_instant), {p.staging_days_before}) "
+        f"AND date_add(to_date(last_dose_instant), {p.staging_days_after})"
+    )
+    bodies = note_text.selectExpr(
+        "clinical_note_key", f"substring(note_text, 1, {p.note_preview_chars}) AS note_preview"
     )
-    authors = provider.where(F.col("is_current") == 1).select(
-        F.col("durable_key").alias("author_durable_key"), F.col("provider_type_name").alias("author_type")
+    authors = provider.where("is_current = 1").selectExpr(
+        "durable_key AS author_durable_key", "provider_type_name AS author_type"
     )
     return (
         in_window.join(bodies, "clinical_note_key")

@@ -8,7 +8,6 @@ as a negative culture, and "MRSA detected" alone is not MRSA-positive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from renalwatch.config import (
     CULTURE_NAME,
@@ -21,34 +20,33 @@ from renalwatch.config import (
     NEGATIVE_TEXT,
     Params,
 )
-from renalwatch.functions.columns import all_of, contains_any, pct_one_place
+from renalwatch.functions.columns import col, contains_all, contains_any, flag, lit, pct_one_place
 from renalwatch.operators.temporal import interval_join
 from renalwatch.plans.exposure import flagged_doses
 
 KEY = "encounter_key"
 
 
-def _flag(cond) -> F.Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def vanc_iv_starts(med_admin: DataFrame, medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """First IV vancomycin day per encounter over all history."""
     return (
         flagged_doses(med_admin, medication, p)
         .where("vanc_iv")
         .groupBy(KEY)
-        .agg(F.min("cal_day").alias("vanc_iv_first_day"))
+        .agg(col("min(cal_day) AS vanc_iv_first_day"))
     )
 
 
 def _results_in_window(starts: DataFrame, lab_result: DataFrame, lab_component: DataFrame, lo: int, hi: int):
-    labs = lab_result.select(KEY, "lab_component_key", "value", F.to_date("result_ts").alias("result_day")).join(
+    labs = lab_result.selectExpr(KEY, "lab_component_key", "value", "to_date(result_ts) AS result_day").join(
         lab_component.select("lab_component_key", "name"), "lab_component_key"
     )
-    first = F.col("vanc_iv_first_day")
     return interval_join(labs, starts.select(KEY, "vanc_iv_first_day"), KEY, "result_day",
-                         F.date_add(first, lo), F.date_add(first, hi))
+                         col(f"date_add(vanc_iv_first_day, {lo})"), col(f"date_add(vanc_iv_first_day, {hi})"))
+
+
+LAB_NAME = "lower(coalesce(name, ''))"
+RESULT_TEXT = "lower(coalesce(value, ''))"
 
 
 def nares_window_results(
@@ -58,25 +56,22 @@ def nares_window_results(
     ``p.nares_days_after`` days after the first IV vancomycin day, flagged as
     an MRSA nares test and as negative text."""
     rows = _results_in_window(starts, lab_result, lab_component, -p.nares_days_before, p.nares_days_after)
-    lab_name = F.lower(F.coalesce(F.col("name"), F.lit("")))
-    text = F.lower(F.coalesce(F.col("value"), F.lit("")))
-    nares = all_of(lab_name.contains(t) for t in NARES_NAME_ALL) & contains_any(lab_name, NARES_NAME_ANY)
-    return rows.select(
+    nares = f"{contains_all(LAB_NAME, NARES_NAME_ALL)} AND {contains_any(LAB_NAME, NARES_NAME_ANY)}"
+    return rows.selectExpr(
         KEY,
         "result_day",
-        lab_name.alias("lab_name"),
-        text.alias("result_text"),
-        _flag(nares).alias("is_mrsa_nares_test"),
-        _flag(contains_any(text, NEGATIVE_TEXT)).alias("is_negative"),
+        f"{LAB_NAME} AS lab_name",
+        f"{RESULT_TEXT} AS result_text",
+        f"{flag(nares)} AS is_mrsa_nares_test",
+        f"{flag(contains_any(RESULT_TEXT, NEGATIVE_TEXT))} AS is_negative",
     )
 
 
 def nares_decision(nares_rows: DataFrame) -> DataFrame:
     """Whether any nares test was done, and whether any nares test was negative."""
-    test = F.col("is_mrsa_nares_test") == 1
     return nares_rows.groupBy(KEY).agg(
-        F.max(_flag(test)).alias("any_nares_test"),
-        F.max(_flag(test & (F.col("is_negative") == 1))).alias("any_nares_negative"),
+        col(f"max({flag('is_mrsa_nares_test = 1')}) AS any_nares_test"),
+        col(f"max({flag('is_mrsa_nares_test = 1 AND is_negative = 1')}) AS any_nares_negative"),
     )
 
 
@@ -86,24 +81,18 @@ def culture_window_results(
     """Every lab result on calendar days ``p.culture_first_day`` to
     ``p.culture_last_day`` after the first IV vancomycin day (by result time)."""
     rows = _results_in_window(starts, lab_result, lab_component, p.culture_first_day, p.culture_last_day)
-    return rows.select(
-        KEY,
-        "result_day",
-        F.lower(F.coalesce(F.col("name"), F.lit(""))).alias("lab_name"),
-        F.lower(F.coalesce(F.col("value"), F.lit(""))).alias("result_text"),
-    )
+    return rows.selectExpr(KEY, "result_day", f"{LAB_NAME} AS lab_name", f"{RESULT_TEXT} AS result_text")
 
 
 def culture_72h(culture_rows: DataFrame) -> DataFrame:
     """Per encounter: MRSA-positive, negative and any culture in the window."""
-    is_culture = F.col("lab_name").contains(CULTURE_NAME)
-    text = F.col("result_text")
-    positive = text.contains(MRSA_ORGANISM) & contains_any(text, MRSA_MARKERS)
-    negative = contains_any(text, CULTURE_NEGATIVE_TEXT)
+    culture = f"contains(lab_name, {lit(CULTURE_NAME)})"
+    positive = f"contains(result_text, {lit(MRSA_ORGANISM)}) AND {contains_any('result_text', MRSA_MARKERS)}"
+    negative = contains_any("result_text", CULTURE_NEGATIVE_TEXT)
     return culture_rows.groupBy(KEY).agg(
-        F.max(_flag(is_culture & positive)).alias("mrsa_positive_72h"),
-        F.max(_flag(is_culture & negative)).alias("culture_negative_72h"),
-        F.max(_flag(is_culture)).alias("any_culture_72h"),
+        col(f"max({flag(f'{culture} AND {positive}')}) AS mrsa_positive_72h"),
+        col(f"max({flag(f'{culture} AND {negative}')}) AS culture_negative_72h"),
+        col(f"max({flag(culture)}) AS any_culture_72h"),
     )
 
 
@@ -115,60 +104,54 @@ def vanc_appropriateness(episodes: DataFrame, decision: DataFrame, cultures: Dat
         .join(decision, KEY, "left")
         .join(cultures, KEY, "left")
     )
-    return joined.select(
+    z = {c: f"coalesce({c}, 0)" for c in (
+        "any_nares_test", "any_nares_negative", "any_culture_72h", "mrsa_positive_72h", "culture_negative_72h")}
+    return joined.selectExpr(
         KEY,
         "exposure_start_day",
-        _zero("any_nares_test").alias("any_nares_test"),
-        _zero("any_nares_negative").alias("nares_negative_flag"),
-        _zero("any_culture_72h").alias("any_culture_72h"),
-        _zero("mrsa_positive_72h").alias("mrsa_positive_72h"),
-        _zero("culture_negative_72h").alias("culture_negative_72h"),
-        _flag(_zero("any_nares_negative") == 1).alias("deescalate_by_nares"),
-        _flag((_zero("any_culture_72h") == 1) & (_zero("mrsa_positive_72h") == 0) & (_zero("culture_negative_72h") == 1)).alias(
-            "deescalate_by_72h"
-        ),
+        f"{z['any_nares_test']} AS any_nares_test",
+        f"{z['any_nares_negative']} AS nares_negative_flag",
+        f"{z['any_culture_72h']} AS any_culture_72h",
+        f"{z['mrsa_positive_72h']} AS mrsa_positive_72h",
+        f"{z['culture_negative_72h']} AS culture_negative_72h",
+        f"{flag(z['any_nares_negative'] + ' = 1')} AS deescalate_by_nares",
+        f"{flag(z['any_culture_72h'] + ' = 1 AND ' + z['mrsa_positive_72h'] + ' = 0 AND ' + z['culture_negative_72h'] + ' = 1')}"
+        " AS deescalate_by_72h",
     )
 
 
-def _zero(c: str) -> F.Column:
-    return F.coalesce(F.col(c), F.lit(0))
-
-
-def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+def _count_if(cond: str, name: str):
+    return col(f"CAST(sum({flag(cond)}) AS BIGINT) AS {name}")
 
 
 def deescalation_eligibility(appropriateness: DataFrame) -> DataFrame:
     """One row: episodes, eligible episodes under each rule and their shares."""
     agg = appropriateness.agg(
-        F.count(F.lit(1)).alias("vanc_exposure_events"),
-        _count_if(F.col("deescalate_by_nares") == 1).alias("nares_neg_eligible"),
-        _count_if(F.col("deescalate_by_72h") == 1).alias("culture_72h_eligible"),
+        col("count(1) AS vanc_exposure_events"),
+        _count_if("deescalate_by_nares = 1", "nares_neg_eligible"),
+        _count_if("deescalate_by_72h = 1", "culture_72h_eligible"),
     )
-    n = F.col("vanc_exposure_events")
-    return agg.select(
+    return agg.selectExpr(
         "*",
-        pct_one_place(F.col("nares_neg_eligible"), n).alias("pct_nares_neg_eligible"),
-        pct_one_place(F.col("culture_72h_eligible"), n).alias("pct_culture_72h_eligible"),
+        f"{pct_one_place('nares_neg_eligible', 'vanc_exposure_events')} AS pct_nares_neg_eligible",
+        f"{pct_one_place('culture_72h_eligible', 'vanc_exposure_events')} AS pct_culture_72h_eligible",
     )
 
 
 def nares_negative_summary(appropriateness: DataFrame) -> DataFrame:
     """One row: episodes, those with a negative nares screen, those eligible by it."""
-    neg = F.col("nares_negative_flag") == 1
     return appropriateness.agg(
-        F.count(F.lit(1)).alias("vanc_exposure_events"),
-        _count_if(neg).alias("nares_negative_events"),
-        _count_if(neg & (F.col("deescalate_by_nares") == 1)).alias("deescalation_eligible_by_nares"),
+        col("count(1) AS vanc_exposure_events"),
+        _count_if("nares_negative_flag = 1", "nares_negative_events"),
+        _count_if("nares_negative_flag = 1 AND deescalate_by_nares = 1", "deescalation_eligible_by_nares"),
     )
 
 
 def culture_negative_summary(appropriateness: DataFrame) -> DataFrame:
     """One row: the 72-hour culture funnel of episodes."""
-    neg = F.col("culture_negative_72h") == 1
     return appropriateness.agg(
-        F.count(F.lit(1)).alias("vanc_exposure_events"),
-        _count_if(F.col("any_culture_72h") == 1).alias("had_culture_72h"),
-        _count_if(neg).alias("culture_negative_72h_events"),
-        _count_if(neg & (F.col("deescalate_by_72h") == 1)).alias("deescalation_eligible_by_72h"),
+        col("count(1) AS vanc_exposure_events"),
+        _count_if("any_culture_72h = 1", "had_culture_72h"),
+        _count_if("culture_negative_72h = 1", "culture_negative_72h_events"),
+        _count_if("culture_negative_72h = 1 AND deescalate_by_72h = 1", "deescalation_eligible_by_72h"),
     )

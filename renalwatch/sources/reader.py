@@ -37,8 +37,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                 f"{table}.{field.name}: cannot cast {field.dataType.simpleString()} "
                 f"to {col.dtype.simpleString()}"
             )
-        out.append(F.col(f"`{field.name}`").cast(col.dtype).alias(col.name))
-    return df.select(*out)
+        if field.dataType == col.dtype and field.name == col.name:
+            out.append(f"`{col.name}`")
+        else:
+            out.append(f"CAST(`{field.name}` AS {col.dtype.simpleString()}) AS `{col.name}`")
+    return df.selectExpr(*out)
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:

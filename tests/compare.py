@@ -1,0 +1,63 @@
+"""Order-insensitive comparison of a Spark result with a DuckDB statement."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import duckdb
+
+from renalwatch.plans import sql
+
+DUCK_TYPES = {
+    "bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP", "double": "DOUBLE", "boolean": "BOOLEAN",
+}
+
+
+def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in sql.SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        return ("D", v.normalize())
+    if isinstance(v, float):
+        return ("F", v)
+    if isinstance(v, (dt.datetime, dt.date)):
+        return ("T", v.isoformat())
+    return ("V", v)
+
+
+def _key(row):
+    return tuple((x is None, repr(_norm(x)) if x is not None else "") for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(r) for r in df.collect()), key=_key)
+
+
+def rows_of_duck(rel):
+    return sorted(rel.fetchall(), key=_key)
+
+
+def spark_type(t) -> str:
+    s = t.simpleString()
+    if s.startswith("decimal"):
+        return s.upper().replace(" ", "")
+    return DUCK_TYPES.get(s, s)
+
+
+def assert_same(df, con, statement: str):
+    rel = con.sql(statement)
+    assert list(df.columns) == list(rel.columns)
+    got_types = [spark_type(f.dataType) for f in df.schema.fields]
+    want_types = [str(t).replace(" ", "") for t in rel.types]
+    assert got_types == want_types
+    got, want = rows_of_spark(df), rows_of_duck(rel)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert tuple(map(_norm, a)) == tuple(map(_norm, b)), (a, b)

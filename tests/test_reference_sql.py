@@ -1,0 +1,34 @@
+"""Every relation equals its reference SQL, run in DuckDB over the same files.
+
+The ``odd`` tables hold NULLs, repeated rows and repeated keys; ``sf0.001``
+is a plain sample.
+"""
+
+import pytest
+
+from compare import assert_same, duck
+from conftest import data_dir
+from renalwatch import jobs
+from renalwatch.plans import sql
+
+BUILDS = {"core_safety_build", "vanc_stewardship_build", "kdigo_staging_build", "publish_reports"}
+RELATIONS = [n for n in sql.names() if n not in BUILDS]
+
+
+@pytest.fixture(scope="module")
+def odd():
+    d = data_dir("odd")
+    return d, duck(d)
+
+
+@pytest.mark.parametrize("name", RELATIONS)
+def test_odd_tables(spark, odd, name):
+    d, con = odd
+    assert_same(getattr(jobs, name)(spark, d), con, sql.statement(name))
+
+
+@pytest.mark.parametrize("name", ["aki_events", "monitoring_compliance", "kdigo_stage", "readmission_flags",
+                                  "notes_context", "source_checks", "vanc_appropriateness", "risky_pairs"])
+def test_small_sample(spark, name):
+    d = data_dir("sf0.001")
+    assert_same(getattr(jobs, name)(spark, d), duck(d), sql.statement(name))
