@@ -96,14 +96,19 @@ class InjuryStore:
     def aki_events(self) -> DataFrame:
         return self._current("aki_events")
 
+    def _empty(self, name: str) -> DataFrame:
+        if not hasattr(self, "_empties"):
+            ep, aki = recompute(
+                self.spark.createDataFrame([], struct("med_admin")),
+                self.spark.createDataFrame([], struct("lab_result")),
+                self.medication, self.lab_component, self.p,
+            )
+            self._empties = {"exposure_episodes": ep, "aki_events": aki}
+        return self._empties[name]
+
     def _current(self, name: str) -> DataFrame:
         v = self._versions()
-        empty_ep, empty_aki = recompute(
-            self.spark.createDataFrame([], struct("med_admin")),
-            self.spark.createDataFrame([], struct("lab_result")),
-            self.medication, self.lab_component, self.p,
-        )
-        empty = empty_ep if name == "exposure_episodes" else empty_aki
+        empty = self._empty(name)
         if not v:
             return empty
         return self.spark.read.schema(empty.schema).parquet(f"{v[-1][1]}/{name}")
@@ -122,14 +127,19 @@ class InjuryStore:
 
         all_doses = self._read_arrived("med_admin").join(touched, KEY, "left_semi")
         all_labs = self._read_arrived("lab_result").join(touched, KEY, "left_semi")
-        new_ep, new_aki = recompute(all_doses, all_labs, self.medication, self.lab_component, self.p)
 
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         target = f"{self.root}/state/v={number:08d}"
+        new_ep = exposure.episodes_from_doses(all_doses, self.medication, self.p)
         kept_ep = self.episodes().join(touched, KEY, "left_anti")
-        kept_aki = self.aki_events().join(touched, KEY, "left_anti")
         kept_ep.unionByName(new_ep).write.mode("overwrite").parquet(f"{target}/exposure_episodes")
+        # The touched encounters' episodes are read back rather than recomputed.
+        written_ep = self.spark.read.schema(new_ep.schema).parquet(f"{target}/exposure_episodes")
+        touched_ep = written_ep.join(touched, KEY, "left_semi")
+        scr = injury.creatinine_results(all_labs, self.lab_component, self.p)
+        new_aki = injury.aki_from_sources(touched_ep, scr, self.p)
+        kept_aki = self.aki_events().join(touched, KEY, "left_anti")
         kept_aki.unionByName(new_aki).write.mode("overwrite").parquet(f"{target}/aki_events")
         old_log = (
             self.spark.read.parquet(f"{versions[-1][1]}/log") if versions
