@@ -221,6 +221,15 @@ class Relations:
     def aki_with_context(self) -> DataFrame:
         return staging.aki_with_context(self.kdigo_stage, self.notes_context)
 
+    def register_views(self, names: list[str] | None = None) -> None:
+        """Name relations as temp views, so that SQL in this session can read them."""
+        for name in names or self.names():
+            self.relation(name).createOrReplaceTempView(name)
+
+    @classmethod
+    def names(cls) -> list[str]:
+        return sorted(n for n, v in vars(cls).items() if isinstance(v, cached_property))
+
     def relation(self, name: str) -> DataFrame:
         if name.startswith("_") or not isinstance(getattr(type(self), name, None), cached_property):
             raise KeyError(name)
