@@ -12,7 +12,9 @@ day also changes the rule for the later rows of its encounter.
 Alerts go one step further: after each batch, the injury rule is rerun for
 the encounters that batch touched, from all partials stored so far, and the
 new row (or its absence) is appended under the batch id. The current alert
-of an encounter is its row from the latest batch that touched it.
+of an encounter is its row from the latest batch that touched it. Alert
+partials are stored in encounter hash buckets, so a batch reads back only
+the buckets of the encounters it touched.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ KEY = "encounter_key"
 
 # Version of the stored partial layout; part of every stream folder name so a
 # changed layout never resumes from folders written by an older one.
-LAYOUT = "1"
+LAYOUT = "2"
 
 DOSE_PARTIALS = T.StructType([
     T.StructField(KEY, T.LongType()),
@@ -89,8 +91,27 @@ def combine_dose_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+# Encounter hash buckets of the stored alert partials.
+BUCKETS = 64
+BUCKET = f"pmod(xxhash64({KEY}), {BUCKETS})"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, bucketed: bool = False) -> None:
+    w = df.selectExpr("*", f"{BUCKET} AS bucket").write.partitionBy("bucket") if bucketed else df.write
+    w.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """Stored partials of the given buckets only (the folders of other buckets
+    are pruned before any file is opened)."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    return df.where(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -158,11 +179,12 @@ def aki_alert_stream(spark: SparkSession, landing_dir: str, medication: DataFram
             KEY, "lab_component_key", F.col("ts").alias("result_ts"), "numeric_value",
             F.lit(None).cast("string").alias("value"), "unit",
         )
-        _write_batch(dose_partials(d, medication, p), dose_dir, batch_id)
-        _write_batch(injury.creatinine_results(lab, lab_component, p), lab_dir, batch_id)
+        _write_batch(dose_partials(d, medication, p), dose_dir, batch_id, bucketed=True)
+        _write_batch(injury.creatinine_results(lab, lab_component, p), lab_dir, batch_id, bucketed=True)
         touched = df.select(KEY).distinct()
-        dose_parts = _read_batches(spark, dose_dir, DOSE_PARTIALS).join(touched, KEY, "left_semi")
-        lab_parts = _read_batches(spark, lab_dir, LAB_PARTIALS).join(touched, KEY, "left_semi")
+        buckets = [r[0] for r in touched.selectExpr(f"{BUCKET} AS b").distinct().collect()]
+        dose_parts = _read_buckets(spark, dose_dir, DOSE_PARTIALS, buckets).join(touched, KEY, "left_semi")
+        lab_parts = _read_buckets(spark, lab_dir, LAB_PARTIALS, buckets).join(touched, KEY, "left_semi")
         rows = _aki_rows(dose_parts, lab_parts, p).withColumn("injured", F.lit(True))
         current = touched.join(rows, KEY, "left").select(
             KEY, "first_naki_day", "peak_scr_mgdl", "kdigo_delta_type",
