@@ -225,8 +225,8 @@ def kdigo_stage(spark, source_dir, as_of=None):
 
 
 def kdigo_stage_scale0(spark, source_dir, as_of=None):
-    """Staging with creatinine parsed to whole numbers, as the original script
-    does; a zero baseline then makes any positive peak stage 3."""
+    """Staging with creatinine parsed to whole numbers (rounded half up); a
+    zero baseline then makes any positive peak stage 3."""
     rel = _rel(spark, source_dir, as_of)
     return rel.with_params(replace(rel.p, scr_scale=0)).kdigo_stage
 

@@ -1,4 +1,4 @@
-"""Reference SQL for each relation, in the DuckDB dialect.
+"""An independent SQL statement of each relation, in the DuckDB dialect.
 
 Each ``<relation>.sql`` file states one relation over the source tables and
 the other relations by name, written directly from its definition: range

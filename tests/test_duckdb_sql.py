@@ -1,4 +1,4 @@
-"""Every relation equals its reference SQL, run in DuckDB over the same files.
+"""Every relation equals its independent SQL statement, run in DuckDB over the same files.
 
 The ``odd`` tables hold NULLs, repeated rows and repeated keys; ``sf0.001``
 is a plain sample.
