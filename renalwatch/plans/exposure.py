@@ -85,7 +85,10 @@ def daily_drug_summary(med_admin: DataFrame, medication: DataFrame, p: Params =
     """
     doses = flagged_doses(med_admin.where(since("admin_ts", lookback_start(p))), medication, p)
     return doses.groupBy(KEY, "cal_day").agg(
-        col("count(DISTINCT CASE WHEN counts_ntx THEN med_name END) AS ntmx_count"),
+        # The day's set of counted names is a handful of products, so a set per
+        # (encounter, day) merges map-side and needs one shuffle, where a
+        # distinct count would need two.
+        col("CAST(size(collect_set(CASE WHEN counts_ntx THEN med_name END)) AS BIGINT) AS ntmx_count"),
         col("bool_or(vanc_iv) AS vanc_iv_day"),
         col("bool_or(ag_iv) AS ag_iv_day"),
     )
