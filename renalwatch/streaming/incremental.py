@@ -26,8 +26,9 @@ from renalwatch.sources.schemas import struct
 
 KEY = "encounter_key"
 # Version of the stored layout, for callers that name store folders by it.
-LAYOUT = "1"
-_VERSION = re.compile(r"^v=(\d{8})$")
+LAYOUT = "2"
+# A committed state version: its sequence number and the batch it merged.
+_VERSION = re.compile(r"^v=(\d{8})-batch=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,8 +37,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[tuple[int, str]]:
-    """(number, folder) for each committed child folder whose name matches."""
+def committed_children(spark: SparkSession, path: str, pattern: re.Pattern) -> list[tuple]:
+    """(numbers..., folder) for each committed child folder whose name matches."""
     fs, base, jvm = _fs(spark, path)
     if not fs.exists(base):
         return []
@@ -45,7 +46,7 @@ def committed_children(spark: SparkSession, path: str, pattern: re.Pattern) -> l
     for st in fs.listStatus(base):
         m = pattern.match(st.getPath().getName())
         if st.isDirectory() and m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append((int(m.group(1)), st.getPath().toString()))
+            out.append((*map(int, m.groups()), st.getPath().toString()))
     return sorted(out)
 
 
@@ -77,14 +78,10 @@ class InjuryStore:
         schema = struct(table)
         if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[b for _, b in batches])
+        return self.spark.read.schema(schema).parquet(*[b[-1] for b in batches])
 
     def merged_batches(self) -> set[int]:
-        v = self._versions()
-        if not v:
-            return set()
-        log = self.spark.read.parquet(f"{v[-1][1]}/log")
-        return {r[0] for r in log.select("batch_id").distinct().collect()}
+        return {v[1] for v in self._versions()}
 
     def next_batch(self) -> int:
         done = self.merged_batches()
@@ -111,7 +108,7 @@ class InjuryStore:
         empty = self._empty(name)
         if not v:
             return empty
-        return self.spark.read.schema(empty.schema).parquet(f"{v[-1][1]}/{name}")
+        return self.spark.read.schema(empty.schema).parquet(f"{v[-1][-1]}/{name}")
 
     # -- merge ----------------------------------------------------------
     def merge(self, batch_id: int, doses: DataFrame, labs: DataFrame) -> None:
@@ -130,7 +127,7 @@ class InjuryStore:
 
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
-        target = f"{self.root}/state/v={number:08d}"
+        target = f"{self.root}/state/v={number:08d}-batch={batch_id}"
         new_ep = exposure.episodes_from_doses(all_doses, self.medication, self.p)
         kept_ep = self.episodes().join(touched, KEY, "left_anti")
         kept_ep.unionByName(new_ep).write.mode("overwrite").parquet(f"{target}/exposure_episodes")
@@ -141,14 +138,7 @@ class InjuryStore:
         new_aki = injury.aki_from_sources(touched_ep, scr, self.p)
         kept_aki = self.aki_events().join(touched, KEY, "left_anti")
         kept_aki.unionByName(new_aki).write.mode("overwrite").parquet(f"{target}/aki_events")
-        old_log = (
-            self.spark.read.parquet(f"{versions[-1][1]}/log") if versions
-            else self.spark.createDataFrame([], "batch_id int")
-        )
-        log = old_log.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id int")).distinct()
-        log.write.mode("overwrite").parquet(f"{target}/log")
         # The version folder counts as committed once its marker exists.
-        self.spark.createDataFrame([(number,)], "version int").write.mode("overwrite").parquet(f"{target}/_commit")
         fs, _, jvm = _fs(self.spark, target)
         fs.create(jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"), True).close()
 
