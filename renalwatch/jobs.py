@@ -133,6 +133,11 @@ def observed_monitoring_days(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).observed_monitoring_days
 
 
+def missed_monitoring_days(spark, source_dir, as_of=None):
+    """Risk-window days with no creatinine result, per exposed encounter."""
+    return _rel(spark, source_dir, as_of).missed_monitoring_days
+
+
 def monitoring_compliance(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).monitoring_compliance
 

@@ -28,6 +28,18 @@ def observed_monitoring_days(episodes: DataFrame, creatinine: DataFrame) -> Data
     return result_days.join(window_days, [KEY, "day_in_window"], "left_semi")
 
 
+def missed_monitoring_days(episodes: DataFrame, creatinine: DataFrame) -> DataFrame:
+    """Distinct risk-window days of each exposed encounter that had no
+    creatinine result at all: the follow-up list behind a compliance gap.
+
+    The window days and the result days meet at day grain, so the anti-join
+    is on (encounter, day) and no encounter is handled in one piece.
+    """
+    window_days = expected_monitoring_days(episodes).distinct()
+    result_days = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct()
+    return window_days.join(result_days, [KEY, "day_in_window"], "left_anti")
+
+
 def monitoring_compliance(episodes: DataFrame, creatinine: DataFrame) -> DataFrame:
     """Per exposed encounter: expected and observed risk-window days and the
     percentage observed. A day shared by two windows counts in both, in both

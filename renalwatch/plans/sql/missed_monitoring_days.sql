@@ -1,0 +1,5 @@
+-- Risk-window days with no creatinine result of the encounter that day.
+SELECT DISTINCT e.encounter_key, e.day_in_window
+FROM expected_monitoring_days e
+WHERE NOT EXISTS (SELECT 1 FROM creatinine_results c
+                  WHERE c.encounter_key = e.encounter_key AND c.scr_day = e.day_in_window)

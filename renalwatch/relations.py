@@ -117,6 +117,10 @@ class Relations:
     def observed_monitoring_days(self) -> DataFrame:
         return monitoring.observed_monitoring_days(self.exposure_episodes, self.creatinine_results)
 
+    @cached_property
+    def missed_monitoring_days(self) -> DataFrame:
+        return monitoring.missed_monitoring_days(self.exposure_episodes, self.creatinine_results)
+
     @cached_property
     def monitoring_compliance(self) -> DataFrame:
         return monitoring.monitoring_compliance(self.exposure_episodes, self.creatinine_results)

@@ -45,6 +45,7 @@ def test_baseline_and_injury(rel):
 def test_monitoring(rel):
     assert rows(rel.monitoring_compliance) == [(1, 4, 3, 75.0), (2, 6, 3, 50.0)]
     assert rows(rel.compliance_summary) == [(62.5, 2, 2)]
+    assert rows(rel.missed_monitoring_days) == [(1, d(6)), (2, d(11)), (2, d(13)), (2, d(14))]
 
 
 def test_core_reports(rel):
