@@ -6,7 +6,7 @@ written; the staging chain (``staging``) compares exact decimals instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
@@ -68,15 +68,24 @@ def risk_window_creatinine(episodes: DataFrame, creatinine: DataFrame) -> DataFr
 
 def classify_creatinine(window_rows: DataFrame, baseline: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Adds the encounter baseline and the injury criterion each value meets."""
-    floor, ratio, rise = (f"{float(v)!r}D" for v in (p.aki_floor, p.aki_ratio, p.aki_rise))
-    label = (
-        f"CASE WHEN scr_mgdl >= {floor} AND scr_mgdl >= baseline_scr_mgdl * {ratio} THEN '50pct' "
-        f"WHEN scr_mgdl >= {floor} AND scr_mgdl - baseline_scr_mgdl >= {rise} THEN '0.3mgdl' END"
-    )
     joined = window_rows.join(baseline.select(KEY, "baseline_scr_mgdl"), KEY, "left")
+    label = injury_label("scr_mgdl", "baseline_scr_mgdl", p)
     return joined.selectExpr(*EPISODE, "scr_day", "scr_mgdl", "baseline_scr_mgdl", f"{label} AS kdigo_delta_type")
 
 
+def injury_label(value: str, baseline: str, p: Params = DEFAULT) -> str:
+    """SQL: the criterion ``value`` meets against ``baseline``, or NULL.
+
+    Both criteria only get easier as the value grows: of several values on a
+    day, the highest meets a criterion whenever any of them does.
+    """
+    floor, ratio, rise = (f"{float(v)!r}D" for v in (p.aki_floor, p.aki_ratio, p.aki_rise))
+    return (
+        f"CASE WHEN {value} >= {floor} AND {value} >= {baseline} * {ratio} THEN '50pct' "
+        f"WHEN {value} >= {floor} AND {value} - {baseline} >= {rise} THEN '0.3mgdl' END"
+    )
+
+
 def aki_events(classified: DataFrame) -> DataFrame:
     """One row per injured encounter: first injury day, peak qualifying value,
     and the label of the highest value on the first injury day."""
@@ -89,8 +98,50 @@ def aki_events(classified: DataFrame) -> DataFrame:
 
 
 def aki_from_sources(episodes: DataFrame, creatinine: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    baseline = baseline_creatinine(episodes, creatinine, p)
-    return aki_events(classify_creatinine(risk_window_creatinine(episodes, creatinine), baseline, p))
+    """The same rows as ``aki_events`` over ``classify_creatinine``, computed in
+    one pass per encounter over day-grain rows.
+
+    Creatinine is first reduced to one row per encounter and day with the
+    day's lowest and highest value (combined map-side), so the largest table
+    is read and shuffled once, and a catch-all encounter brings one row per
+    day. Episode rows join the day rows in one partitioning by encounter:
+
+    - a descending sweep gives each day the next episode start on or after
+      it, which places the day in a baseline window (as in
+      ``baseline_creatinine``); the encounter baseline is the lowest day
+      minimum over such days;
+    - an ascending sweep gives the largest risk-window end among episodes
+      started on or before the day; the day lies in a risk window exactly
+      when that end is not before it.
+
+    The first injury day, the peak and the label then follow from the day
+    maxima alone, since the highest value of a day meets a criterion
+    whenever any value of that day does (``injury_label``); repeats of a
+    value in overlapping windows never change a minimum or maximum.
+    """
+    days = creatinine.groupBy(KEY, "scr_day").agg(col("min(scr_mgdl) AS day_min"), col("max(scr_mgdl) AS day_max"))
+    starts = episodes.selectExpr(
+        KEY, "exposure_start_day AS scr_day", "exposure_start_day AS ep_start", "risk_end_day AS ep_risk_end"
+    )
+    both = days.unionByName(starts, allowMissingColumns=True)
+    later = Window.partitionBy(KEY).orderBy(F.col("scr_day").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(KEY).orderBy("scr_day").rangeBetween(Window.unboundedPreceding, 0)
+    swept = both.select(
+        KEY, "scr_day", "day_min", "day_max", "ep_start",
+        F.min("ep_start").over(later).alias("next_start"),
+        F.max("ep_risk_end").over(earlier).alias("cover_end"),
+    ).where("ep_start IS NULL")
+    in_baseline = f"next_start IS NOT NULL AND scr_day >= add_months(next_start, -{p.baseline_months})"
+    based = swept.select(
+        "*", F.min(col(f"CASE WHEN {in_baseline} THEN day_min END")).over(Window.partitionBy(KEY)).alias("baseline")
+    )
+    label = injury_label("day_max", "baseline", p)
+    hits = based.where("scr_day <= cover_end").selectExpr(KEY, "scr_day", "day_max", f"{label} AS kdigo_delta_type")
+    return hits.where("kdigo_delta_type IS NOT NULL").groupBy(KEY).agg(
+        col("min(scr_day) AS first_naki_day"),
+        col("max(day_max) AS peak_scr_mgdl"),
+        col("min(struct(scr_day, -day_max, kdigo_delta_type)).kdigo_delta_type AS kdigo_delta_type"),
+    )
 
 
 def unit_attribution(aki: DataFrame, location_event: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ class Relations:
 
     @cached_property
     def aki_events(self) -> DataFrame:
-        return injury.aki_events(self.classify_creatinine)
+        return injury.aki_from_sources(self.exposure_episodes, self.creatinine_results, self.p)
 
     @cached_property
     def unit_attribution(self) -> DataFrame:

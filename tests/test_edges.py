@@ -187,3 +187,43 @@ def test_empty_sources(spark):
     assert rows(r.compliance_summary) == [(None, None, 0)]
     assert rows(r.nares_negative_summary) == [(0, None, None)]
     assert rows(r.cohort_by_year) == []
+
+
+def _stepwise_aki(r):
+    from renalwatch.plans import injury
+
+    return rows(injury.aki_events(r.classify_creatinine))
+
+
+def test_one_pass_injury_matches_the_stepwise_chain(spark):
+    # Made-up rows. Encounter 1 has two episodes, [10, 10] and [12, 12], whose
+    # risk windows share day 12; a result on day 11 (between them) lowers the
+    # pooled baseline to 0.7; day 12 holds a rise-only value, a ratio value,
+    # a NULL and an unparsable one; day 16 falls after every window.
+    # Encounter 2 has results only after its episode start, so no baseline.
+    ntx = (GENT, ACYC, KETO)
+    doses = [(1, m, jan(x, 8)) for x in (10, 12) for m in ntx] + [(1, APAP, jan(11, 8))]
+    doses += [(2, m, jan(5, 8)) for m in ntx]
+    labs = [
+        (1, 0, jan(1, 6), "0.9", None, "mg/dL"),
+        (1, 0, jan(11, 6), "0.7", None, "mg/dL"),
+        (1, 0, jan(12, 6), "1.0", None, "mg/dL"),
+        (1, 0, jan(12, 9), "1.06", None, "mg/dL"),
+        (1, 0, jan(12, 7), None, None, "mg/dL"),
+        (1, 0, jan(12, 8), "<0.20", None, "mg/dL"),
+        (1, 0, jan(14, 6), "1.3", None, "mg/dL"),
+        (1, 0, jan(16, 6), "176.8", None, "umol/L"),
+        (2, 0, jan(6, 6), "0.4", None, "mg/dL"),
+        (2, 0, jan(7, 6), "1.45", None, "mg/dL"),
+    ]
+    r = rel(spark, med_admin=doses, lab_result=labs)
+    assert rows(r.exposure_episodes) == [(1, d(10), d(10), d(12)), (1, d(12), d(12), d(14)), (2, d(5), d(5), d(7))]
+    assert rows(r.aki_events) == _stepwise_aki(r)
+    assert rows(r.aki_events) == [(1, d(12), 1.3, "50pct")]
+
+
+def test_one_pass_injury_matches_the_stepwise_chain_on_odd_rows(spark):
+    from conftest import data_dir
+
+    r = Relations.at(spark, data_dir("odd"), Params())
+    assert rows(r.aki_events) == _stepwise_aki(r)
