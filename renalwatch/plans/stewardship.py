@@ -21,7 +21,7 @@ from renalwatch.config import (
     Params,
 )
 from renalwatch.functions.columns import col, contains_all, contains_any, flag, lit, pct_one_place
-from renalwatch.operators.temporal import interval_join
+from renalwatch.operators.temporal import day_calendar, interval_join
 from renalwatch.plans.exposure import flagged_doses
 
 KEY = "encounter_key"
@@ -96,14 +96,66 @@ def culture_72h(culture_rows: DataFrame) -> DataFrame:
     )
 
 
-def vanc_appropriateness(episodes: DataFrame, decision: DataFrame, cultures: DataFrame) -> DataFrame:
-    """One row per exposure episode with its encounter's nares and culture flags
-    (0 when missing) and the two de-escalation proxies."""
-    joined = (
-        episodes.select(KEY, "exposure_start_day")
-        .join(decision, KEY, "left")
-        .join(cultures, KEY, "left")
+def lab_evidence(starts: DataFrame, lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Per IV vancomycin encounter, the flags of ``nares_decision`` and
+    ``culture_72h`` together, in one pass over the lab results.
+
+    Only nares tests and cultures can set a flag, and which a result is
+    follows from its component alone, so the other results leave at the
+    (small, fixed) component dimension before any shuffle. The kept results
+    are reduced to one row per encounter and day ("any" flags, combined
+    map-side) and matched to one day calendar per start that spans both the
+    nares and the culture window. An encounter with no nares test or culture
+    in its windows gets no row, which the left joins of
+    ``vanc_appropriateness`` read as zeros.
+    """
+    nares = f"{contains_all(LAB_NAME, NARES_NAME_ALL)} AND {contains_any(LAB_NAME, NARES_NAME_ANY)}"
+    culture = f"contains({LAB_NAME}, {lit(CULTURE_NAME)})"
+    kinds = lab_component.selectExpr(
+        "lab_component_key", f"{nares} AS is_nares", f"{culture} AS is_culture"
+    ).where("is_nares OR is_culture")
+    positive = f"contains(result_text, {lit(MRSA_ORGANISM)}) AND {contains_any('result_text', MRSA_MARKERS)}"
+    days = (
+        lab_result.selectExpr(KEY, "lab_component_key", "to_date(result_ts) AS result_day", f"{RESULT_TEXT} AS result_text")
+        .join(kinds, "lab_component_key")
+        .groupBy(KEY, "result_day")
+        .agg(
+            col("bool_or(is_nares) AS nares"),
+            col(f"bool_or(is_nares AND {contains_any('result_text', NEGATIVE_TEXT)}) AS nares_negative"),
+            col("bool_or(is_culture) AS culture"),
+            col(f"bool_or(is_culture AND {positive}) AS culture_positive"),
+            col(f"bool_or(is_culture AND {contains_any('result_text', CULTURE_NEGATIVE_TEXT)}) AS culture_negative"),
+        )
+    )
+    n_lo, n_hi, c_lo, c_hi = -p.nares_days_before, p.nares_days_after, p.culture_first_day, p.culture_last_day
+    spans = starts.selectExpr(
+        KEY,
+        f"date_add(vanc_iv_first_day, {n_lo}) AS n_lo", f"date_add(vanc_iv_first_day, {n_hi}) AS n_hi",
+        f"date_add(vanc_iv_first_day, {c_lo}) AS c_lo", f"date_add(vanc_iv_first_day, {c_hi}) AS c_hi",
+    )
+    cal = day_calendar(spans, "least(n_lo, c_lo)", "greatest(n_hi, c_hi)", out="result_day")
+    hit = cal.join(days, [KEY, "result_day"])
+    in_nares, in_culture = "result_day BETWEEN n_lo AND n_hi", "result_day BETWEEN c_lo AND c_hi"
+    return hit.groupBy(KEY).agg(
+        col(f"max({flag(f'{in_nares} AND nares')}) AS any_nares_test"),
+        col(f"max({flag(f'{in_nares} AND nares_negative')}) AS any_nares_negative"),
+        col(f"max({flag(f'{in_culture} AND culture_positive')}) AS mrsa_positive_72h"),
+        col(f"max({flag(f'{in_culture} AND culture_negative')}) AS culture_negative_72h"),
+        col(f"max({flag(f'{in_culture} AND culture')}) AS any_culture_72h"),
     )
+
+
+def vanc_appropriateness(episodes: DataFrame, decision: DataFrame, cultures: DataFrame | None = None) -> DataFrame:
+    """One row per exposure episode with its encounter's nares and culture flags
+    (0 when missing) and the two de-escalation proxies.
+
+    ``decision`` and ``cultures`` are the per-encounter frames of
+    ``nares_decision`` and ``culture_72h``; a frame holding all five flags,
+    such as ``lab_evidence``, may be passed alone as ``decision``.
+    """
+    joined = episodes.select(KEY, "exposure_start_day").join(decision, KEY, "left")
+    if cultures is not None:
+        joined = joined.join(cultures, KEY, "left")
     z = {c: f"coalesce({c}, 0)" for c in (
         "any_nares_test", "any_nares_negative", "any_culture_72h", "mrsa_positive_72h", "culture_negative_72h")}
     return joined.selectExpr(

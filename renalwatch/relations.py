@@ -156,7 +156,9 @@ class Relations:
 
     @cached_property
     def vanc_appropriateness(self) -> DataFrame:
-        return stewardship.vanc_appropriateness(self.exposure_episodes, self.nares_decision, self.culture_72h)
+        s = self.sources
+        evidence = stewardship.lab_evidence(self.vanc_iv_starts, s.lab_result, s.lab_component, self.p)
+        return stewardship.vanc_appropriateness(self.exposure_episodes, evidence)
 
     @cached_property
     def deescalation_eligibility(self) -> DataFrame:

@@ -227,3 +227,27 @@ def test_one_pass_injury_matches_the_stepwise_chain_on_odd_rows(spark):
 
     r = Relations.at(spark, data_dir("odd"), Params())
     assert rows(r.aki_events) == _stepwise_aki(r)
+
+
+def test_one_pass_lab_evidence_matches_the_stepwise_chain(spark):
+    from renalwatch.plans import stewardship
+
+    # Made-up rows: IV vancomycin on 10-12 January gives each encounter an
+    # episode starting on the 12th; nares window 3-13, culture window 12-13.
+    # Encounter 1: a negative nares screen, a "Negative" creatinine text (not
+    # a nares test), a negative and an MRSA-positive culture. Encounter 2: a
+    # nares screen after its window and one negative culture.
+    doses = [(e, VANC, jan(x, 8)) for e in (1, 2) for x in (10, 11, 12)]
+    labs = [
+        (1, 1, jan(9, 6), None, "MRSA NOT DETECTED", None),
+        (1, 0, jan(10, 6), None, "Negative", None),
+        (1, 2, jan(12, 6), None, "No growth at 48 hours", None),
+        (1, 2, jan(13, 6), None, "Staphylococcus aureus, methicillin-resistant (MRSA)", None),
+        (2, 1, jan(14, 6), None, "Negative", None),
+        (2, 0, jan(11, 6), None, "negative", None),
+        (2, 2, jan(12, 23, 59), None, "NO GROWTH", None),
+    ]
+    r = rel(spark, med_admin=doses, lab_result=labs)
+    stepwise = stewardship.vanc_appropriateness(r.exposure_episodes, r.nares_decision, r.culture_72h)
+    assert rows(r.vanc_appropriateness) == rows(stepwise)
+    assert rows(r.vanc_appropriateness) == [(1, d(12), 1, 1, 1, 1, 1, 1, 0), (2, d(12), 0, 0, 1, 0, 1, 0, 1)]
