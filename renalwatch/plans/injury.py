@@ -21,12 +21,15 @@ def creatinine_components(lab_component: DataFrame, p: Params = DEFAULT) -> Data
     return lab_component.where(f"contains(lower(name), {lit(p.creatinine_pattern)})").select("lab_component_key")
 
 
-def creatinine_results(lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT) -> DataFrame:
+def creatinine_results(
+    lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Creatinine results in mg/dL with their day; unparsable values stay as NULL rows.
 
     Any component whose name contains the pattern counts. Micromolar values
     are divided by the conversion factor and rounded once to
     ``p.mgdl_scale`` places; other units, NULL included, pass through.
+    Columns named in ``carry`` follow unchanged.
     """
     micromolar = in_list("lower(coalesce(unit, ''))", p.micromolar_units)
     mgdl = (
@@ -35,8 +38,8 @@ def creatinine_results(lab_result: DataFrame, lab_component: DataFrame, p: Param
     )
     return (
         lab_result.join(creatinine_components(lab_component, p), "lab_component_key")
-        .selectExpr(KEY, "to_date(result_ts) AS scr_day", "unit", f"{parse_decimal('numeric_value', 19, 10)} AS __x")
-        .selectExpr(KEY, "scr_day", f"{mgdl} AS scr_mgdl")
+        .selectExpr(KEY, "to_date(result_ts) AS scr_day", "unit", f"{parse_decimal('numeric_value', 19, 10)} AS __x", *carry)
+        .selectExpr(KEY, "scr_day", f"{mgdl} AS scr_mgdl", *carry)
     )
 
 

@@ -1,8 +1,13 @@
 """Pre-build validation of the raw sources: repeats, orphans, gaps, parse failures.
 
-Each check counts failing rows (repeats included) and changes nothing. Checks
-on one table share one scan: the table is matched once against each
-dimension it refers to, and all its counts come from one aggregate.
+Each check counts failing rows (repeats included) and changes nothing.
+
+A fact table is read and shuffled once: grouping it by every column gives its
+distinct rows with their multiplicity, which the repeat count needs anyway.
+The other checks of the table run on those rows, weighted by multiplicity,
+and each key check first sums the weights per key, so a dimension is matched
+against one row per distinct key, never against the raw rows; a catch-all key
+holding a large share of the facts adds a single row there.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
 from renalwatch.plans.injury import creatinine_results
-from renalwatch.sources.reader import Sources
+from renalwatch.sources.reader import Sources, conform
 
 
 def _present(dim: DataFrame, key: str, dim_key: str, flag: str) -> DataFrame:
@@ -34,10 +39,28 @@ def _rows(table: str, checks: dict[str, Column], df: DataFrame) -> DataFrame:
     )
 
 
+WEIGHT = "__rows"
+
+
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """Distinct rows over every column of ``raw``, with their count in ``__rows``."""
+    return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows, over every column of the raw table."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_rows"))
+    groups = distinct_rows(df)
+    return groups.agg(F.coalesce(F.sum(F.col(WEIGHT) - 1), F.lit(0)).cast("long").alias("repeated_rows"))
+
+
+def _weighted(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col(WEIGHT))), F.lit(0))
+
+
+def _unknown_keys(rows: DataFrame, key: str, present: DataFrame) -> DataFrame:
+    """Weights summed per distinct ``key`` value, marked when ``present`` holds it."""
+    per_key = rows.groupBy(key).agg(F.sum(WEIGHT).alias(WEIGHT))
+    return per_key.join(present, key, "left")
 
 
 def source_checks(sources: Sources, p: Params = DEFAULT) -> DataFrame:
@@ -50,35 +73,30 @@ def source_checks(sources: Sources, p: Params = DEFAULT) -> DataFrame:
     enc = _present(s.encounter, "encounter_key", "encounter_key", "__enc")
     parts = []
 
-    def repeated(table: str) -> DataFrame:
-        return repeated_rows(s.raw(table)).select(
-            F.lit(table).alias("table_name"), F.lit("repeated_rows").alias("check_name"),
-            F.col("repeated_rows").alias("failing_rows"),
-        )
-
-    med = s.med_admin.join(_present(s.medication, "medication_key", "medication_key", "__med"), "medication_key", "left")
-    med = med.join(enc, "encounter_key", "left")
-    parts.append(repeated("med_admin"))
-    parts.append(_rows("med_admin", {
-        "unknown_medication": _count(F.col("__med").isNull()),
-        "unknown_encounter": _count(F.col("__enc").isNull()),
-    }, med))
+    def fact(table: str) -> DataFrame:
+        """Distinct declared rows of a fact table, weighted, plus its repeat count."""
+        groups = distinct_rows(s.raw(table))
+        parts.append(_rows(table, {"repeated_rows": _weighted(F.lit(True)) - F.count(F.lit(1))}, groups))
+        return conform(groups, table, carry=(WEIGHT,))
 
-    lab = s.lab_result.join(
-        _present(s.lab_component, "lab_component_key", "lab_component_key", "__comp"), "lab_component_key", "left"
-    ).join(enc, "encounter_key", "left")
-    parts.append(repeated("lab_result"))
-    parts.append(_rows("lab_result", {
-        "unknown_component": _count(F.col("__comp").isNull()),
-        "unknown_encounter": _count(F.col("__enc").isNull()),
-    }, lab))
+    def unknown(table: str, name: str, rows: DataFrame, key: str, present: DataFrame, flag: str) -> None:
+        parts.append(_rows(table, {name: _weighted(F.col(flag).isNull())}, _unknown_keys(rows, key, present)))
+
+    med = fact("med_admin")
+    unknown("med_admin", "unknown_medication", med, "medication_key",
+            _present(s.medication, "medication_key", "medication_key", "__med"), "__med")
+    unknown("med_admin", "unknown_encounter", med, "encounter_key", enc, "__enc")
+
+    lab = fact("lab_result")
+    unknown("lab_result", "unknown_component", lab, "lab_component_key",
+            _present(s.lab_component, "lab_component_key", "lab_component_key", "__comp"), "__comp")
+    unknown("lab_result", "unknown_encounter", lab, "encounter_key", enc, "__enc")
     parts.append(_rows("lab_result", {
-        "unparsed_creatinine": _count(F.col("scr_mgdl").isNull()),
-    }, creatinine_results(s.lab_result, s.lab_component, p)))
+        "unparsed_creatinine": _weighted(F.col("scr_mgdl").isNull()),
+    }, creatinine_results(lab, s.lab_component, p, carry=(WEIGHT,))))
 
-    loc = s.location_event.join(enc, "encounter_key", "left")
-    parts.append(repeated("location_event"))
-    parts.append(_rows("location_event", {"unknown_encounter": _count(F.col("__enc").isNull())}, loc))
+    loc = fact("location_event")
+    unknown("location_event", "unknown_encounter", loc, "encounter_key", enc, "__enc")
 
     note = s.note.join(enc, "encounter_key", "left").join(
         _present(s.date_dim, "last_edited_date_key", "date_key", "__date"), "last_edited_date_key", "left"

@@ -18,11 +18,12 @@ def _normal(name: str) -> str:
     return name.replace("_", "").lower()
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Select the declared columns of ``table`` from ``df``, renamed and cast.
 
     A declared column may appear under any of its spellings, in snake_case or
     CamelCase. Nothing is filtered or repaired; rows pass through as they are.
+    Columns named in ``carry`` follow unchanged after the declared ones.
     """
     present = {_normal(f.name): f for f in df.schema.fields}
     out = []
@@ -41,7 +42,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             out.append(f"`{col.name}`")
         else:
             out.append(f"CAST(`{field.name}` AS {col.dtype.simpleString()}) AS `{col.name}`")
-    return df.selectExpr(*out)
+    return df.selectExpr(*out, *[f"`{c}`" for c in carry])
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
