@@ -2,12 +2,11 @@
 
 Each check counts failing rows (repeats included) and changes nothing.
 
-A fact table is read and shuffled once: grouping it by every column gives its
-distinct rows with their multiplicity, which the repeat count needs anyway.
-The other checks of the table run on those rows, weighted by multiplicity,
-and each key check first sums the weights per key, so a dimension is matched
-against one row per distinct key, never against the raw rows; a catch-all key
-holding a large share of the facts adds a single row there.
+No check joins raw fact rows to a dimension. A key check reads only its key
+column, counts rows per distinct key (combined map-side, so a catch-all key
+holding a large share of the facts becomes one row per task) and matches
+those counts against the dimension. The repeat count is the one check that
+shuffles whole rows, since rows can only be compared whole.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
 from renalwatch.plans.injury import creatinine_results
-from renalwatch.sources.reader import Sources, conform
+from renalwatch.sources.reader import Sources
 
 
 def _present(dim: DataFrame, key: str, dim_key: str, flag: str) -> DataFrame:
@@ -58,8 +57,8 @@ def _weighted(cond: Column) -> Column:
 
 
 def _unknown_keys(rows: DataFrame, key: str, present: DataFrame) -> DataFrame:
-    """Weights summed per distinct ``key`` value, marked when ``present`` holds it."""
-    per_key = rows.groupBy(key).agg(F.sum(WEIGHT).alias(WEIGHT))
+    """Rows per distinct ``key`` value, marked when ``present`` holds it."""
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias(WEIGHT))
     return per_key.join(present, key, "left")
 
 
@@ -73,30 +72,31 @@ def source_checks(sources: Sources, p: Params = DEFAULT) -> DataFrame:
     enc = _present(s.encounter, "encounter_key", "encounter_key", "__enc")
     parts = []
 
-    def fact(table: str) -> DataFrame:
-        """Distinct declared rows of a fact table, weighted, plus its repeat count."""
-        groups = distinct_rows(s.raw(table))
-        parts.append(_rows(table, {"repeated_rows": _weighted(F.lit(True)) - F.count(F.lit(1))}, groups))
-        return conform(groups, table, carry=(WEIGHT,))
+    def repeated(table: str) -> None:
+        parts.append(repeated_rows(s.raw(table)).select(
+            F.lit(table).alias("table_name"), F.lit("repeated_rows").alias("check_name"),
+            F.col("repeated_rows").alias("failing_rows"),
+        ))
 
-    def unknown(table: str, name: str, rows: DataFrame, key: str, present: DataFrame, flag: str) -> None:
-        parts.append(_rows(table, {name: _weighted(F.col(flag).isNull())}, _unknown_keys(rows, key, present)))
+    def unknown(table: str, name: str, key: str, present: DataFrame, flag: str) -> None:
+        per_key = _unknown_keys(s.table(table), key, present)
+        parts.append(_rows(table, {name: _weighted(F.col(flag).isNull())}, per_key))
 
-    med = fact("med_admin")
-    unknown("med_admin", "unknown_medication", med, "medication_key",
+    repeated("med_admin")
+    unknown("med_admin", "unknown_medication", "medication_key",
             _present(s.medication, "medication_key", "medication_key", "__med"), "__med")
-    unknown("med_admin", "unknown_encounter", med, "encounter_key", enc, "__enc")
+    unknown("med_admin", "unknown_encounter", "encounter_key", enc, "__enc")
 
-    lab = fact("lab_result")
-    unknown("lab_result", "unknown_component", lab, "lab_component_key",
+    repeated("lab_result")
+    unknown("lab_result", "unknown_component", "lab_component_key",
             _present(s.lab_component, "lab_component_key", "lab_component_key", "__comp"), "__comp")
-    unknown("lab_result", "unknown_encounter", lab, "encounter_key", enc, "__enc")
+    unknown("lab_result", "unknown_encounter", "encounter_key", enc, "__enc")
     parts.append(_rows("lab_result", {
-        "unparsed_creatinine": _weighted(F.col("scr_mgdl").isNull()),
-    }, creatinine_results(lab, s.lab_component, p, carry=(WEIGHT,))))
+        "unparsed_creatinine": _count(F.col("scr_mgdl").isNull()),
+    }, creatinine_results(s.lab_result, s.lab_component, p)))
 
-    loc = fact("location_event")
-    unknown("location_event", "unknown_encounter", loc, "encounter_key", enc, "__enc")
+    repeated("location_event")
+    unknown("location_event", "unknown_encounter", "encounter_key", enc, "__enc")
 
     note = s.note.join(enc, "encounter_key", "left").join(
         _present(s.date_dim, "last_edited_date_key", "date_key", "__date"), "last_edited_date_key", "left"
