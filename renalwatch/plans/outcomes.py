@@ -45,22 +45,26 @@ def readmission_flags(encounter: DataFrame, p: Params = DEFAULT) -> DataFrame:
     is readmitted within the day; the latest one looks at the earliest
     discharge of the patient's next discharge day. The per-patient window thus
     sees one row per day, however many stays a patient key collects, and the
-    answer returns to the stays by an equi-join on (patient, day).
+    answer returns to the stays by an equi-join on (patient, day). Stays with
+    no patient or no discharge are 0 without taking part in the join, so
+    however many of them there are, they never share one join partition.
     """
     dated = encounter.selectExpr(KEY, "patient_key", "discharge_ts", "to_date(discharge_ts) AS __dday")
-    days = (
-        dated.where("patient_key IS NOT NULL AND discharge_ts IS NOT NULL")
-        .groupBy("patient_key", "__dday")
-        .agg(col("min(discharge_ts) AS __day_first"), col("max(discharge_ts) AS __day_last"))
+    known = "patient_key IS NOT NULL AND discharge_ts IS NOT NULL"
+    stays = dated.where(known)
+    days = stays.groupBy("patient_key", "__dday").agg(
+        col("min(discharge_ts) AS __day_first"), col("max(discharge_ts) AS __day_last")
     )
     w = Window.partitionBy("patient_key").orderBy("__dday")
     days = days.select("patient_key", "__dday", "__day_last", F.lead("__day_first").over(w).alias("__next_first"))
     readmitted = (
         f"discharge_ts < __day_last OR __next_first <= discharge_ts + make_dt_interval({p.readmit_days})"
     )
-    return dated.join(days, ["patient_key", "__dday"], "left").selectExpr(
+    flagged = stays.join(days, ["patient_key", "__dday"]).selectExpr(
         KEY, "patient_key", "discharge_ts", f"CASE WHEN {readmitted} THEN 1 ELSE 0 END AS readmitted_30d",
     )
+    unmatched = dated.where(f"NOT ({known})").selectExpr(KEY, "patient_key", "discharge_ts", "0 AS readmitted_30d")
+    return flagged.unionByName(unmatched)
 
 
 def readmission_by_aki(flags: DataFrame, aki: DataFrame) -> DataFrame:
