@@ -138,6 +138,11 @@ def missed_monitoring_days(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).missed_monitoring_days
 
 
+def monitoring_gaps_by_unit(spark, source_dir, as_of=None):
+    """Creatinine monitoring of risk-window days per hospital unit, most missed first."""
+    return _rel(spark, source_dir, as_of).monitoring_gaps_by_unit
+
+
 def monitoring_compliance(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).monitoring_compliance
 

@@ -108,3 +108,36 @@ def first_by_order(order: Sequence[Column], value: Column) -> Column:
     ``min`` and gives a deterministic pick on ties.
     """
     return F.min(F.struct(*order, value.alias("__v")))["__v"]
+
+
+def carry_forward(
+    points: DataFrame,
+    events: DataFrame,
+    key: str,
+    day: str,
+    order: str,
+    value: str,
+    out: str,
+) -> DataFrame:
+    """For each point row, the ``value`` of the latest event of the same key on
+    or before the point's day (an as-of lookup at day grain), else NULL.
+
+    Events are first reduced to one row per key and day, holding the value of
+    the day's last event by ``order`` (ties to the largest value), so a key
+    with many events per day adds one row per day. Points must be at most one
+    row per key and day. Both then meet in one pass per key: a running
+    ``last(value, ignorenulls)`` over day order, in which a day's event row
+    sorts before the point of that day. Events with a NULL value are skipped.
+    """
+    daily = (
+        events.where(f"{value} IS NOT NULL")
+        .groupBy(key, day)
+        .agg(F.max(F.struct(order, value))[value].alias("__value"))
+        .selectExpr(key, day, "__value", "0 AS __point")
+    )
+    both = points.selectExpr("*", "CAST(NULL AS STRING) AS __value", "1 AS __point").unionByName(
+        daily, allowMissingColumns=True
+    )
+    w = Window.partitionBy(key).orderBy(day, "__point").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = both.select("*", F.last("__value", ignorenulls=True).over(w).alias(out))
+    return swept.where("__point = 1").drop("__value", "__point")

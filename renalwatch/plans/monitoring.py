@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from renalwatch.functions.columns import col, mean_tenths, pct_one_place
-from renalwatch.operators.temporal import day_calendar
+from renalwatch.operators.temporal import carry_forward, day_calendar
 
 KEY = "encounter_key"
 
@@ -51,6 +52,36 @@ def monitoring_compliance(episodes: DataFrame, creatinine: DataFrame) -> DataFra
     return counts.selectExpr("*", f"{pct_one_place('observed_days', 'expected_days')} AS pct_compliance")
 
 
+def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location_event: DataFrame) -> DataFrame:
+    """Creatinine monitoring of risk-window days per hospital unit, most
+    missed days first, to show where pharmacy follow-up is most needed.
+
+    Each distinct risk-window day of an exposed encounter is counted once and
+    placed on the unit of the encounter's latest located event on or before
+    that day (the unit it was on that day; a transfer on the day counts). Unit
+    names are compared trimmed and upper-cased, since the same unit arrives in
+    both spellings; a day before any located event has a NULL unit. Per unit:
+    encounters, window days, days with any creatinine row, days without, and
+    the share monitored in percent (rounded half up to one place).
+    """
+    window_days = expected_monitoring_days(episodes).distinct()
+    located = location_event.where("unit_name IS NOT NULL").selectExpr(
+        KEY, "to_date(event_ts) AS day_in_window", "event_ts", "upper(trim(unit_name)) AS unit"
+    )
+    placed = carry_forward(window_days, located, KEY, "day_in_window", "event_ts", "unit", "unit")
+    seen = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct().selectExpr("*", "1 AS seen")
+    counts = placed.join(seen, [KEY, "day_in_window"], "left").groupBy("unit").agg(
+        col(f"count(DISTINCT {KEY}) AS encounters"),
+        col("count(1) AS window_days"),
+        col("count(seen) AS monitored_days"),
+    )
+    return counts.selectExpr(
+        "unit", "encounters", "window_days", "monitored_days",
+        "window_days - monitored_days AS missed_days",
+        f"{pct_one_place('monitored_days', 'window_days')} AS pct_monitored",
+    ).orderBy(F.desc("missed_days"), "unit")
+
+
 def compliance_summary(compliance: DataFrame) -> DataFrame:
     """One row: mean of the rounded percentages (rounded again, exactly),
     encounters below 100 and the total; NULL, NULL, 0 when empty."""

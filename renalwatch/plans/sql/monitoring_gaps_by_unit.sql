@@ -1,0 +1,29 @@
+-- Each distinct risk-window day placed on the unit (trimmed, upper-cased) of
+-- the encounter's latest located event on or before that day, then counted
+-- per unit: encounters, window days, days with a creatinine row, the rest,
+-- and the share monitored rounded half up to one place.
+WITH days AS (
+  SELECT DISTINCT encounter_key, day_in_window FROM expected_monitoring_days
+), ranked AS (
+  SELECT d.encounter_key, d.day_in_window, upper(trim(l.unit_name)) AS unit,
+         row_number() OVER (PARTITION BY d.encounter_key, d.day_in_window
+                            ORDER BY l.event_ts DESC, upper(trim(l.unit_name)) DESC) AS rn
+  FROM days d
+  JOIN location_event l ON l.encounter_key = d.encounter_key AND l.unit_name IS NOT NULL
+   AND CAST(l.event_ts AS DATE) <= d.day_in_window
+), placed AS (
+  SELECT d.encounter_key, d.day_in_window, r.unit,
+         EXISTS (SELECT 1 FROM creatinine_results c
+                 WHERE c.encounter_key = d.encounter_key AND c.scr_day = d.day_in_window) AS seen
+  FROM days d
+  LEFT JOIN ranked r ON r.encounter_key = d.encounter_key AND r.day_in_window = d.day_in_window AND r.rn = 1
+)
+SELECT unit,
+       count(DISTINCT encounter_key) AS encounters,
+       count(*) AS window_days,
+       count(*) FILTER (WHERE seen) AS monitored_days,
+       count(*) FILTER (WHERE NOT seen) AS missed_days,
+       CAST((2000 * count(*) FILTER (WHERE seen) + count(*)) // (2 * count(*)) AS DOUBLE) / 10.0 AS pct_monitored
+FROM placed
+GROUP BY unit
+ORDER BY missed_days DESC, unit

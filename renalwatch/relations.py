@@ -121,6 +121,12 @@ class Relations:
     def missed_monitoring_days(self) -> DataFrame:
         return monitoring.missed_monitoring_days(self.exposure_episodes, self.creatinine_results)
 
+    @cached_property
+    def monitoring_gaps_by_unit(self) -> DataFrame:
+        return monitoring.monitoring_gaps_by_unit(
+            self.exposure_episodes, self.creatinine_results, self.sources.location_event
+        )
+
     @cached_property
     def monitoring_compliance(self) -> DataFrame:
         return monitoring.monitoring_compliance(self.exposure_episodes, self.creatinine_results)

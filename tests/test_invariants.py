@@ -68,3 +68,26 @@ def test_views_serve_sql(spark, rel):
     rel.register_views(["aki_events", "exposure_episodes"])
     n = spark.sql("SELECT count(*) FROM aki_events a JOIN exposure_episodes e USING (encounter_key)").first()[0]
     assert n == rel.time_to_aki.count()
+
+
+def test_monitoring_gaps_by_unit_against_brute_force(rel):
+    """The unit report recomputed in Python from the relations it builds on."""
+    window = {(r[0], r[1]) for r in rel.expected_monitoring_days.collect()}
+    seen = {(r[0], r[1]) for r in rel.creatinine_results.collect()}
+    events = {}
+    for r in rel.sources.location_event.collect():
+        if r["unit_name"] is not None:
+            events.setdefault(r["encounter_key"], []).append((r["event_ts"], r["unit_name"].strip().upper()))
+    want = {}
+    for enc, day in window:
+        before = [e for e in events.get(enc, []) if e[0].date() <= day]
+        unit = max(before)[1] if before else None
+        encs, n, hit = want.setdefault(unit, (set(), 0, 0))
+        encs.add(enc)
+        want[unit] = (encs, n + 1, hit + ((enc, day) in seen))
+    got = rel.monitoring_gaps_by_unit.collect()
+    assert {r["unit"]: (r["encounters"], r["window_days"], r["monitored_days"]) for r in got} == {
+        u: (len(e), n, h) for u, (e, n, h) in want.items()
+    }
+    assert all(r["missed_days"] == r["window_days"] - r["monitored_days"] for r in got)
+    assert [r["missed_days"] for r in got] == sorted((r["missed_days"] for r in got), reverse=True)

@@ -6,7 +6,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from renalwatch.operators.temporal import interval_join, island_id, next_at_or_after, streak
+from renalwatch.operators.temporal import carry_forward, interval_join, island_id, next_at_or_after, streak
 
 DAY0 = dt.date(2024, 1, 1)
 days = st.integers(min_value=0, max_value=40)
@@ -51,3 +51,23 @@ def test_next_anchor_on_or_after(spark, events, anchors):
     for k, x in events:
         later = [y for kk, y in anchors if kk == k and y >= x]
         assert got[(k, DAY0 + dt.timedelta(days=x))] == (DAY0 + dt.timedelta(days=min(later)) if later else None)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(keys, days), max_size=20, unique=True),
+    st.lists(st.tuples(keys, days, st.integers(0, 23), st.sampled_from(["A", "B", "C", None])), max_size=25),
+)
+def test_carry_forward_takes_the_latest_event_on_or_before(spark, points, events):
+    p = spark.createDataFrame([(k, DAY0 + dt.timedelta(days=x)) for k, x in points], "k long, d date")
+    e = spark.createDataFrame(
+        [(k, DAY0 + dt.timedelta(days=x), dt.datetime.combine(DAY0 + dt.timedelta(days=x), dt.time(h)), v)
+         for k, x, h, v in events],
+        "k long, d date, ts timestamp_ntz, v string",
+    )
+    got = {(r.k, r.d): r.u for r in carry_forward(p, e, "k", "d", "ts", "v", "u").collect()}
+    assert len(got) == len(points)
+    for k, x in points:
+        before = [(y, h, v) for kk, y, h, v in events if kk == k and y <= x and v is not None]
+        want = max(before)[2] if before else None
+        assert got[(k, DAY0 + dt.timedelta(days=x))] == want
