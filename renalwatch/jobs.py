@@ -197,6 +197,11 @@ def los_by_aki(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).los_by_aki
 
 
+def exposure_burden_by_drug(spark, source_dir, as_of=None):
+    """Exposure days per nephrotoxin and unit, with injured encounters, largest first."""
+    return _rel(spark, source_dir, as_of).exposure_burden_by_drug
+
+
 def readmission_flags(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).readmission_flags
 

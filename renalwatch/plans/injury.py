@@ -159,6 +159,14 @@ def unit_attribution(aki: DataFrame, location_event: DataFrame) -> DataFrame:
     )
 
 
+def located_units(location_event: DataFrame, day: str) -> DataFrame:
+    """Located events with their ``day`` and the unit name trimmed and
+    upper-cased, since the same unit arrives in both spellings."""
+    return location_event.where("unit_name IS NOT NULL").selectExpr(
+        KEY, f"to_date(event_ts) AS {day}", "event_ts", "upper(trim(unit_name)) AS unit"
+    )
+
+
 def time_to_aki(episodes: DataFrame, aki: DataFrame) -> DataFrame:
     """Days from each episode start of an injured encounter to its first injury."""
     return episodes.join(aki.select(KEY, "first_naki_day"), KEY).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from renalwatch.functions.columns import col, mean_tenths, pct_one_place
 from renalwatch.operators.temporal import carry_forward, day_calendar
+from renalwatch.plans.injury import located_units
 
 KEY = "encounter_key"
 
@@ -65,9 +66,7 @@ def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location
     the share monitored in percent (rounded half up to one place).
     """
     window_days = expected_monitoring_days(episodes).distinct()
-    located = location_event.where("unit_name IS NOT NULL").selectExpr(
-        KEY, "to_date(event_ts) AS day_in_window", "event_ts", "upper(trim(unit_name)) AS unit"
-    )
+    located = located_units(location_event, "day_in_window")
     placed = carry_forward(window_days, located, KEY, "day_in_window", "event_ts", "unit", "unit")
     seen = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct().selectExpr("*", "1 AS seen")
     counts = placed.join(seen, [KEY, "day_in_window"], "left").groupBy("unit").agg(

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import col
+from renalwatch.functions.columns import col, lit, pct_one_place
+from renalwatch.operators.temporal import carry_forward, day_calendar
+from renalwatch.plans.exposure import lookback_start, product_flags, since
+from renalwatch.plans.injury import located_units
 
 KEY = "encounter_key"
 
@@ -77,3 +80,55 @@ def readmission_by_aki(flags: DataFrame, aki: DataFrame) -> DataFrame:
             col("CAST(sum(readmitted_30d) AS BIGINT) AS readmissions_30d"),
         )
     )
+
+
+def exposure_burden_by_drug(
+    episodes: DataFrame,
+    med_admin: DataFrame,
+    medication: DataFrame,
+    location_event: DataFrame,
+    aki: DataFrame,
+    p: Params = DEFAULT,
+) -> DataFrame:
+    """Exposure days per nephrotoxin and hospital unit, with how many of the
+    exposed encounters had a kidney injury: which drugs make up the exposure
+    on each ward, largest first.
+
+    A drug's exposure day is an episode day (start to end, risk tail
+    excluded) on which the encounter had a dose of a product whose name holds
+    that nephrotoxin, on a route that counts in the exposure rule; a product
+    holding two names counts for both. The day is placed on the unit of the
+    encounter's latest located event on or before it (NULL before any). Per
+    unit and drug: exposure days, encounters, injured encounters and their
+    share in percent (rounded half up to one place).
+
+    Names are matched once on the product dimension, doses are reduced to
+    distinct (encounter, day, drug) rows before they meet the episode days,
+    units are looked up once per distinct episode day, and the counts go
+    through one row per (unit, drug, encounter) instead of distinct counts.
+    """
+    terms = "array(" + ", ".join(lit(t) for t in p.nephrotoxins) + ")"
+    drugs = product_flags(medication, p).where("counts_ntx").selectExpr(
+        "medication_key", f"explode(filter({terms}, t -> contains(med_name, t))) AS nephrotoxin"
+    )
+    dose_days = (
+        med_admin.where(since("admin_ts", lookback_start(p)))
+        .selectExpr(KEY, "medication_key", "to_date(admin_ts) AS cal_day")
+        .join(drugs, "medication_key")
+        .select(KEY, "cal_day", "nephrotoxin")
+        .distinct()
+    )
+    spans = episodes.select(KEY, "exposure_start_day", "exposure_end_day")
+    ep_days = day_calendar(spans, "exposure_start_day", "exposure_end_day", out="cal_day").select(KEY, "cal_day").distinct()
+    placed = carry_forward(ep_days, located_units(location_event, "cal_day"), KEY, "cal_day", "event_ts", "unit", "unit")
+    burden = placed.join(dose_days, [KEY, "cal_day"]).join(_injured(aki), KEY, "left")
+    per_encounter = burden.groupBy("unit", "nephrotoxin", KEY).agg(
+        col("count(1) AS __days"), col("bool_or(coalesce(__injured, false)) AS __hurt")
+    )
+    counts = per_encounter.groupBy("unit", "nephrotoxin").agg(
+        col("sum(__days) AS exposure_days"), col("count(1) AS encounters"), col("count_if(__hurt) AS injured_encounters")
+    )
+    return counts.selectExpr(
+        "unit", "nephrotoxin", "exposure_days", "encounters", "injured_encounters",
+        f"{pct_one_place('injured_encounters', 'encounters')} AS pct_injured",
+    ).orderBy(F.desc("exposure_days"), "unit", "nephrotoxin")

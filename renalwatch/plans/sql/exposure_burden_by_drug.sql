@@ -1,0 +1,40 @@
+-- Per unit and nephrotoxin: episode days (start to end) with a dose of a
+-- product whose name holds the drug, on a route that counts, placed on the
+-- unit (trimmed, upper-cased) of the latest located event on or before the
+-- day; encounters, injured encounters and their share, half up to one place.
+WITH drugs AS (
+  SELECT DISTINCT m.encounter_key, m.cal_day, t.nephrotoxin
+  FROM medication_doses m
+  JOIN (SELECT unnest(['gentamicin', 'tobramycin', 'amikacin', 'vancomycin', 'acyclovir', 'amphotericin',
+                       'ibuprofen', 'ketorolac']) AS nephrotoxin) t ON contains(m.med_name, t.nephrotoxin)
+  WHERE m.route NOT IN ('ophthalmic','otic','topical','inhaled','intravesicular','intrathecal')
+), ep_days AS (
+  SELECT DISTINCT encounter_key, CAST(d AS DATE) AS cal_day
+  FROM (SELECT encounter_key,
+               unnest(generate_series(CAST(exposure_start_day AS TIMESTAMP), CAST(exposure_end_day AS TIMESTAMP),
+                                      INTERVAL 1 DAY)) AS d
+        FROM exposure_episodes) g
+), ranked AS (
+  SELECT d.encounter_key, d.cal_day, upper(trim(l.unit_name)) AS unit,
+         row_number() OVER (PARTITION BY d.encounter_key, d.cal_day
+                            ORDER BY l.event_ts DESC, upper(trim(l.unit_name)) DESC) AS rn
+  FROM ep_days d
+  JOIN location_event l ON l.encounter_key = d.encounter_key AND l.unit_name IS NOT NULL
+   AND CAST(l.event_ts AS DATE) <= d.cal_day
+), placed AS (
+  SELECT d.encounter_key, d.cal_day, r.unit
+  FROM ep_days d
+  LEFT JOIN ranked r ON r.encounter_key = d.encounter_key AND r.cal_day = d.cal_day AND r.rn = 1
+)
+SELECT p.unit, g.nephrotoxin,
+       count(*) AS exposure_days,
+       count(DISTINCT p.encounter_key) AS encounters,
+       count(DISTINCT CASE WHEN a.encounter_key IS NOT NULL THEN p.encounter_key END) AS injured_encounters,
+       CAST((2000 * count(DISTINCT CASE WHEN a.encounter_key IS NOT NULL THEN p.encounter_key END)
+             + count(DISTINCT p.encounter_key)) // (2 * count(DISTINCT p.encounter_key)) AS DOUBLE) / 10.0
+         AS pct_injured
+FROM placed p
+JOIN drugs g ON g.encounter_key = p.encounter_key AND g.cal_day = p.cal_day
+LEFT JOIN aki_events a ON a.encounter_key = p.encounter_key
+GROUP BY p.unit, g.nephrotoxin
+ORDER BY exposure_days DESC, unit, nephrotoxin

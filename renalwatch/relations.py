@@ -183,6 +183,13 @@ class Relations:
     def risky_pair_outcomes(self) -> DataFrame:
         return outcomes.risky_pair_outcomes(self.risky_pairs, self.aki_events)
 
+    @cached_property
+    def exposure_burden_by_drug(self) -> DataFrame:
+        s = self.sources
+        return outcomes.exposure_burden_by_drug(
+            self.exposure_episodes, s.med_admin, s.medication, s.location_event, self.aki_events, self.p
+        )
+
     @cached_property
     def los_by_aki(self) -> DataFrame:
         return outcomes.los_by_aki(self.sources.encounter, self.aki_events)

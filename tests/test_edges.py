@@ -251,3 +251,23 @@ def test_one_pass_lab_evidence_matches_the_stepwise_chain(spark):
     stepwise = stewardship.vanc_appropriateness(r.exposure_episodes, r.nares_decision, r.culture_72h)
     assert rows(r.vanc_appropriateness) == rows(stepwise)
     assert rows(r.vanc_appropriateness) == [(1, d(12), 1, 1, 1, 1, 1, 1, 0), (2, d(12), 0, 0, 1, 0, 1, 0, 1)]
+
+
+def test_exposure_burden_by_drug(spark):
+    # Made-up rows. Encounter 1: an episode on 10-11 January (risk tail 12-13
+    # excluded); on the 11th a product holding two drug names counts for both
+    # and an ophthalmic acyclovir does not count; it moves from MICU to a unit
+    # spelled in lower case with a trailing space on the 11th, and is injured
+    # on the 11th. Encounter 2: a one-day episode, no located event, no injury.
+    medication = [(0, "Vancomycin 1 g", "IV"), (2, "Gentamicin", "Intravenous"), (3, "Acyclovir", "IV"),
+                  (4, "Ketorolac", "iv"), (5, "Acetaminophen", "Oral"), (6, "Tobramycin-Vancomycin", "IV"),
+                  (7, "Acyclovir ointment", "Ophthalmic")]
+    doses = [(1, m, jan(10, 8)) for m in (GENT, ACYC, KETO)] + [(1, m, jan(11, 8)) for m in (GENT, 6, 7, KETO)]
+    doses += [(1, APAP, jan(12, 8)), (1, KETO, jan(13, 8))] + [(2, m, jan(10, 8)) for m in (GENT, ACYC, KETO)]
+    labs = [(1, 0, jan(9, 6), "0.8", None, "mg/dL"), (1, 0, jan(11, 6), "1.3", None, "mg/dL")]
+    locations = [(1, jan(9, 8), "MICU"), (1, jan(11, 14), "5 west ")]
+    r = rel(spark, medication=medication, med_admin=doses, lab_result=labs, location_event=locations)
+    got = {tuple(x) for x in r.exposure_burden_by_drug.collect()}
+    injured = {("MICU", g, 1, 1, 1, 100.0) for g in ("acyclovir", "gentamicin", "ketorolac")}
+    injured |= {("5 WEST", g, 1, 1, 1, 100.0) for g in ("gentamicin", "ketorolac", "tobramycin", "vancomycin")}
+    assert got == injured | {(None, g, 1, 1, 0, 0.0) for g in ("acyclovir", "gentamicin", "ketorolac")}
