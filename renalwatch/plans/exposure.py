@@ -169,10 +169,11 @@ def risky_pairs(episodes: DataFrame, med_admin: DataFrame, medication: DataFrame
     aminoglycoside doses on any episode day (risk tail excluded, any route).
 
     Doses are first reduced to one row per encounter and day, then matched to
-    the episode days by an equi-join on (encounter, day).
+    the episode days by an equi-join on (encounter, day). Episodes only hold
+    days since the lookback start, so earlier doses are skipped at the scan.
     """
     dose_days = (
-        flagged_doses(med_admin, medication, p)
+        flagged_doses(med_admin.where(since("admin_ts", lookback_start(p))), medication, p)
         .groupBy(KEY, "cal_day")
         .agg(col("bool_or(is_vanc) AS vanc"), col("bool_or(is_piptazo) AS piptazo"), col("bool_or(is_ag) AS ag"))
     )
