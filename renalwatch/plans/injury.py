@@ -119,7 +119,22 @@ def aki_from_sources(episodes: DataFrame, creatinine: DataFrame, p: Params = DEF
     whenever any value of that day does (``injury_label``); repeats of a
     value in overlapping windows never change a minimum or maximum.
     """
-    days = creatinine.groupBy(KEY, "scr_day").agg(col("min(scr_mgdl) AS day_min"), col("max(scr_mgdl) AS day_max"))
+    return aki_from_days(episodes, creatinine_days(creatinine), p)
+
+
+def creatinine_days(creatinine: DataFrame) -> DataFrame:
+    """One row per encounter and result day with the day's lowest and highest
+    creatinine (``day_min``, ``day_max``; NULL when no value parsed)."""
+    return creatinine.groupBy(KEY, "scr_day").agg(col("min(scr_mgdl) AS day_min"), col("max(scr_mgdl) AS day_max"))
+
+
+def combine_creatinine_days(parts: DataFrame) -> DataFrame:
+    """``creatinine_days`` from day rows of any number of batches."""
+    return parts.groupBy(KEY, "scr_day").agg(col("min(day_min) AS day_min"), col("max(day_max) AS day_max"))
+
+
+def aki_from_days(episodes: DataFrame, days: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """``aki_from_sources`` over ``creatinine_days`` rows (one per encounter and day)."""
     starts = episodes.selectExpr(
         KEY, "exposure_start_day AS scr_day", "exposure_start_day AS ep_start", "risk_end_day AS ep_risk_end"
     )

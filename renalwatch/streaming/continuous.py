@@ -9,6 +9,9 @@ late, lands in its own day's partials, and the day-grain state is combined
 when read. The exposure rule then runs over the combined days, so a late
 day also changes the rule for the later rows of its encounter.
 
+Lab results are stored the same way, as each encounter-day's lowest and
+highest creatinine, which is all the injury rule reads.
+
 Alerts go one step further: after each batch, the injury rule is rerun for
 the encounters that batch touched, from all partials stored so far, and the
 new row (or its absence) is appended under the batch id. The current alert
@@ -34,7 +37,7 @@ KEY = "encounter_key"
 
 # Version of the stored partial layout; part of every stream folder name so a
 # changed layout never resumes from folders written by an older one.
-LAYOUT = "2"
+LAYOUT = "3"
 
 DOSE_PARTIALS = T.StructType([
     T.StructField(KEY, T.LongType()),
@@ -47,7 +50,8 @@ DOSE_PARTIALS = T.StructType([
 LAB_PARTIALS = T.StructType([
     T.StructField(KEY, T.LongType()),
     T.StructField("scr_day", T.DateType()),
-    T.StructField("scr_mgdl", T.DoubleType()),
+    T.StructField("day_min", T.DoubleType()),
+    T.StructField("day_max", T.DoubleType()),
 ])
 
 
@@ -142,7 +146,7 @@ def daily_summary_stream(spark: SparkSession, landing_dir: str, medication: Data
 
 def _aki_rows(dose_parts: DataFrame, lab_parts: DataFrame, p: Params) -> DataFrame:
     episodes = exposure.exposure_episodes(exposure.exposure_runs(exposure.exposure_days(combine_dose_partials(dose_parts), p)), p)
-    return injury.aki_from_sources(episodes, lab_parts, p)
+    return injury.aki_from_days(episodes, injury.combine_creatinine_days(lab_parts), p)
 
 
 ALERTS = T.StructType([
@@ -180,7 +184,8 @@ def aki_alert_stream(spark: SparkSession, landing_dir: str, medication: DataFram
             F.lit(None).cast("string").alias("value"), "unit",
         )
         _write_batch(dose_partials(d, medication, p), dose_dir, batch_id, bucketed=True)
-        _write_batch(injury.creatinine_results(lab, lab_component, p), lab_dir, batch_id, bucketed=True)
+        scr = injury.creatinine_results(lab, lab_component, p)
+        _write_batch(injury.creatinine_days(scr), lab_dir, batch_id, bucketed=True)
         touched = df.select(KEY).distinct()
         buckets = [r[0] for r in touched.selectExpr(f"{BUCKET} AS b").distinct().collect()]
         dose_parts = _read_buckets(spark, dose_dir, DOSE_PARTIALS, buckets).join(touched, KEY, "left_semi")

@@ -57,3 +57,21 @@ def test_incremental_merge_replay_and_resume(spark, scratch):
     store.merge(1, doses.where("batch_id = 1").drop("batch_id"), labs.where("batch_id = 1").drop("batch_id"))
     assert rows(store.aki_events()) == want
     assert rows(store.episodes()) == rows(Relations(src, Params()).exposure_episodes)
+
+
+def test_alert_stream_combines_one_day_across_batches(spark, scratch):
+    # Made-up extra results on days that already have one, landing last and
+    # one file per row, so a day's lowest and highest values come from
+    # different micro-batches.
+    import datetime as dt
+
+    extra = [(1, 0, dt.datetime(2024, 1, 4, 18), "1.30", None, "mg/dL"),
+             (1, 0, dt.datetime(2024, 1, 1, 18), "0.40", None, "mg/dL")]
+    labs = LAB_RESULT + extra
+    landing = f"{scratch}/landing"
+    land(spark, landing, "med_admin", [MED_ADMIN])
+    land(spark, landing, "lab_result", [[r] for r in labs])
+    src = sources(spark, lab_result=labs)
+    got = continuous.aki_alert_stream(spark, landing, src.medication, src.lab_component, f"{scratch}/state", Params())
+    want = rows(Relations(src, Params()).aki_events)
+    assert rows(got) == want and len(want) > 0
