@@ -1,11 +1,14 @@
 """Keeping the stored exposure episodes and kidney injuries current as rows arrive.
 
 Doses and lab results arrive in batches, late rows included. Each merge
-stores the batch's raw rows under its batch id, recomputes episodes and
-injuries for every encounter the batch touches from all rows stored so far,
-and publishes a new version of both tables with the untouched encounters
-carried over. Both rules are local to an encounter, so the merged tables
-equal the rules run over everything that has arrived.
+stores the batch as encounter-day partials (the day's nephrotoxin names and
+IV flags, the day's lowest and highest creatinine) in encounter hash
+buckets, recomputes episodes and injuries for every encounter the batch
+touches from the partials of all batches so far, reading back only the
+touched buckets, and publishes a new version of both tables with the
+untouched encounters carried over. Both rules are local to an encounter and
+read nothing finer than these day rows, so the merged tables equal the rules
+run over everything that has arrived.
 
 Storing a batch overwrites that batch's folder, so replaying a batch changes
 nothing; a version is read only once committed, so a merge stopped halfway
@@ -18,15 +21,19 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from renalwatch.config import DEFAULT, Params
 from renalwatch.plans import exposure, injury
 from renalwatch.sources.reader import conform
 from renalwatch.sources.schemas import struct
+from renalwatch.streaming.continuous import (
+    BUCKET, BUCKETS, DOSE_PARTIALS, LAB_PARTIALS, combine_dose_partials, dose_partials,
+)
 
 KEY = "encounter_key"
 # Version of the stored layout, for callers that name store folders by it.
-LAYOUT = "2"
+LAYOUT = "3"
 # A committed state version: its sequence number and the batch it merged.
 _VERSION = re.compile(r"^v=(\d{8})-batch=(\d+)$")
 
@@ -73,12 +80,29 @@ class InjuryStore:
     def _versions(self) -> list[tuple[int, str]]:
         return committed_children(self.spark, f"{self.root}/state", _VERSION)
 
-    def _read_arrived(self, table: str) -> DataFrame:
-        batches = committed_children(self.spark, self._arrived(table), re.compile(r"^batch=(\d+)$"))
-        schema = struct(table)
+    def _read_arrived(self, table: str, schema, buckets: list[int]) -> DataFrame:
+        """Stored partials of committed batches, of the given buckets only (the
+        folders of other buckets are pruned before any file is opened)."""
+        base = self._arrived(table)
+        batches = committed_children(self.spark, base, re.compile(r"^batch=(\d+)$"))
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
         if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[b[-1] for b in batches])
+        df = self.spark.read.schema(full).option("basePath", base).parquet(*[b[-1] for b in batches])
+        return df.where(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
+
+    def _store(self, table: str, partials: DataFrame, schema, batch_id: int) -> DataFrame:
+        """Write one batch's partials in encounter buckets and read them back."""
+        path = f"{self._arrived(table)}/batch={batch_id}"
+        # Static overwrite replaces the whole batch folder and leaves the
+        # _SUCCESS marker that tells a committed batch from a broken one.
+        # One file per bucket and batch: the day-grain partials are small, so
+        # they are gathered by bucket before the write.
+        bucketed = partials.selectExpr("*", f"{BUCKET} AS bucket").repartition(BUCKETS, "bucket")
+        writer = bucketed.write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+        full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        return self.spark.read.schema(full).parquet(path)
 
     def merged_batches(self) -> set[int]:
         return {v[1] for v in self._versions()}
@@ -115,27 +139,30 @@ class InjuryStore:
         """Merge one batch of dose and lab rows (any columns the sources accept)."""
         doses = conform(doses, "med_admin")
         labs = conform(labs, "lab_result")
-        doses.write.mode("overwrite").parquet(f"{self._arrived('med_admin')}/batch={batch_id}")
-        labs.write.mode("overwrite").parquet(f"{self._arrived('lab_result')}/batch={batch_id}")
-
-        stored_doses = self.spark.read.schema(struct("med_admin")).parquet(f"{self._arrived('med_admin')}/batch={batch_id}")
-        stored_labs = self.spark.read.schema(struct("lab_result")).parquet(f"{self._arrived('lab_result')}/batch={batch_id}")
+        scr = injury.creatinine_results(labs, self.lab_component, self.p)
+        stored_doses = self._store("med_admin", dose_partials(doses, self.medication, self.p), DOSE_PARTIALS, batch_id)
+        stored_labs = self._store("lab_result", injury.creatinine_days(scr), LAB_PARTIALS, batch_id)
+        # Rows that leave no partial (unknown product, no creatinine, before
+        # the lookback) cannot change an encounter, so they touch nothing.
         touched = stored_doses.select(KEY).unionByName(stored_labs.select(KEY)).distinct()
+        # At most BUCKETS small integers reach the driver.
+        buckets = [r[0] for r in stored_doses.select("bucket").union(stored_labs.select("bucket")).distinct().collect()]
 
-        all_doses = self._read_arrived("med_admin").join(touched, KEY, "left_semi")
-        all_labs = self._read_arrived("lab_result").join(touched, KEY, "left_semi")
+        all_doses = self._read_arrived("med_admin", DOSE_PARTIALS, buckets).join(touched, KEY, "left_semi")
+        all_labs = self._read_arrived("lab_result", LAB_PARTIALS, buckets).join(touched, KEY, "left_semi")
 
         versions = self._versions()
         number = versions[-1][0] + 1 if versions else 1
         target = f"{self.root}/state/v={number:08d}-batch={batch_id}"
-        new_ep = exposure.episodes_from_doses(all_doses, self.medication, self.p)
+        new_ep = exposure.exposure_episodes(
+            exposure.exposure_runs(exposure.exposure_days(combine_dose_partials(all_doses), self.p)), self.p
+        )
         kept_ep = self.episodes().join(touched, KEY, "left_anti")
         kept_ep.unionByName(new_ep).write.mode("overwrite").parquet(f"{target}/exposure_episodes")
         # The touched encounters' episodes are read back rather than recomputed.
         written_ep = self.spark.read.schema(new_ep.schema).parquet(f"{target}/exposure_episodes")
         touched_ep = written_ep.join(touched, KEY, "left_semi")
-        scr = injury.creatinine_results(all_labs, self.lab_component, self.p)
-        new_aki = injury.aki_from_sources(touched_ep, scr, self.p)
+        new_aki = injury.aki_from_days(touched_ep, injury.combine_creatinine_days(all_labs), self.p)
         kept_aki = self.aki_events().join(touched, KEY, "left_anti")
         kept_aki.unionByName(new_aki).write.mode("overwrite").parquet(f"{target}/aki_events")
         # The version folder counts as committed once its marker exists.
