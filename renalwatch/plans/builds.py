@@ -56,9 +56,13 @@ def _core(w: _Writer, src: Sources, keep: Callable[[str], bool]) -> dict[str, Da
     days = stage("exposure_days", exposure.exposure_days(summary, p), True)
     episodes = stage("exposure_episodes", exposure.exposure_episodes(exposure.exposure_runs(days), p), True)
     scr = injury.creatinine_results(src.lab_result, src.lab_component, p)
-    baseline = stage("baseline_creatinine", injury.baseline_creatinine(episodes, scr, p), True)
-    window_rows = injury.risk_window_creatinine(episodes, scr)
-    aki = stage("aki_events", injury.aki_events(injury.classify_creatinine(window_rows, baseline, p)), True)
+    if keep("baseline_creatinine"):
+        baseline = stage("baseline_creatinine", injury.baseline_creatinine(episodes, scr, p), True)
+        window_rows = injury.risk_window_creatinine(episodes, scr)
+        aki = stage("aki_events", injury.aki_events(injury.classify_creatinine(window_rows, baseline, p)), True)
+    else:
+        # No baseline table wanted: the one-pass rule gives the same injuries.
+        aki = stage("aki_events", injury.aki_from_sources(episodes, scr, p), True)
     units = stage("unit_attribution", injury.unit_attribution(aki, src.location_event), True)
     stage("monitoring_compliance", monitoring.monitoring_compliance(episodes, scr), True)
     stage("cohort_by_year", exposure.cohort_by_year(episodes), False)
@@ -110,13 +114,18 @@ def _stewardship(w: _Writer, src: Sources, episodes: DataFrame, keep: Callable[[
         return made[name]
 
     starts = stage("vanc_iv_starts", stewardship.vanc_iv_starts(src.med_admin, src.medication, p))
-    nares = stage("nares_window_results",
-                  stewardship.nares_window_results(starts, src.lab_result, src.lab_component, p))
-    decision = stage("nares_decision", stewardship.nares_decision(nares))
-    cultures = stage("culture_window_results",
-                     stewardship.culture_window_results(starts, src.lab_result, src.lab_component, p))
-    flags = stage("culture_72h", stewardship.culture_72h(cultures))
-    approp = stage("vanc_appropriateness", stewardship.vanc_appropriateness(episodes, decision, flags))
+    if any(keep(n) for n in ("nares_window_results", "nares_decision", "culture_window_results", "culture_72h")):
+        nares = stage("nares_window_results",
+                      stewardship.nares_window_results(starts, src.lab_result, src.lab_component, p))
+        decision = stage("nares_decision", stewardship.nares_decision(nares))
+        cultures = stage("culture_window_results",
+                         stewardship.culture_window_results(starts, src.lab_result, src.lab_component, p))
+        flags = stage("culture_72h", stewardship.culture_72h(cultures))
+        approp = stage("vanc_appropriateness", stewardship.vanc_appropriateness(episodes, decision, flags))
+    else:
+        # No window tables wanted: one pass over nares tests and cultures.
+        evidence = stewardship.lab_evidence(starts, src.lab_result, src.lab_component, p)
+        approp = stage("vanc_appropriateness", stewardship.vanc_appropriateness(episodes, evidence))
     stage("deescalation_eligibility", stewardship.deescalation_eligibility(approp))
     return made
 
