@@ -121,12 +121,11 @@ def exposure_burden_by_drug(
     spans = episodes.select(KEY, "exposure_start_day", "exposure_end_day")
     ep_days = day_calendar(spans, "exposure_start_day", "exposure_end_day", out="cal_day").select(KEY, "cal_day").distinct()
     placed = carry_forward(ep_days, located_units(location_event, "cal_day"), KEY, "cal_day", "event_ts", "unit", "unit")
-    burden = placed.join(dose_days, [KEY, "cal_day"]).join(_injured(aki), KEY, "left")
-    per_encounter = burden.groupBy("unit", "nephrotoxin", KEY).agg(
-        col("count(1) AS __days"), col("bool_or(coalesce(__injured, false)) AS __hurt")
+    per_encounter = (
+        placed.join(dose_days, [KEY, "cal_day"]).groupBy("unit", "nephrotoxin", KEY).agg(col("count(1) AS __days"))
     )
-    counts = per_encounter.groupBy("unit", "nephrotoxin").agg(
-        col("sum(__days) AS exposure_days"), col("count(1) AS encounters"), col("count_if(__hurt) AS injured_encounters")
+    counts = per_encounter.join(_injured(aki), KEY, "left").groupBy("unit", "nephrotoxin").agg(
+        col("sum(__days) AS exposure_days"), col("count(1) AS encounters"), col("count_if(__injured) AS injured_encounters")
     )
     return counts.selectExpr(
         "unit", "nephrotoxin", "exposure_days", "encounters", "injured_encounters",
