@@ -138,6 +138,11 @@ def missed_monitoring_days(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).missed_monitoring_days
 
 
+def monitoring_worklist(spark, source_dir, as_of=None):
+    """Encounters in a risk window on the as_of day with no creatinine in the last two days."""
+    return _rel(spark, source_dir, as_of).monitoring_worklist
+
+
 def monitoring_gaps_by_unit(spark, source_dir, as_of=None):
     """Creatinine monitoring of risk-window days per hospital unit, most missed first."""
     return _rel(spark, source_dir, as_of).monitoring_gaps_by_unit

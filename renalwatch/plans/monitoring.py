@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from renalwatch.config import DEFAULT, Params
 from renalwatch.functions.columns import col, mean_tenths, pct_one_place
 from renalwatch.operators.temporal import carry_forward, day_calendar
 from renalwatch.plans.injury import located_units
@@ -81,6 +82,35 @@ def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location
     ).orderBy(F.desc("missed_days"), "unit")
 
 
+def monitoring_worklist(episodes: DataFrame, creatinine: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """The day's creatinine follow-up list: exposed encounters in a risk
+    window on the ``p.as_of`` day whose latest creatinine row on or before
+    that day is missing or more than ``p.worklist_gap_days`` days old.
+
+    Per listed encounter: the earliest start and latest risk end of its
+    episodes covering the day, the last result day (NULL when none) and the
+    days since it. Only results of encounters on the list are aggregated.
+    """
+    day = f"DATE '{p.as_of.isoformat()}'"
+    open_eps = (
+        episodes.where(f"exposure_start_day <= {day} AND risk_end_day >= {day}")
+        .groupBy(KEY)
+        .agg(col("min(exposure_start_day) AS exposure_start_day"), col("max(risk_end_day) AS risk_end_day"))
+    )
+    latest = (
+        creatinine.where(f"scr_day <= {day}")
+        .join(open_eps.select(KEY), KEY, "left_semi")
+        .groupBy(KEY)
+        .agg(col("max(scr_day) AS last_scr_day"))
+    )
+    return (
+        open_eps.join(latest, KEY, "left")
+        .selectExpr(KEY, "exposure_start_day", "risk_end_day", "last_scr_day",
+                    f"datediff({day}, last_scr_day) AS days_since_scr")
+        .where(f"last_scr_day IS NULL OR days_since_scr > {p.worklist_gap_days}")
+    )
+
+
 def compliance_summary(compliance: DataFrame) -> DataFrame:
     """One row: mean of the rounded percentages (rounded again, exactly),
     encounters below 100 and the total; NULL, NULL, 0 when empty."""

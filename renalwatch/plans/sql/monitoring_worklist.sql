@@ -1,0 +1,18 @@
+-- Encounters in a risk window on the as_of day whose latest creatinine row on
+-- or before that day is missing or more than two days old.
+WITH open_eps AS (
+  SELECT encounter_key, min(exposure_start_day) AS exposure_start_day, max(risk_end_day) AS risk_end_day
+  FROM exposure_episodes
+  WHERE exposure_start_day <= {as_of} AND risk_end_day >= {as_of}
+  GROUP BY encounter_key
+), latest AS (
+  SELECT encounter_key, max(scr_day) AS last_scr_day
+  FROM creatinine_results
+  WHERE scr_day <= {as_of}
+  GROUP BY encounter_key
+)
+SELECT o.encounter_key, o.exposure_start_day, o.risk_end_day, l.last_scr_day,
+       CAST(date_diff('day', l.last_scr_day, {as_of}) AS INTEGER) AS days_since_scr
+FROM open_eps o
+LEFT JOIN latest l ON l.encounter_key = o.encounter_key
+WHERE l.last_scr_day IS NULL OR date_diff('day', l.last_scr_day, {as_of}) > 2

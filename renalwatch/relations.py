@@ -127,6 +127,10 @@ class Relations:
             self.exposure_episodes, self.creatinine_results, self.sources.location_event
         )
 
+    @cached_property
+    def monitoring_worklist(self) -> DataFrame:
+        return monitoring.monitoring_worklist(self.exposure_episodes, self.creatinine_results, self.p)
+
     @cached_property
     def monitoring_compliance(self) -> DataFrame:
         return monitoring.monitoring_compliance(self.exposure_episodes, self.creatinine_results)

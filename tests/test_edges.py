@@ -271,3 +271,21 @@ def test_exposure_burden_by_drug(spark):
     injured = {("MICU", g, 1, 1, 1, 100.0) for g in ("acyclovir", "gentamicin", "ketorolac")}
     injured |= {("5 WEST", g, 1, 1, 1, 100.0) for g in ("gentamicin", "ketorolac", "tobramycin", "vancomycin")}
     assert got == injured | {(None, g, 1, 1, 0, 0.0) for g in ("acyclovir", "gentamicin", "ketorolac")}
+
+
+def test_monitoring_worklist(spark):
+    # Made-up rows around the as_of day 2024-02-01. Encounters 1-4 have an
+    # episode on 30-31 January (risk window to 2 February): 1 was last tested
+    # four days before, 2 two days before, 3 never, and 4 only after the day.
+    # Encounter 5's episode ended (with its tail) before the day.
+    def at(month, day):
+        return dt.datetime(2024, month, day, 8)
+
+    doses = [(e, m, at(1, x)) for e in (1, 2, 3, 4) for x in (30, 31) for m in (GENT, ACYC, KETO)]
+    doses += [(5, m, at(1, 20)) for m in (GENT, ACYC, KETO)]
+    labs = [(1, 0, at(1, 28), "0.9", None, "mg/dL"), (2, 0, at(1, 30), "0.9", None, "mg/dL"),
+            (4, 0, at(2, 2), "0.9", None, "mg/dL"), (5, 0, at(1, 1), "0.9", None, "mg/dL")]
+    r = rel(spark, med_admin=doses, lab_result=labs)
+    got = {tuple(x) for x in r.monitoring_worklist.collect()}
+    start, end = dt.date(2024, 1, 30), dt.date(2024, 2, 2)
+    assert got == {(1, start, end, dt.date(2024, 1, 28), 4), (3, start, end, None, None), (4, start, end, None, None)}
