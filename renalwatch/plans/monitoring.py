@@ -70,10 +70,11 @@ def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location
     located = located_units(location_event, "day_in_window")
     placed = carry_forward(window_days, located, KEY, "day_in_window", "event_ts", "unit", "unit")
     seen = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct().selectExpr("*", "1 AS seen")
-    counts = placed.join(seen, [KEY, "day_in_window"], "left").groupBy("unit").agg(
-        col(f"count(DISTINCT {KEY}) AS encounters"),
-        col("count(1) AS window_days"),
-        col("count(seen) AS monitored_days"),
+    per_encounter = placed.join(seen, [KEY, "day_in_window"], "left").groupBy("unit", KEY).agg(
+        col("count(1) AS __days"), col("count(seen) AS __seen")
+    )
+    counts = per_encounter.groupBy("unit").agg(
+        col("count(1) AS encounters"), col("sum(__days) AS window_days"), col("sum(__seen) AS monitored_days")
     )
     return counts.selectExpr(
         "unit", "encounters", "window_days", "monitored_days",
