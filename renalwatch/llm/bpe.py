@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The trie starts afresh once it has so many nodes (about 200 MB); longer words are not kept in it.
-TRIE_NODES = 600_000
+#: The trie starts afresh once it has so many nodes (about 150 MB); longer words are not kept in it.
+TRIE_NODES = 1_000_000
 KEPT_WORD_BYTES = 64
 
 
@@ -36,7 +37,6 @@ class Vocabulary:
         self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in tokens.items() if t not in self.special}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.special.values()}
-        self.longest = max(map(len, self.id_of))
         self.merge_rank: dict[tuple[int, int], int] = {}
         self.made_at = dict.fromkeys(self.bytes_of, -1)
         self.halves: dict[int, tuple[int, int]] = {}
@@ -62,12 +62,13 @@ class WordTrie:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.apart: dict[tuple[int, int], bool] = {}
-        self.whole: dict[int, bool] = {}
+        self.ending = self._whole_tokens()
         self.clear()
 
     def clear(self) -> None:
-        self.root: tuple[int, dict] = (-1, {})
-        self.nodes = 0
+        # Nodes are numbers; a child is found by its parent's number and the next byte.
+        self.child: dict[int, int] = {}
+        self.last = [-1]
 
     def _stay_apart(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge ranked before ``before`` crosses the border of two adjacent tokens.
@@ -91,24 +92,31 @@ class WordTrie:
             else:
                 return True
 
-    def _is_whole(self, token: int) -> bool:
-        """Whether the token's own bytes are encoded as this token."""
-        known = self.whole.get(token)
-        if known is None:
-            halves = self.vocabulary.halves.get(token)
-            known = self.whole[token] = halves is None or (
-                self._is_whole(halves[0])
-                and self._is_whole(halves[1])
-                and self._stay_apart(*halves, before=self.vocabulary.made_at[token])
+    def _whole_tokens(self) -> dict[bytes, int]:
+        """Tokens whose own bytes are encoded as that token, by their bytes.
+
+        Endings of tokens that are no such token themselves map to -1, so a
+        search for the last token knows when no longer one can match.
+        """
+        v = self.vocabulary
+        whole: dict[int, bool] = {}
+        for token in sorted(v.id_of.values(), key=v.made_at.__getitem__):
+            halves = v.halves.get(token)
+            whole[token] = halves is None or (
+                whole[halves[0]] and whole[halves[1]] and self._stay_apart(*halves, before=v.made_at[token])
             )
-        return known
+        tokens = {v.bytes_of[t]: t for t, is_whole in whole.items() if is_whole}
+        endings = {b[i:]: -1 for b in tokens for i in range(1, len(b))}
+        return endings | tokens
 
     def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
         """Last token of ``word[:end]``; ``last`` holds those of all shorter beginnings."""
-        id_of, apart = self.vocabulary.id_of, self.apart
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = id_of.get(word[start:end])
-            if token is None or not self._is_whole(token):
+        ending, apart = self.ending, self.apart
+        for start in range(end - 1, -1, -1):
+            token = ending.get(word[start:end])
+            if token is None:
+                break
+            if token < 0:
                 continue
             if start == 0:
                 return token
@@ -126,14 +134,14 @@ class WordTrie:
             for end in range(1, len(word) + 1):
                 last.append(self._last_token(word, end, last))
         else:
-            node = self.root
+            node, child, known = 0, self.child, self.last
             for end, byte in enumerate(word, 1):
-                child = node[1].get(byte)
-                if child is None:
-                    child = node[1][byte] = (self._last_token(word, end, last), {})
-                    self.nodes += 1
-                node = child
-                last.append(node[0])
+                step = node << 8 | byte
+                node = child.get(step)
+                if node is None:
+                    node = child[step] = len(known)
+                    known.append(self._last_token(word, end, last))
+                last.append(known[node])
         tokens, end = [], len(word)
         while end:
             tokens.append(last[end])
@@ -148,7 +156,7 @@ class Encoder:
         self.trie = WordTrie(vocabulary)
         self.words = regex.compile(WORDS)
         self.packed: dict[str, bytes] = {}
-        self.special = {t: np.array([i], dtype="<u4").tobytes() for t, i in vocabulary.special.items()}
+        self.special = {t: pack("<I", i) for t, i in vocabulary.special.items()}
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
 
@@ -157,14 +165,14 @@ class Encoder:
         for text in texts:
             pieces = self.cut.split(text) if self.cut else [text]
             cut.append([[p] if i % 2 else self.words.findall(p) for i, p in enumerate(pieces)])
-            new = {w for i, words in enumerate(cut[-1]) if i % 2 == 0 for w in words} - self.packed.keys()
-            for word in sorted(new):  # in this order the trie is walked depth first
-                self.packed[word] = np.array(self.trie.encode(word.encode()), dtype="<u4").tobytes()
+            distinct = {w for words in cut[-1][::2] for w in words}
+            for word in sorted(w for w in distinct if w not in self.packed):  # so the trie is walked depth first
+                self.packed[word] = pack("<%dI" % len(tokens := self.trie.encode(word.encode())), *tokens)
         out = [
             b"".join(self.special[p[0]] if i % 2 else b"".join(map(self.packed.__getitem__, p)) for i, p in enumerate(t))
             for t in cut
         ]
-        if self.trie.nodes > TRIE_NODES:
+        if len(self.trie.last) > TRIE_NODES:
             self.trie.clear()
             self.packed.clear()
         return out
