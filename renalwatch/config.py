@@ -105,6 +105,7 @@ class Params:
     culture_last_day: int = 3
     readmit_days: int = 30
     worklist_gap_days: int = 2
+    unassigned_encounters: tuple[int, ...] = (7000001,)
     staging_lookback_days: int = 60
     staging_days_before: int = 7
     staging_days_after: int = 14

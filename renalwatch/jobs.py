@@ -280,7 +280,9 @@ def publish_reports(spark, source_dir, as_of=None, root: str | None = None):
 def streaming_daily_drug_summary(spark, source_dir, as_of=None):
     """Run the dose table as a stream to its end; returns ``exposure_days``."""
     p = _params(as_of)
-    root = continuous.stream_root(work_dir(spark), "daily_drug_summary", source_dir, p.as_of.isoformat())
+    root = continuous.stream_root(
+        spark, work_dir(spark), "daily_drug_summary", source_dir, ("med_admin",), ("medication",), p
+    )
     medication = Sources.at(spark, source_dir).medication
     return continuous.daily_summary_stream(spark, source_dir, medication, root, p)
 
@@ -289,6 +291,8 @@ def streaming_aki_alerts(spark, source_dir, as_of=None):
     """Run the dose and lab tables as streams to their end; returns the current
     injury row of every injured encounter."""
     p = _params(as_of)
-    root = continuous.stream_root(work_dir(spark), "aki_alerts", source_dir, p.as_of.isoformat())
+    root = continuous.stream_root(
+        spark, work_dir(spark), "aki_alerts", source_dir, ("med_admin", "lab_result"), ("medication", "lab_component"), p
+    )
     src = Sources.at(spark, source_dir)
     return continuous.aki_alert_stream(spark, source_dir, src.medication, src.lab_component, root, p)

@@ -31,14 +31,27 @@ def observed_monitoring_days(episodes: DataFrame, creatinine: DataFrame) -> Data
     return result_days.join(window_days, [KEY, "day_in_window"], "left_semi")
 
 
-def missed_monitoring_days(episodes: DataFrame, creatinine: DataFrame) -> DataFrame:
-    """Distinct risk-window days of each exposed encounter that had no
-    creatinine result at all: the follow-up list behind a compliance gap.
+def days_in_stay(days: DataFrame, encounter: DataFrame, p: Params = DEFAULT, day: str = "day_in_window") -> DataFrame:
+    """The days on which a patient was there to be tested: none after the
+    discharge day, and none of the encounters that only collect unassigned
+    rows (``p.unassigned_encounters``). Stays without a discharge are open."""
+    unassigned = ", ".join(map(str, p.unassigned_encounters)) or "NULL"
+    left = encounter.selectExpr(KEY, "to_date(discharge_ts) AS __left")
+    stays = days.where(f"coalesce({KEY} NOT IN ({unassigned}), true)").join(left, KEY, "left")
+    return stays.where(f"__left IS NULL OR {day} <= __left").drop("__left")
+
+
+def missed_monitoring_days(
+    episodes: DataFrame, creatinine: DataFrame, encounter: DataFrame, p: Params = DEFAULT
+) -> DataFrame:
+    """Distinct risk-window days within the stay of each exposed encounter
+    that had no creatinine result at all: the follow-up list behind a
+    compliance gap.
 
     The window days and the result days meet at day grain, so the anti-join
     is on (encounter, day) and no encounter is handled in one piece.
     """
-    window_days = expected_monitoring_days(episodes).distinct()
+    window_days = days_in_stay(expected_monitoring_days(episodes).distinct(), encounter, p)
     result_days = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct()
     return window_days.join(result_days, [KEY, "day_in_window"], "left_anti")
 
@@ -54,11 +67,17 @@ def monitoring_compliance(episodes: DataFrame, creatinine: DataFrame) -> DataFra
     return counts.selectExpr("*", f"{pct_one_place('observed_days', 'expected_days')} AS pct_compliance")
 
 
-def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location_event: DataFrame) -> DataFrame:
+def monitoring_gaps_by_unit(
+    episodes: DataFrame,
+    creatinine: DataFrame,
+    location_event: DataFrame,
+    encounter: DataFrame,
+    p: Params = DEFAULT,
+) -> DataFrame:
     """Creatinine monitoring of risk-window days per hospital unit, most
     missed days first, to show where pharmacy follow-up is most needed.
 
-    Each distinct risk-window day of an exposed encounter is counted once and
+    Each distinct risk-window day within an exposed encounter's stay is counted once and
     placed on the unit of the encounter's latest located event on or before
     that day (the unit it was on that day; a transfer on the day counts). Unit
     names are compared trimmed and upper-cased, since the same unit arrives in
@@ -66,7 +85,7 @@ def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location
     encounters, window days, days with any creatinine row, days without, and
     the share monitored in percent (rounded half up to one place).
     """
-    window_days = expected_monitoring_days(episodes).distinct()
+    window_days = days_in_stay(expected_monitoring_days(episodes).distinct(), encounter, p)
     located = located_units(location_event, "day_in_window")
     placed = carry_forward(window_days, located, KEY, "day_in_window", "event_ts", "unit", "unit")
     seen = creatinine.selectExpr(KEY, "scr_day AS day_in_window").distinct().selectExpr("*", "1 AS seen")
@@ -83,27 +102,26 @@ def monitoring_gaps_by_unit(episodes: DataFrame, creatinine: DataFrame, location
     ).orderBy(F.desc("missed_days"), "unit")
 
 
-def monitoring_worklist(episodes: DataFrame, creatinine: DataFrame, p: Params = DEFAULT) -> DataFrame:
-    """The day's creatinine follow-up list: exposed encounters in a risk
+def monitoring_worklist(
+    episodes: DataFrame, creatinine: DataFrame, encounter: DataFrame, p: Params = DEFAULT
+) -> DataFrame:
+    """The day's creatinine follow-up list: exposed encounters still open in a risk
     window on the ``p.as_of`` day whose latest creatinine row on or before
     that day is missing or more than ``p.worklist_gap_days`` days old.
 
     Per listed encounter: the earliest start and latest risk end of its
     episodes covering the day, the last result day (NULL when none) and the
-    days since it. Only results of encounters on the list are aggregated.
+    days since it. Results are reduced to one row per encounter before they
+    meet the list.
     """
     day = f"DATE '{p.as_of.isoformat()}'"
-    open_eps = (
+    open_eps = days_in_stay(
         episodes.where(f"exposure_start_day <= {day} AND risk_end_day >= {day}")
         .groupBy(KEY)
-        .agg(col("min(exposure_start_day) AS exposure_start_day"), col("max(risk_end_day) AS risk_end_day"))
-    )
-    latest = (
-        creatinine.where(f"scr_day <= {day}")
-        .join(open_eps.select(KEY), KEY, "left_semi")
-        .groupBy(KEY)
-        .agg(col("max(scr_day) AS last_scr_day"))
+        .agg(col("min(exposure_start_day) AS exposure_start_day"), col("max(risk_end_day) AS risk_end_day")),
+        encounter, p, day,
     )
+    latest = creatinine.where(f"scr_day <= {day}").groupBy(KEY).agg(col("max(scr_day) AS last_scr_day"))
     return (
         open_eps.join(latest, KEY, "left")
         .selectExpr(KEY, "exposure_start_day", "risk_end_day", "last_scr_day",

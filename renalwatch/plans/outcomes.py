@@ -95,7 +95,7 @@ def exposure_burden_by_drug(
     on each ward, largest first.
 
     A drug's exposure day is an episode day (start to end, risk tail
-    excluded) on which the encounter had a dose of a product whose name holds
+    excluded; encounters that only collect unassigned rows left out) on which the encounter had a dose of a product whose name holds
     that nephrotoxin, on a route that counts in the exposure rule; a product
     holding two names counts for both. The day is placed on the unit of the
     encounter's latest located event on or before it (NULL before any). Per
@@ -118,7 +118,8 @@ def exposure_burden_by_drug(
         .select(KEY, "cal_day", "nephrotoxin")
         .distinct()
     )
-    spans = episodes.select(KEY, "exposure_start_day", "exposure_end_day")
+    unassigned = ", ".join(map(str, p.unassigned_encounters)) or "NULL"
+    spans = episodes.where(f"coalesce({KEY} NOT IN ({unassigned}), true)").select(KEY, "exposure_start_day", "exposure_end_day")
     ep_days = day_calendar(spans, "exposure_start_day", "exposure_end_day", out="cal_day").select(KEY, "cal_day").distinct()
     placed = carry_forward(ep_days, located_units(location_event, "cal_day"), KEY, "cal_day", "event_ts", "unit", "unit")
     per_encounter = (

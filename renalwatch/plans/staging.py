@@ -37,7 +37,8 @@ def cohort_labs(cohort: DataFrame, lab_result: DataFrame, lab_component: DataFra
         "lab_component_key", "name AS lab_component_name"
     )
     labs = lab_result.where(since("result_ts", cutoff(p))).join(components, "lab_component_key")
-    return labs.join(cohort.select(KEY), KEY, "left_semi").selectExpr(
+    # The cohort has one row per encounter. A semi join would be moved below the choice of components.
+    return labs.join(cohort.select(KEY), KEY).selectExpr(
         KEY, "lab_component_name", "result_ts AS result_instant", "numeric_value", "value AS text_result", "unit",
     )
 

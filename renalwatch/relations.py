@@ -119,17 +119,21 @@ class Relations:
 
     @cached_property
     def missed_monitoring_days(self) -> DataFrame:
-        return monitoring.missed_monitoring_days(self.exposure_episodes, self.creatinine_results)
+        return monitoring.missed_monitoring_days(
+            self.exposure_episodes, self.creatinine_results, self.sources.encounter, self.p
+        )
 
     @cached_property
     def monitoring_gaps_by_unit(self) -> DataFrame:
         return monitoring.monitoring_gaps_by_unit(
-            self.exposure_episodes, self.creatinine_results, self.sources.location_event
+            self.exposure_episodes, self.creatinine_results, self.sources.location_event, self.sources.encounter, self.p
         )
 
     @cached_property
     def monitoring_worklist(self) -> DataFrame:
-        return monitoring.monitoring_worklist(self.exposure_episodes, self.creatinine_results, self.p)
+        return monitoring.monitoring_worklist(
+            self.exposure_episodes, self.creatinine_results, self.sources.encounter, self.p
+        )
 
     @cached_property
     def monitoring_compliance(self) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renalwatch.sources.schemas import SOURCES, TABLES, castable
+from renalwatch.sources.schemas import SOURCES, TABLES, castable, narrowing
 
 
 class SourceSchemaError(ValueError):
@@ -32,6 +32,12 @@ def conform(df: DataFrame, table: str) -> DataFrame:
             raise SourceSchemaError(
                 f"{table}: missing column {col.name} (accepted spellings: {', '.join(col.spellings)})"
             )
+        if narrowing(field.dataType, col.dtype):
+            kind = col.dtype.simpleString()
+            value = f"try_cast(`{field.name}` AS {kind})"
+            error = f"raise_error('{table}.{field.name}: a value does not fit {kind}')"
+            out.append(f"CASE WHEN `{field.name}` IS NOT NULL AND {value} IS NULL THEN {error} ELSE {value} END AS `{col.name}`")
+            continue
         if not castable(field.dataType, col.dtype):
             raise SourceSchemaError(
                 f"{table}.{field.name}: cannot cast {field.dataType.simpleString()} "

@@ -104,5 +104,14 @@ def castable(source: T.DataType, target: T.DataType) -> bool:
     return isinstance(source, _SAFE_FROM[type(target)])
 
 
+def narrowing(source: T.DataType, target: T.DataType) -> bool:
+    """Whether a cast is sound for some values only, so that each has to be checked."""
+    if castable(source, target):
+        return False
+    if isinstance(target, (T.LongType, T.IntegerType)):
+        return isinstance(source, T.LongType) or (isinstance(source, T.DecimalType) and source.scale == 0)
+    return isinstance(target, T.DateType) and isinstance(source, (T.TimestampType, T.TimestampNTZType))
+
+
 def struct(table: str) -> T.StructType:
     return T.StructType([T.StructField(c.name, c.dtype, True) for c in SOURCES[table]])

@@ -22,8 +22,6 @@ the buckets of the encounters it touched.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +30,13 @@ from renalwatch.config import DEFAULT, Params
 from renalwatch.plans import exposure, injury
 from renalwatch.sources.reader import conform
 from renalwatch.sources.schemas import struct
+from renalwatch.streaming.state import digest, source_files, state_folder
 
 KEY = "encounter_key"
 
-# Version of the stored partial layout; part of every stream folder name so a
+# Version of the stored partials and of the rules behind them, to be raised with either; part of every stream folder name so a
 # changed layout never resumes from folders written by an older one.
-LAYOUT = "3"
+LAYOUT = "4"
 
 DOSE_PARTIALS = T.StructType([
     T.StructField(KEY, T.LongType()),
@@ -55,16 +54,27 @@ LAB_PARTIALS = T.StructType([
 ])
 
 
-def stream_root(base: str, query: str, *keys: str) -> str:
-    """A folder per query and input, so reruns over the same input resume."""
-    digest = hashlib.sha1("|".join((LAYOUT, *keys)).encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/streams/{query}/{digest}"
+def stream_root(
+    spark: SparkSession, base: str, query: str, source_dir: str, facts: tuple[str, ...], dimensions: tuple[str, ...], p: Params
+) -> str:
+    """The state folder of a query, its input files and its parameters.
+
+    A rerun over the same or more fact files resumes; a changed fact file,
+    dimension, parameter or layout starts afresh.
+    """
+    made_by = digest(LAYOUT, source_dir, p, source_files(spark, source_dir, *dimensions))
+    return state_folder(spark, f"{base.rstrip('/')}/streams/{query}/{made_by}", source_files(spark, source_dir, *facts))
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream of one source table: the Parquet files in ``landing_dir``
-    named ``<table>*.parquet``, taken oldest first, conformed on read."""
+    named ``<table>*.parquet``, taken oldest first, conformed on read. Where
+    ``<table>.parquet`` is a folder, the files in it are the stream."""
     pattern = f"{table}*.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/{table}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        landing_dir, pattern = path.toString(), "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
     raw = (
         spark.readStream.schema(schema)

@@ -285,7 +285,13 @@ def test_monitoring_worklist(spark):
     doses += [(5, m, at(1, 20)) for m in (GENT, ACYC, KETO)]
     labs = [(1, 0, at(1, 28), "0.9", None, "mg/dL"), (2, 0, at(1, 30), "0.9", None, "mg/dL"),
             (4, 0, at(2, 2), "0.9", None, "mg/dL"), (5, 0, at(1, 1), "0.9", None, "mg/dL")]
-    r = rel(spark, med_admin=doses, lab_result=labs)
+    # Encounter 6 was discharged the day before, 8 is a stay without a patient
+    # key, and 7000001 only collects unassigned rows; all three are untested.
+    doses += [(e, m, at(1, x)) for e in (6, 8, 7000001) for x in (30, 31) for m in (GENT, ACYC, KETO)]
+    stays = [(e, None if e == 8 else e, at(1, 1), at(1, 31) if e == 6 else None) for e in (1, 2, 3, 4, 5, 6, 8, 7000001)]
+    r = rel(spark, med_admin=doses, lab_result=labs, encounter=stays)
     got = {tuple(x) for x in r.monitoring_worklist.collect()}
     start, end = dt.date(2024, 1, 30), dt.date(2024, 2, 2)
-    assert got == {(1, start, end, dt.date(2024, 1, 28), 4), (3, start, end, None, None), (4, start, end, None, None)}
+    assert got == {(1, start, end, dt.date(2024, 1, 28), 4), *((e, start, end, None, None) for e in (3, 4, 8))}
+    missed = {tuple(x) for x in r.missed_monitoring_days.where("encounter_key in (6, 7000001)").collect()}
+    assert missed == {(6, dt.date(2024, 1, 30)), (6, dt.date(2024, 1, 31))}

@@ -95,3 +95,15 @@ def test_staging(rel, rel0):
     assert notes == [(1, d(4), 1, "Physician", "NEPHROLOGY", "a" * 400)]
     ctx = rows(rel.aki_with_context)
     assert [(r[0], r[4], r[5]) for r in ctx] == [(1, d(4), "NEPHROLOGY"), (2, None, None)]
+
+
+def test_monitoring_days_and_doses(rel):
+    assert rows(rel.expected_monitoring_days) == [(1, d(x)) for x in (3, 4, 5, 6)] + [(2, d(x)) for x in (10, 11, 12, 12, 13, 14)]
+    assert rows(rel.observed_monitoring_days) == [(1, d(3)), (1, d(4)), (1, d(5)), (2, d(10)), (2, d(12))]
+    assert rel.medication_doses.count() == 13
+
+
+def test_series_ends(rel):
+    # The staging series takes numbers as they are, micromolar ones too.
+    assert {r[0]: float(r[1]) for r in rel.series_baseline.collect()} == {1: 0.5, 2: 0.45}
+    assert {r[0]: float(r[1]) for r in rel.series_peak.collect()} == {1: 1.1, 2: 35.36}

@@ -75,3 +75,22 @@ def test_alert_stream_combines_one_day_across_batches(spark, scratch):
     got = continuous.aki_alert_stream(spark, landing, src.medication, src.lab_component, f"{scratch}/state", Params())
     want = rows(Relations(src, Params()).aki_events)
     assert rows(got) == want and len(want) > 0
+
+
+def test_stream_of_folder_tables_follows_changed_files(spark, scratch, monkeypatch):
+    from golden import sources
+    from renalwatch import jobs
+
+    monkeypatch.setattr(jobs, "work_dir", lambda _: f"{scratch}/state")
+    tables = sources(spark)
+    data = f"{scratch}/data"
+    for name in ("med_admin", "medication"):
+        tables.table(name).repartition(2).write.parquet(f"{data}/{name}.parquet")
+
+    def same() -> bool:
+        got, want = jobs.streaming_daily_drug_summary(spark, data), jobs.exposure_days(spark, data)
+        return sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and want.count() > 0
+
+    assert same() and same()
+    tables.med_admin.where("encounter_key = 2").write.mode("overwrite").parquet(f"{data}/med_admin.parquet")
+    assert same()
