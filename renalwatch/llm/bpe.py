@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The trie starts afresh once it has so many nodes (about 150 MB); longer words are not kept in it.
-TRIE_NODES = 1_000_000
+#: The trie starts afresh once it has so many nodes (about 100 MB); longer words are not kept in it.
+TRIE_NODES = 600_000
 KEPT_WORD_BYTES = 64
 
 
