@@ -17,6 +17,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: The trie starts afresh once it has so many nodes (about 100 MB); longer words are not kept in it.
 TRIE_NODES = 600_000
 KEPT_WORD_BYTES = 64
+#: So many encoded words are kept (about 100 MB).
+KEPT_WORDS = 500_000
 
 
 class Vocabulary:
@@ -174,6 +176,7 @@ class Encoder:
         ]
         if len(self.trie.last) > TRIE_NODES:
             self.trie.clear()
+        if len(self.packed) > KEPT_WORDS:
             self.packed.clear()
         return out
 
