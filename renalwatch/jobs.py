@@ -19,6 +19,7 @@ from renalwatch.relations import Relations
 from renalwatch.session import work_dir
 from renalwatch.sources.checks import source_checks as _source_checks
 from renalwatch.sources.reader import Sources, rows_read
+from renalwatch.sources.schemas import TABLES
 from renalwatch.streaming import continuous
 
 
@@ -259,6 +260,16 @@ def aki_with_context(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).aki_with_context
 
 
+def aki_recovery(spark, source_dir, as_of=None):
+    """How long creatinine stayed raised after each injury, and when it came back down."""
+    return _rel(spark, source_dir, as_of).aki_recovery
+
+
+def drug_level_monitoring(spark, source_dir, as_of=None):
+    """Whether courses of drugs that need level checks had one, how soon and how high."""
+    return _rel(spark, source_dir, as_of).drug_level_monitoring
+
+
 # -- builds -------------------------------------------------------------
 def core_safety_build(spark, source_dir, as_of=None, root: str | None = None):
     return builds.core_safety_build(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
@@ -276,6 +287,15 @@ def publish_reports(spark, source_dir, as_of=None, root: str | None = None):
     return builds.publish_reports(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
 
 
+def catalog_reports(spark, tables: dict[str, str] | None = None, as_of=None, root: str | None = None):
+    """The reports from and to the catalog: ``tables`` gives the catalog name of
+    a source table where it differs from its own, and each report can then be
+    read by its name in any session of the catalog."""
+    names = {t: t for t in TABLES} | (tables or {})
+    src = Sources.of(spark, **{t: spark.table(name) for t, name in names.items()})
+    return builds.catalog_reports(src, root or tables_root(spark), _params(as_of))
+
+
 # -- streaming ----------------------------------------------------------
 def streaming_daily_drug_summary(spark, source_dir, as_of=None):
     """Run the dose table as a stream to its end; returns ``exposure_days``."""

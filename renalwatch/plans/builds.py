@@ -26,14 +26,17 @@ class _Writer:
         self.spark, self.root, self.p = spark, root, p
         self.run_id = run_id or sinks.new_run_id()
         self.written: list[tuple[str, int]] = []
-        self.tables: dict[str, DataFrame] = {}
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
         table, n = sinks.publish(df, self.root, name, self.p.as_of, self.run_id)
         self.written.append((name, n))
-        self.tables[name] = table
         return table
 
+    def work(self, name: str, df: DataFrame) -> DataFrame:
+        """Keep an intermediate relation; it gets no lasting name and is not reported."""
+        path = sinks.write_version(df, self.root, f"_work_{name}", self.p.as_of, self.run_id)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def report(self, label: str) -> DataFrame:
         return self.spark.createDataFrame(self.written, f"{label} string, rows_written bigint")
 
@@ -47,7 +50,7 @@ def _core(w: _Writer, src: Sources, keep: Callable[[str], bool]) -> dict[str, Da
         if keep(name):
             made[name] = w.put(name, df)
         elif needed_later:
-            made[name] = w.put(f"_work_{name}", df)
+            made[name] = w.work(name, df)
         else:
             made[name] = df
         return made[name]
@@ -55,16 +58,14 @@ def _core(w: _Writer, src: Sources, keep: Callable[[str], bool]) -> dict[str, Da
     summary = stage("daily_drug_summary", exposure.daily_drug_summary(src.med_admin, src.medication, p), True)
     days = stage("exposure_days", exposure.exposure_days(summary, p), True)
     episodes = stage("exposure_episodes", exposure.exposure_episodes(exposure.exposure_runs(days), p), True)
-    scr = injury.creatinine_results(src.lab_result, src.lab_component, p)
+    # Labs are read once, to one row per encounter and day; baseline, injury and monitoring need no more.
+    scr_days = w.work("creatinine_days", injury.creatinine_days(injury.creatinine_results(src.lab_result, src.lab_component, p)))
+    lowest = scr_days.withColumnRenamed("day_min", "scr_mgdl")
     if keep("baseline_creatinine"):
-        baseline = stage("baseline_creatinine", injury.baseline_creatinine(episodes, scr, p), True)
-        window_rows = injury.risk_window_creatinine(episodes, scr)
-        aki = stage("aki_events", injury.aki_events(injury.classify_creatinine(window_rows, baseline, p)), True)
-    else:
-        # No baseline table wanted: the one-pass rule gives the same injuries.
-        aki = stage("aki_events", injury.aki_from_sources(episodes, scr, p), True)
+        stage("baseline_creatinine", injury.baseline_creatinine(episodes, lowest, p), False)
+    aki = stage("aki_events", injury.aki_from_days(episodes, scr_days, p), True)
     units = stage("unit_attribution", injury.unit_attribution(aki, src.location_event), True)
-    stage("monitoring_compliance", monitoring.monitoring_compliance(episodes, scr), True)
+    stage("monitoring_compliance", monitoring.monitoring_compliance(episodes, lowest), True)
     stage("cohort_by_year", exposure.cohort_by_year(episodes), False)
     stage("exposure_duration", exposure.exposure_duration(episodes), False)
     stage("time_to_aki", injury.time_to_aki(episodes, aki), False)
@@ -110,7 +111,7 @@ def _stewardship(w: _Writer, src: Sources, episodes: DataFrame, keep: Callable[[
     made: dict[str, DataFrame] = {}
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        made[name] = w.put(name if keep(name) else f"_work_{name}", df)
+        made[name] = w.put(name, df) if keep(name) else w.work(name, df)
         return made[name]
 
     starts = stage("vanc_iv_starts", stewardship.vanc_iv_starts(src.med_admin, src.medication, p))
@@ -134,8 +135,7 @@ def vanc_stewardship_build(src: Sources, root: str, p: Params = DEFAULT, run_id:
     """Vancomycin starts, nares and culture evidence, de-escalation flags and
     the eligibility report, each written as a table."""
     w = _Writer(src.spark, root, p, run_id)
-    episodes = w.put("_work_exposure_episodes", Relations(src, p).exposure_episodes)
-    w.written.clear()
+    episodes = w.work("exposure_episodes", Relations(src, p).exposure_episodes)
     _stewardship(w, src, episodes, lambda n: True)
     return w.report("relation_name")
 
@@ -145,10 +145,10 @@ def _staging(w: _Writer, src: Sources, keep: Callable[[str], bool]) -> dict[str,
     made: dict[str, DataFrame] = {}
 
     def stage(name: str, df: DataFrame, needed_later: bool = True) -> DataFrame:
-        if keep(name) or needed_later:
-            made[name] = w.put(name if keep(name) else f"_work_{name}", df)
+        if keep(name):
+            made[name] = w.put(name, df)
         else:
-            made[name] = df
+            made[name] = w.work(name, df) if needed_later else df
         return made[name]
 
     cohort = stage("recent_cohort", staging.recent_cohort(src.med_admin, src.medication, p))
@@ -184,8 +184,7 @@ def publish_reports(src: Sources, root: str, p: Params = DEFAULT, run_id: str |
     stew = _stewardship(w, src, episodes, lambda n: False)
     approp = stew["vanc_appropriateness"]
     stag = _staging(w, src, lambda n: False)
-    pairs = w.put("_work_risky_pairs", exposure.risky_pairs(episodes, src.med_admin, src.medication, p))
-    w.written.clear()
+    pairs = w.work("risky_pairs", exposure.risky_pairs(episodes, src.med_admin, src.medication, p))
     reports = {
         "monitoring_compliance": compliance,
         "cohort_by_year": exposure.cohort_by_year(episodes),
@@ -209,3 +208,14 @@ def publish_reports(src: Sources, root: str, p: Params = DEFAULT, run_id: str |
     for name in REPORTS:
         w.put(name, reports[name])
     return w.report("report_name")
+
+
+def catalog_reports(src: Sources, root: str, p: Params = DEFAULT) -> DataFrame:
+    """Publish the eighteen reports, then read each by its lasting name as a new session would.
+
+    Returns (report_name, as_of, rows_read).
+    """
+    publish_reports(src, root, p)
+    reader = src.spark.newSession()
+    found = [(name, p.as_of, reader.table(name).count()) for name in REPORTS]
+    return src.spark.createDataFrame(found, "report_name string, as_of date, rows_read bigint")

@@ -211,3 +211,28 @@ def aki_incidence(aki: DataFrame, episodes: DataFrame) -> DataFrame:
     """
     tagged = aki.selectExpr("1 AS src").unionByName(episodes.selectExpr("2 AS src"))
     return tagged.agg(col("count_if(src = 1) AS naki_encounters"), col("count_if(src = 2) AS exposure_events"))
+
+
+def aki_recovery(aki: DataFrame, baseline: DataFrame, days: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Per injured encounter: the last day with raised creatinine and the first
+    later day with a result, which shows that the value came back down.
+
+    ``days`` are ``creatinine_days``; a day counts as raised by its highest
+    value. ``recovered_day`` and ``days_to_recovery`` are NULL if no result
+    follows. A fall before a new rise is no recovery.
+    """
+    raised = f"({injury_label('day_max', 'baseline_scr_mgdl', p)}) IS NOT NULL"
+    readings = (
+        days.where("day_max IS NOT NULL")
+        .join(aki.select(KEY, "first_naki_day"), KEY)
+        .where("scr_day >= first_naki_day")
+        .join(baseline.select(KEY, "baseline_scr_mgdl"), KEY, "left")
+        .selectExpr(
+            KEY, "first_naki_day", "scr_day", f"max(CASE WHEN {raised} THEN scr_day END) OVER (PARTITION BY {KEY}) AS last_raised_day"
+        )
+    )
+    return (
+        readings.groupBy(KEY, "first_naki_day", "last_raised_day")
+        .agg(col("min(CASE WHEN scr_day > last_raised_day THEN scr_day END) AS recovered_day"))
+        .selectExpr("*", "datediff(recovered_day, first_naki_day) AS days_to_recovery")
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import col, mean_tenths, pct_one_place
+from renalwatch.functions.columns import col, in_list, lit, mean_tenths, parse_decimal, pct_one_place
 from renalwatch.operators.temporal import carry_forward, day_calendar
+from renalwatch.plans.exposure import lookback_start, since
 from renalwatch.plans.injury import located_units
 
 KEY = "encounter_key"
@@ -143,3 +144,39 @@ def compliance_summary(compliance: DataFrame) -> DataFrame:
         "CAST(encounters_with_gaps AS BIGINT) AS encounters_with_gaps",
         "total_encounters",
     )
+
+
+def drug_level_monitoring(
+    med_admin: DataFrame, medication: DataFrame, lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT
+) -> DataFrame:
+    """Per encounter and IV drug that needs level checks (vancomycin and the
+    aminoglycosides): first dose, dosed days, and the first and highest level
+    after the first dose, NULL if there is none.
+
+    Levels are read as exact decimals in the unit they came in; unreadable
+    ones still count as taken.
+    """
+    drugs = ", ".join(map(lit, ("vancomycin", *p.aminoglycosides)))
+    assigned = f"coalesce({KEY} NOT IN ({', '.join(map(str, p.unassigned_encounters)) or 'NULL'}), true)"
+    products = medication.where(in_list("lower(coalesce(route, ''))", p.iv_routes)).selectExpr(
+        "medication_key", f"explode(filter(array({drugs}), d -> contains(lower(name), d))) AS drug"
+    )
+    courses = (
+        med_admin.where(since("admin_ts", lookback_start(p)))
+        .where(assigned)
+        .join(products, "medication_key")
+        .groupBy(KEY, "drug", col("to_date(admin_ts) AS cal_day"))
+        .agg(col("min(admin_ts) AS first_of_day"))
+        .groupBy(KEY, "drug")
+        .agg(col("min(first_of_day) AS first_dose_instant"), col("count(*) AS dose_days"))
+    )
+    components = lab_component.selectExpr(
+        "lab_component_key", f"explode(filter(array({drugs}), d -> contains(lower(name), concat(d, ' level')))) AS drug"
+    )
+    value = f"coalesce({parse_decimal('numeric_value', 20, 10)}, {parse_decimal('value', 20, 10)})"
+    levels = lab_result.where(assigned).join(components, "lab_component_key").selectExpr(KEY, "drug", "result_ts", f"{value} AS level")
+    after = levels.join(courses, [KEY, "drug"]).where("result_ts > first_dose_instant")
+    found = after.groupBy(KEY, "drug").agg(col("min(result_ts) AS first_level_instant"), col("max(level) AS highest_level"))
+    return courses.join(found, [KEY, "drug"], "left").select(
+        KEY, "drug", "first_dose_instant", "dose_days", "first_level_instant", "highest_level"
+    )

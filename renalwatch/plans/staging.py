@@ -77,9 +77,12 @@ def first_abnormal(series: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Time of the lowest abnormal value (not the earliest), ties to the earliest.
 
     Abnormal: at least baseline + rise or ratio x baseline, in exact decimals.
+    The series is first reduced to one row per encounter and value, so an
+    encounter with very many results brings few rows to the join.
     """
     abnormal = f"scr_mg_dl >= baseline_scr + {dec(p.aki_rise)} OR scr_mg_dl >= baseline_scr * {dec(p.aki_ratio)}"
-    joined = series.join(series_baseline(series), KEY).where(abnormal)
+    values = series.groupBy(KEY, "scr_mg_dl").agg(col("min(result_instant) AS result_instant"))
+    joined = values.join(series_baseline(values), KEY).where(abnormal)
     return joined.groupBy(KEY).agg(
         col("min(struct(scr_mg_dl, result_instant)).result_instant AS first_abnormal_instant")
     )

@@ -108,7 +108,17 @@ class Relations:
     def aki_incidence(self) -> DataFrame:
         return injury.aki_incidence(self.aki_events, self.exposure_episodes)
 
+    @cached_property
+    def aki_recovery(self) -> DataFrame:
+        days = injury.creatinine_days(self.creatinine_results)
+        return injury.aki_recovery(self.aki_events, self.baseline_creatinine, days, self.p)
+
     # -- monitoring -----------------------------------------------------
+    @cached_property
+    def drug_level_monitoring(self) -> DataFrame:
+        s = self.sources
+        return monitoring.drug_level_monitoring(s.med_admin, s.medication, s.lab_result, s.lab_component, self.p)
+
     @cached_property
     def expected_monitoring_days(self) -> DataFrame:
         return monitoring.expected_monitoring_days(self.exposure_episodes)

@@ -5,8 +5,8 @@ Each check counts failing rows (repeats included) and changes nothing.
 No check joins raw fact rows to a dimension. A key check reads only its key
 column, counts rows per distinct key (combined map-side, so a catch-all key
 holding a large share of the facts becomes one row per task) and matches
-those counts against the dimension. The repeat count is the one check that
-shuffles whole rows, since rows can only be compared whole.
+those counts against the dimension. Repeated rows are found by a 128-bit
+digest of all their columns, so no long text is shuffled.
 """
 
 from __future__ import annotations
@@ -41,14 +41,12 @@ def _rows(table: str, checks: dict[str, Column], df: DataFrame) -> DataFrame:
 WEIGHT = "__rows"
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rows over every column of ``raw``, with their count in ``__rows``."""
-    return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias(WEIGHT))
-
-
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows, over every column of the raw table."""
-    groups = distinct_rows(df)
+    # A hash skips NULLs, so it also takes where they are.
+    values = [v for c in df.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    digest = [F.xxhash64(F.lit(seed), *values).alias(f"__digest{seed}") for seed in (0, 1)]
+    groups = df.select(*digest).groupBy("__digest0", "__digest1").agg(F.count(F.lit(1)).alias(WEIGHT))
     return groups.agg(F.coalesce(F.sum(F.col(WEIGHT) - 1), F.lit(0)).cast("long").alias("repeated_rows"))
 
 

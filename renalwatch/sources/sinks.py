@@ -5,8 +5,12 @@ Spark's file committer moves the files into place and marks the folder with
 ``_SUCCESS`` only when the job commits, so a folder without the marker is an
 interrupted write and is never read. Readers take the newest committed run,
 so they see the old version or the new one, never a mix, and a rerun after a
-stop simply writes another complete run. Earlier runs are left in place for
-audit and rollback; retention is the owner's choice.
+stop simply writes another complete run.
+
+Each table also has a lasting name in the session's catalog: a view of its
+newest run, replaced in one step once that run is complete. Any later session
+of that catalog reads the table by this name. Earlier runs are left in place
+for audit and rollback; retention is the owner's choice.
 """
 
 from __future__ import annotations
@@ -64,14 +68,16 @@ def read_latest(spark: SparkSession, root: str, name: str, as_of: dt.date) -> Da
 
 
 def publish(df: DataFrame, root: str, name: str, as_of: dt.date, run_id: str) -> tuple[DataFrame, int]:
-    """Write a new version of ``name``, register it as a temp view of that name
-    for this session, and return the re-read table with its row count.
+    """Write a new version of ``name``, let the catalog name show it, and return
+    the re-read table with its row count.
 
     Reading the written files back cuts the lineage: later relations built on
     the returned frame start from the table, not from the sources.
     """
     path = write_version(df, root, name, as_of, run_id)
     spark = df.sparkSession
+    spark.sql(
+        f"CREATE OR REPLACE VIEW `{name}` TBLPROPERTIES ('as_of' = '{as_of.isoformat()}') AS SELECT * FROM parquet.`{path}`"
+    )
     table = spark.read.schema(df.schema).parquet(path)
-    table.createOrReplaceTempView(name)
     return table, table.count()
