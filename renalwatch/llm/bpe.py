@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 from struct import pack
 
 import numpy as np
@@ -14,11 +15,9 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: The trie starts afresh once it has so many nodes (about 100 MB); longer words are not kept in it.
-TRIE_NODES = 600_000
-KEPT_WORD_BYTES = 64
-#: So many encoded words are kept (about 100 MB).
-KEPT_WORDS = 500_000
+#: Texts whose new words are encoded together, and the memory that encoded words may take until they are dropped.
+TEXTS = 128
+KEPT_BYTES = 80_000_000
 
 
 class Vocabulary:
@@ -52,25 +51,22 @@ class Vocabulary:
 
 
 class WordTrie:
-    """Encodes words, sharing the work of equal beginnings.
+    """Encodes distinct words, sharing the work of equal beginnings.
 
     Every beginning of a word has one last token: the token that ends its
     encoding. It follows from the last token of the shorter beginning in
     front of it, since an encoding is right exactly when each two adjacent
-    tokens would stay apart on their own. A node of the trie keeps that
-    token, so each beginning is worked out once for all words that share it.
+    tokens would stay apart on their own. Beginnings are the nodes of a trie.
+    Words in order of their bytes visit it depth first, so the last tokens
+    along one path are all it has to keep, and each is worked out once for
+    all words below it.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.size_of = {t: len(b) for t, b in vocabulary.bytes_of.items()}
         self.apart: dict[tuple[int, int], bool] = {}
         self.ending = self._whole_tokens()
-        self.clear()
-
-    def clear(self) -> None:
-        # Nodes are numbers; a child is found by its parent's number and the next byte.
-        self.child: dict[int, int] = {}
-        self.last = [-1]
 
     def _stay_apart(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge ranked before ``before`` crosses the border of two adjacent tokens.
@@ -130,25 +126,20 @@ class WordTrie:
                 return token
         raise ValueError("the vocabulary lacks a byte")
 
-    def encode(self, word: bytes) -> list[int]:
-        last = [-1]
-        if len(word) > KEPT_WORD_BYTES:
-            for end in range(1, len(word) + 1):
+    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Each of the distinct words with its tokens, in depth-first order."""
+        path, last = b"", [-1]  # the node reached, and the last token of every node on the way
+        for word in sorted(words):
+            shared = len(commonprefix((path, word)))
+            del last[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
                 last.append(self._last_token(word, end, last))
-        else:
-            node, child, known = 0, self.child, self.last
-            for end, byte in enumerate(word, 1):
-                step = node << 8 | byte
-                node = child.get(step)
-                if node is None:
-                    node = child[step] = len(known)
-                    known.append(self._last_token(word, end, last))
-                last.append(known[node])
-        tokens, end = [], len(word)
-        while end:
-            tokens.append(last[end])
-            end -= len(self.vocabulary.bytes_of[last[end]])
-        return tokens[::-1]
+            path = word
+            tokens, end = [], len(word)
+            while end:
+                tokens.append(last[end])
+                end -= self.size_of[last[end]]
+            yield word, tokens[::-1]
 
 
 class Encoder:
@@ -158,6 +149,7 @@ class Encoder:
         self.trie = WordTrie(vocabulary)
         self.words = regex.compile(WORDS)
         self.packed: dict[str, bytes] = {}
+        self.kept = 0
         self.special = {t: pack("<I", i) for t, i in vocabulary.special.items()}
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
@@ -167,17 +159,18 @@ class Encoder:
         for text in texts:
             pieces = self.cut.split(text) if self.cut else [text]
             cut.append([[p] if i % 2 else self.words.findall(p) for i, p in enumerate(pieces)])
-            distinct = {w for words in cut[-1][::2] for w in words}
-            for word in sorted(w for w in distinct if w not in self.packed):  # so the trie is walked depth first
-                self.packed[word] = pack("<%dI" % len(tokens := self.trie.encode(word.encode())), *tokens)
+        new = {w for t in cut for words in t[::2] for w in words if w not in self.packed}
+        for word, tokens in self.trie.encode(w.encode() for w in new):
+            self.packed[word.decode()] = pack("<%dI" % len(tokens), *tokens)
+            self.kept += 200 + len(word) + 4 * len(tokens)
         out = [
             b"".join(self.special[p[0]] if i % 2 else b"".join(map(self.packed.__getitem__, p)) for i, p in enumerate(t))
             for t in cut
         ]
-        if len(self.trie.last) > TRIE_NODES:
-            self.trie.clear()
-        if len(self.packed) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.packed.clear()
+            self.trie.apart.clear()
+            self.kept = 0
         return out
 
 
@@ -196,8 +189,8 @@ def encoded(text: Column, vocabulary_path: str) -> Column:
         encoder = Encoder(Vocabulary(source))
         for texts in batches:
             out: list[bytes] = []
-            for start in range(0, len(texts), 64):
-                out += encoder.encode([t or "" for t in texts.slice(start, 64).to_pylist()])
+            for start in range(0, len(texts), TEXTS):
+                out += encoder.encode([t or "" for t in texts.slice(start, TEXTS).to_pylist()])
             yield pa.array(out, pa.binary())
 
     return of_batches(text)
