@@ -270,6 +270,31 @@ def drug_level_monitoring(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).drug_level_monitoring
 
 
+def monthly_safety_rates(spark, source_dir, as_of=None):
+    """Nephrotoxin exposures and kidney injuries per 1,000 patient days, month by month."""
+    return _rel(spark, source_dir, as_of).monthly_safety_rates
+
+
+def nephrotoxin_dose_gaps(spark, source_dir, as_of=None):
+    """Days without a dose in courses of nephrotoxic drugs: missed, not due or stopped."""
+    return _rel(spark, source_dir, as_of).nephrotoxin_dose_gaps
+
+
+def aki_drug_odds(spark, source_dir, as_of=None):
+    """Odds ratios of kidney injury for risky drugs and pairs over all exposed encounters."""
+    return _rel(spark, source_dir, as_of).aki_drug_odds
+
+
+def aki_case_timeline(spark, source_dir, as_of=None):
+    """Doses, renal labs, unit moves and notes of every injured encounter in one timeline."""
+    return _rel(spark, source_dir, as_of).aki_case_timeline
+
+
+def staging_with_urine_output(spark, source_dir, as_of=None):
+    """Injury stage of the 60-day cohort by creatinine and urine output."""
+    return _rel(spark, source_dir, as_of).staging_with_urine_output
+
+
 # -- builds -------------------------------------------------------------
 def core_safety_build(spark, source_dir, as_of=None, root: str | None = None):
     return builds.core_safety_build(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))

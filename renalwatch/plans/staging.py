@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
 from renalwatch.functions.columns import col, contains_any, dec, in_list, lit, parse_decimal
@@ -105,6 +106,52 @@ def kdigo_stage(series: DataFrame, p: Params = DEFAULT) -> DataFrame:
     return agg.selectExpr(KEY, "baseline_scr", "peak_scr", f"{stage} AS kdigo_stage")
 
 
+def urine_stages(cohort: DataFrame, urine_output: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Stage 0 to 3 of each cohort encounter by urine output alone, NULL where it can't be told.
+
+    Volumes are added up per clock hour and compared over runs of 6, 12 and
+    24 charted hours, as mL per kg and hour. The lowest run of each length
+    decides, so one row per encounter meets the patient's first weight.
+    """
+    windows = cohort.selectExpr(
+        KEY,
+        f"first_dose_instant - make_dt_interval({p.staging_days_before}) AS __lo",
+        f"last_dose_instant + make_dt_interval({p.staging_days_after}) AS __hi",
+    )
+    hours = (
+        urine_output.where(f"volume_ml >= 0 AND {since('charted_ts', cutoff(p))}")
+        .distinct()
+        .join(windows, KEY)
+        .where("charted_ts BETWEEN __lo AND __hi")
+        .groupBy(KEY, col("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', charted_ts)").alias("hour"))
+        .agg(F.sum("volume_ml").alias("ml"))
+    )
+    by_hour = Window.partitionBy(KEY).orderBy("hour")
+    lowest = []
+    for n in (6, 12, 24):
+        run = by_hour.rangeBetween(1 - n, 0)
+        hours = hours.withColumn(f"ml_{n}", F.when(F.count("*").over(run) == n, F.sum("ml").over(run)))
+        lowest.append(F.min(f"ml_{n}").alias(f"ml_{n}"))
+    weights = urine_output.where("weight_g > 0").groupBy(KEY).agg(F.min(F.struct("charted_ts", "weight_g")).alias("first"))
+
+    def below(n: int, tenths: int) -> str:  # mL per kg and hour, in whole numbers
+        return f"ml_{n} * 10000 < {tenths} * {n} * CAST(first.weight_g AS BIGINT)"
+
+    stage = f"""CASE WHEN first IS NULL OR ml_6 IS NULL THEN NULL WHEN {below(24, 3)} OR ml_12 = 0 THEN 3
+        WHEN {below(12, 5)} THEN 2 WHEN {below(6, 5)} THEN 1 ELSE 0 END"""
+    return hours.groupBy(KEY).agg(*lowest).join(weights, KEY, "left").selectExpr(KEY, f"{stage} AS urine_stage")
+
+
+def staging_with_urine_output(stages: DataFrame, urine: DataFrame) -> DataFrame:
+    """The higher of the creatinine and the urine stage, for every encounter that has one."""
+    return (
+        stages.selectExpr(KEY, "CAST(kdigo_stage AS INT) AS creatinine_stage")
+        .join(urine, KEY, "full")
+        .selectExpr("*", "greatest(creatinine_stage, urine_stage) AS kdigo_stage")
+        .where("kdigo_stage IS NOT NULL")
+    )
+
+
 def notes_context(
     cohort: DataFrame,
     note: DataFrame,

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.plans import exposure, injury, monitoring, outcomes, staging, stewardship
+from renalwatch.plans import exposure, injury, monitoring, outcomes, staging, stewardship, surveillance
 from renalwatch.sources.reader import Sources
 
 
@@ -258,6 +258,36 @@ class Relations:
     def aki_with_context(self) -> DataFrame:
         return staging.aki_with_context(self.kdigo_stage, self.notes_context)
 
+    @cached_property
+    def staging_with_urine_output(self) -> DataFrame:
+        urine = staging.urine_stages(self.recent_cohort, self.sources.urine_output, self.p)
+        return staging.staging_with_urine_output(self.kdigo_stage, urine)
+
+    # -- surveillance ---------------------------------------------------
+    @cached_property
+    def monthly_safety_rates(self) -> DataFrame:
+        s = self.sources
+        return surveillance.monthly_safety_rates(
+            s.encounter, s.med_admin, s.lab_result, self.exposure_days, self.aki_events, self.p
+        )
+
+    @cached_property
+    def nephrotoxin_dose_gaps(self) -> DataFrame:
+        s = self.sources
+        return surveillance.nephrotoxin_dose_gaps(s.med_admin, s.medication, s.med_order, s.encounter, self.p)
+
+    @cached_property
+    def aki_drug_odds(self) -> DataFrame:
+        return surveillance.aki_drug_odds(self.risky_pairs, self.baseline_creatinine, self.aki_events, self.p)
+
+    @cached_property
+    def aki_case_timeline(self) -> DataFrame:
+        s = self.sources
+        return surveillance.aki_case_timeline(
+            self.aki_events, s.med_admin, s.medication, s.lab_result, s.lab_component, s.location_event,
+            s.note, s.note_text, s.date_dim, self.p,
+        )
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Name relations as temp views, so that SQL in this session can read them."""
         for name in names or self.names():

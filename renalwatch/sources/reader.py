@@ -143,6 +143,14 @@ class Sources:
     def provider(self) -> DataFrame:
         return self.table("provider")
 
+    @property
+    def med_order(self) -> DataFrame:
+        return self.table("med_order")
+
+    @property
+    def urine_output(self) -> DataFrame:
+        return self.table("urine_output")
+
 
 def rows_read(sources: Sources) -> DataFrame:
     """One row per source table with the number of rows read (repeats included)."""

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten hospital source tables.
+"""Declared schemas of the hospital source tables.
 
 Warehouses hand these tables over with drifting column names, so each column
 lists the spellings it is accepted under; the first spelling is the canonical
@@ -83,9 +83,24 @@ SOURCES: dict[str, tuple[Column, ...]] = {
         Column("is_current", INT),
         Column("provider_type_name", STRING),
     ),
+    "med_order": (
+        Column("encounter_key", BIGINT),
+        Column("medication_key", BIGINT),
+        Column("start_ts", INSTANT, ("start_instant",)),
+        Column("stop_ts", INSTANT, ("stop_instant",)),
+        Column("interval_hours", INT),
+    ),
+    "urine_output": (
+        Column("encounter_key", BIGINT),
+        Column("charted_ts", INSTANT, ("charted_instant",)),
+        Column("volume_ml", INT),
+        Column("weight_g", INT),
+    ),
 }
 
-TABLES: tuple[str, ...] = tuple(SOURCES)
+# Orders and urine charts serve single reports; an extract may lack them.
+OPTIONAL = ("med_order", "urine_output")
+TABLES: tuple[str, ...] = tuple(t for t in SOURCES if t not in OPTIONAL)
 
 # Source types each declared type may be cast from without losing meaning.
 # Anything else (for example a string key) is rejected before the job runs.
