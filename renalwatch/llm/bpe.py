@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Texts whose new words are encoded together, and the memory that encoded words may take until they are dropped.
-TEXTS = 128
+#: A border that always parts two words, so that a long text can be encoded piece by piece.
+BORDER = regex.compile(r"(?<=\S) (?=\S)")
+PIECE_CHARS = 1 << 16
+#: New words are encoded together for so many characters of text; encoded words are kept until they take so much memory.
+TOGETHER_CHARS = 1 << 18
 KEPT_BYTES = 80_000_000
 
 
@@ -142,36 +145,68 @@ class WordTrie:
             yield word, tokens[::-1]
 
 
+def _pieces(text: str) -> Iterator[str]:
+    start = 0
+    while len(text) - start > PIECE_CHARS and (border := BORDER.search(text, start + PIECE_CHARS)):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 class Encoder:
     """Texts to packed token ids, word by word."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.trie = WordTrie(vocabulary)
         self.words = regex.compile(WORDS)
-        self.packed: dict[str, bytes] = {}
-        self.kept = 0
         self.special = {t: pack("<I", i) for t, i in vocabulary.special.items()}
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
+        self.packed = dict(self.special)
+        self.kept = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = []
-        for text in texts:
-            pieces = self.cut.split(text) if self.cut else [text]
-            cut.append([[p] if i % 2 else self.words.findall(p) for i, p in enumerate(pieces)])
-        new = {w for t in cut for words in t[::2] for w in words if w not in self.packed}
-        for word, tokens in self.trie.encode(w.encode() for w in new):
-            self.packed[word.decode()] = pack("<%dI" % len(tokens), *tokens)
-            self.kept += 200 + len(word) + 4 * len(tokens)
-        out = [
-            b"".join(self.special[p[0]] if i % 2 else b"".join(map(self.packed.__getitem__, p)) for i, p in enumerate(t))
-            for t in cut
-        ]
+    def _words(self, text: str) -> Iterator[list[str]]:
+        """The words of a text in lists of bounded size, special tokens on their own."""
+        for i, part in enumerate(self.cut.split(text) if self.cut else [text]):
+            if i % 2:
+                yield [part]
+            else:
+                yield from map(self.words.findall, _pieces(part))
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet."""
         if self.kept > KEPT_BYTES:
-            self.packed.clear()
+            self.packed = dict(self.special)
             self.trie.apart.clear()
             self.kept = 0
-        return out
+        for word, tokens in self.trie.encode(w.encode() for w in words if w not in self.packed):
+            self.packed[word.decode()] = pack("<%dI" % len(tokens), *tokens)
+            self.kept += 200 + len(word) + 4 * len(tokens)
+
+    def encode(self, texts: Iterable[str]) -> pa.Array:
+        ids, ends = bytearray(), [0]
+        waiting: list[list[str] | None] = []  # None ends a text
+        size = 0
+
+        def write() -> None:
+            self._learn({w for words in waiting if words for w in words})
+            for words in waiting:
+                if words is None:
+                    ends.append(len(ids))
+                else:
+                    ids.extend(b"".join(map(self.packed.__getitem__, words)))
+            waiting.clear()
+
+        for text in texts:
+            for words in self._words(text):
+                waiting.append(words)
+                size += sum(map(len, words))
+                if size > TOGETHER_CHARS:
+                    write()
+                    size = 0
+            waiting.append(None)
+        write()
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(np.array(ends, "<i4")), pa.py_buffer(ids)])
 
 
 def encoded(text: Column, vocabulary_path: str) -> Column:
@@ -188,10 +223,7 @@ def encoded(text: Column, vocabulary_path: str) -> Column:
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(source))
         for texts in batches:
-            out: list[bytes] = []
-            for start in range(0, len(texts), TEXTS):
-                out += encoder.encode([t or "" for t in texts.slice(start, TEXTS).to_pylist()])
-            yield pa.array(out, pa.binary())
+            yield encoder.encode(t.as_py() or "" for t in texts)
 
     return of_batches(text)
 
@@ -207,15 +239,12 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf("string")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bytes_of = Vocabulary(source).bytes_of
+
+        def text_of(packed: bytes) -> str:
+            parts = (np.frombuffer(packed[i : i + PIECE_CHARS], "<u4").tolist() for i in range(0, len(packed), PIECE_CHARS))
+            return b"".join(b"".join(map(bytes_of.__getitem__, ids)) for ids in parts).decode(errors="replace")
+
         for packed in batches:
-            yield pa.array(
-                [
-                    b"".join(map(bytes_of.__getitem__, np.frombuffer(p.as_py() or b"", "<u4").tolist())).decode(
-                        errors="replace"
-                    )
-                    for p in packed
-                ],
-                pa.string(),
-            )
+            yield pa.array((text_of(p.as_py() or b"") for p in packed), pa.string())
 
     return of_batches(ids)

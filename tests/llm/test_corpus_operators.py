@@ -62,6 +62,19 @@ def test_simhash_groups_equal_all_pairs(spark, odd, monkeypatch):
     assert found[0]["fingerprint"] == 0 and len(found) == len(TEXTS)
 
 
+def test_long_texts_are_encoded_in_pieces(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(bpe, "PIECE_CHARS", 7)
+    monkeypatch.setattr(bpe, "TOGETHER_CHARS", 20)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 3000)
+    library = Tokenizer.from_file(VOCABULARY)
+    texts = ["it's  two   spaces \n and\u00a0 more <|endoftext|> they're 12 345 \t x ! ?" * 9, "", "w" * 50, " a b" * 40 + "  "]
+    encoder = bpe.Encoder(bpe.Vocabulary(Path(VOCABULARY).read_text(encoding="utf-8")))
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids.as_py(), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd):
     from tokenizers import Tokenizer
 
