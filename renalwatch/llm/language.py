@@ -133,20 +133,20 @@ class LanguageModel:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from a bounded sample of rows with text and language.
 
-    Takes the ``LANGUAGES`` commonest languages and of each the beginnings
-    of ``SAMPLE_TEXTS`` texts, chosen by a hash of the text.
+    Takes the ``LANGUAGES`` commonest languages and of each ``SAMPLE_TEXTS``
+    different beginnings of texts, chosen by their hash. Copies count once,
+    so a language that is mostly copies is learned from all it has.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+    rows = labelled.select(F.expr(f"substring(`{text_col}`, 1, {SAMPLE_CHARS})").alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    rows = rows.select("lang", F.expr(f"substring(text, 1, {SAMPLE_CHARS})").alias("text"), F.xxhash64("text").alias("at"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not counts:
-        return LanguageModel({})
-    # A hash threshold leaves a few hundred rows of each language, so that ranking them is cheap at any size.
+    rows = rows.withColumn("at", F.xxhash64("text"))
+    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    counts = rows.select("lang", "at").distinct().groupBy("lang").agg(F.count("*").alias("texts")).join(common, "lang")
+    # A hash threshold leaves a few hundred texts of each language, so that ranking them is cheap at any size.
     spread = 1 << 30
-    below = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(spread, spread * 8 * SAMPLE_TEXTS // r["count"]))))
-    few = rows.where(F.pmod("at", F.lit(spread)) < below[F.col("lang")])
+    below = counts.select("lang", F.expr(f"least({spread}, {spread * 8 * SAMPLE_TEXTS} div texts)").alias("below"))
+    few = rows.join(F.broadcast(below), "lang").where(F.pmod("at", F.lit(spread)) < F.col("below")).select("lang", "at", "text").distinct()
     ranked = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
     samples: dict[str, list[str]] = {}
     for row in ranked.where(F.col("place") <= SAMPLE_TEXTS).orderBy("lang", "place").collect():

@@ -136,6 +136,14 @@ def test_language_of_held_out_texts(spark, odd):
     assert {r[0] for r in docs.select(language.language(F.col("text"), nothing)["lang"]).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_a_language_out_of_its_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "LanguageModel", learned.append)
+    texts = spark.range(60_000).selectExpr("concat('text ', id % 60) as text", "'aa' as lang")
+    language.learn(texts.union(spark.createDataFrame([("alone", "bb")] * 3, "text string, lang string")))
+    assert len(set(learned[0]["aa"])) == len(learned[0]["aa"]) == language.SAMPLE_TEXTS and learned[0]["bb"] == ["alone"]
+
+
 def test_toxicity_of_held_out_texts(spark, odd):
     # Made up: "foulword" marks the toxic texts.
     rng = np.random.default_rng(3)
