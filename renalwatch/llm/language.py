@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: The bounded sample that a model learns from: languages, texts of each, and characters of each text.
-LANGUAGES, SAMPLE_TEXTS, SAMPLE_CHARS = 64, 50, 500
+#: The bounded sample that a model learns from: texts of each language, and characters of each text.
+SAMPLE_TEXTS, SAMPLE_CHARS = 50, 500
+#: A task keeps the tables of so many languages (up to 13 MB each) and builds those of further ones when it needs them.
+TABLES = 32
 #: Symbols: 0 is anything but a letter, then the commonest letters; rarer letters share the last few.
 COMMON, SHARED = 50, 12
 _SYMBOLS = COMMON + SHARED + 2
@@ -61,7 +63,8 @@ class CrossParser:
     def __init__(self, symbols: list[int]) -> None:
         automaton = SuffixAutomaton(symbols)
         self.states = len(automaton.next)
-        self.weight = np.log2(max(2, len(symbols)))
+        # A phrase names a place in the sample or, where nothing matches, a symbol; so tiny samples don't come cheap.
+        self.weight = np.log2(len(symbols) + _SYMBOLS)
         edges = [(s, c, t) for s, following in enumerate(automaton.next) for c, t in following.items()]
         self.edges = np.array(edges, dtype=np.int32).reshape(-1, 3)
 
@@ -110,7 +113,8 @@ class LanguageModel:
             row += n
         steps = np.ascontiguousarray(lanes.T)
         bits = np.empty((len(self.languages), len(texts)))
-        for i, (parser, table) in enumerate(zip(self.parsers, tables)):
+        for i, parser in enumerate(self.parsers):
+            table = tables[i] if i < len(tables) else parser.table()
             state, phrases = np.zeros(len(owner), dtype=np.int32), np.zeros(len(owner), dtype=np.int32)
             for symbols in steps:
                 found = table.take(state + symbols)
@@ -133,16 +137,15 @@ class LanguageModel:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from a bounded sample of rows with text and language.
 
-    Takes the ``LANGUAGES`` commonest languages and of each ``SAMPLE_TEXTS``
-    different beginnings of texts, chosen by their hash. Copies count once,
-    so a language that is mostly copies is learned from all it has.
+    Takes ``SAMPLE_TEXTS`` different beginnings of texts of every language,
+    chosen by their hash. Copies count once, so a language that is mostly
+    copies is learned from all it has.
     """
     rows = labelled.select(F.expr(f"substring(`{text_col}`, 1, {SAMPLE_CHARS})").alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
     rows = rows.withColumn("at", F.xxhash64("text"))
-    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
-    counts = rows.select("lang", "at").distinct().groupBy("lang").agg(F.count("*").alias("texts")).join(common, "lang")
+    counts = rows.select("lang", "at").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
     # A hash threshold leaves a few hundred texts of each language, so that ranking them is cheap at any size.
     spread = 1 << 30
     below = counts.select("lang", F.expr(f"least({spread}, {spread * 8 * SAMPLE_TEXTS} div texts)").alias("below"))
@@ -157,14 +160,15 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
 def language(text: Column, model: LanguageModel) -> Column:
     """``struct<lang, score>``: the language whose sample parses the whole text into the fewest phrases.
 
-    Phrase counts are weighted by the logarithm of the sample's length.
+    Phrase counts are weighted by the logarithm of the sample's length and symbols.
     ``score`` is the share of phrases saved against the next best language,
     from 0 to 1. Texts that are NULL or without letters get ``und`` and 0.
     """
+    kept = TABLES
 
     @F.arrow_udf("lang string, score double")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = [p.table() for p in model.parsers]
+        tables = [p.table() for p in model.parsers[:kept]]
         for texts in batches:
             languages, scores = [], []
             for start in range(0, len(texts), 512):

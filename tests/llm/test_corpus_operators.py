@@ -144,6 +144,19 @@ def test_copies_do_not_crowd_a_language_out_of_its_sample(spark, monkeypatch):
     assert len(set(learned[0]["aa"])) == len(learned[0]["aa"]) == language.SAMPLE_TEXTS and learned[0]["bb"] == ["alone"]
 
 
+def test_every_language_is_learned_and_small_samples_do_not_win(spark, monkeypatch):
+    # Made-up languages of three syllables each.
+    rng = np.random.default_rng(5)
+    parts = [["".join(rng.choice(list("abcdefghijklmnopqrst"), 3)) for _ in range(3)] for _ in range(70)]
+    say = lambda i: " ".join("".join(rng.choice(parts[i], 3)) for _ in range(40))
+    rows = [(say(i), f"l{i:02}") for i in range(70) for _ in range(1 + (i < 69))]
+    model = language.learn(spark.createDataFrame([*rows, ("x", "tiny")], "text string, lang string"))
+    monkeypatch.setattr(language, "TABLES", 3)
+    said = [say(i) for i in range(70)]
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string").withColumn("l", language.language(F.col("text"), model))
+    assert {i: r["l"]["lang"] for i, r in by_id(docs).items()} == {i: f"l{i:02}" for i in range(70)}
+
+
 def test_toxicity_of_held_out_texts(spark, odd):
     # Made up: "foulword" marks the toxic texts.
     rng = np.random.default_rng(3)
