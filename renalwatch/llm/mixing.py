@@ -77,9 +77,9 @@ def draw(
     names. NULL is a source of its own. The same rows and seed give the same
     mix.
 
-    A hash of the id cuts each source into blocks in random order. Whole
-    blocks are taken while they fit the target, then the one block that
-    fills the gap best. The splitting tree deals them to the shards; it
+    A hash of the id cuts each source into blocks in random order. Every
+    block that still fits the target is taken, then the one block that fills
+    the gap best. The splitting tree deals them to the shards; it
     works on blocks, whose number depends on the sources only, not on the
     documents.
     """
@@ -96,17 +96,25 @@ def draw(
     )
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most_copies)
     targets = targets.withColumn("_source", F.expr("coalesce(concat('=', source), '')")).drop("source")
-    before = Window.partitionBy("_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     quota = (
-        blocks.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+        blocks.groupBy("_source", "source")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("blocks"))
         .join(targets, "_source")
         .withColumn("rounds", F.expr("if(source_size > 0, floor(target / source_size), 0)"))
-        .withColumn("rest", F.expr("target - rounds * source_size"))
-        .withColumn("fits", F.expr("before + words <= rest and rest > 0"))
-        .withColumn("gap", F.expr("rest - sum(if(fits, words, 0)) over (partition by _source)"))
-        .withColumn("off", F.expr("if(fits, null, abs(words - gap))"))
-        .withColumn("best", F.expr("min_by(block, if(off < gap, struct(off, block), null)) over (partition by _source)"))
-        .withColumn("more", F.expr("fits or block <=> best"))
+        .withColumn(
+            "filled",
+            F.expr(
+                """aggregate(blocks,
+                named_struct('gap', cast(target - rounds * source_size as double), 'taken', cast(array() as array<int>)),
+                (done, b) -> if(done.gap > 0 and b.words <= done.gap,
+                    named_struct('gap', done.gap - b.words, 'taken', concat(done.taken, array(b.block))), done))"""
+            ),
+        )
+        .withColumn("others", F.expr("filter(blocks, b -> not array_contains(filled.taken, b.block))"))
+        .withColumn("others", F.expr("transform(others, b -> struct(abs(b.words - filled.gap) as off, b.block as block))"))
+        .withColumn("best", F.expr("array_min(filter(others, b -> b.off < filled.gap)).block"))
+        .select("*", F.expr("inline(blocks)"))
+        .withColumn("more", F.expr("array_contains(filled.taken, block) or block <=> best"))
         .withColumn("copies", F.expr(f"cast(least(rounds + cast(more as int), {most_copies}) as int)"))
     )
     quota = stored(quota.select("_source", "source", "block", "source_size", "target", "copies"))
