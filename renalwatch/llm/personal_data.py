@@ -28,15 +28,20 @@ KINDS = {
         "length(regexp_replace(value, '[^0-9]', '')) between 9 and 15",
     ),
 }
-#: Any word with a digit or an at sign may be an identifier; it counts with four digits or an at sign.
-_CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: Digit groups joined by a space, brackets or hyphens, up to a word's end; a longer run of digits stands alone.
+_GROUPS = (
+    r"[+(\[{<\"]*+[0-9]{1,6}+(?:(?=[ ()\[\]-]) ?[()\[\]-]{0,2} ?[0-9]{2,8}+){1,9}"
+    r"(?=[.,;:!?)\]}>\"]*+(?:[\x20\x09-\x0D]|\z))"
+)
+#: These groups or any word with a digit or an at sign may be an identifier; it counts with four digits or an at sign.
+_CANDIDATE = rf"(?<![^\x20\x09-\x0D])(?:{_GROUPS}|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)"
 #: A context is trusted for a kind from so many different known identifiers and this score on.
 LEAST_SEEDS, LEAST_SCORE, ROUNDS = 3, 0.8, 2
 _SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
 
 
 def _matches(pattern: str) -> str:
-    """SQL for all matches in ``text`` with their places in characters and the text next to them.
+    """SQL for all matches in ``text`` with their places in characters and the text around them without other matches.
 
     Spark returns matches without places, but also the text between them;
     the lengths of both add up to the places.
@@ -44,19 +49,26 @@ def _matches(pattern: str) -> str:
     pattern = pattern.replace("\\", "\\\\")
     return f"""transform(array(struct(regexp_extract_all(text, '{pattern}', 0) as found, split(text, '{pattern}', -1) as gaps)),
         m -> aggregate(if(size(m.found) > 0, sequence(0, size(m.found) - 1), cast(array() as array<int>)),
-            named_struct('at', 0, 'spans', cast(array() as array<{_SPAN}>)),
+            named_struct('at', 0, 'said', '', 'spans', cast(array() as array<{_SPAN}>)),
             (done, i) -> named_struct(
                 'at', done.at + length(m.gaps[i]) + length(m.found[i]),
+                'said', right(concat(done.said, ' ', m.gaps[i]), 60),
                 'spans', concat(done.spans, array(named_struct(
                     'start', done.at + length(m.gaps[i]), 'end', done.at + length(m.gaps[i]) + length(m.found[i]),
-                    'value', m.found[i], 'before', right(m.gaps[i], 60), 'after', left(m.gaps[i + 1], 60))))),
+                    'value', m.found[i], 'before', right(concat(done.said, ' ', m.gaps[i]), 60),
+                    'after', if(m.gaps[i + 1] rlike '\\\\p{{L}}', left(m.gaps[i + 1], 60),
+                        left(array_join(transform(sequence(i + 1, least(i + 30, size(m.found))), j -> left(m.gaps[j], 60)), ' '), 60)))))),
             done -> done.spans))[0]"""
 
 
 def _contexts(span: str) -> str:
-    """SQL for the lexical patterns around a span: the two words before it, and the words on either side."""
-    before = f"filter(split(lower({span}.before), '[^\\\\p{{L}}]+'), w -> w != '')"
-    after = f"filter(split(lower({span}.after), '[^\\\\p{{L}}]+'), w -> w != '')"
+    """SQL for the lexical patterns around a span: the two words before it, and the words on either side.
+
+    Words with a digit or an at sign don't count, since they may be identifiers themselves.
+    """
+    between = "(?:[^\\\\s]*[0-9@][^\\\\s]*|[^\\\\p{L}])+"
+    before = f"filter(split(lower({span}.before), '{between}'), w -> w != '')"
+    after = f"filter(split(lower({span}.after), '{between}'), w -> w != '')"
     return f"""transform(array(struct({before} as b, {after} as a)), c -> filter(array(
         if(size(c.b) > 1, concat(c.b[size(c.b) - 2], ' ', c.b[size(c.b) - 1], ' _'), null),
         if(size(c.b) > 0 and size(c.a) > 0, concat(c.b[size(c.b) - 1], ' _ ', c.a[0]), null)), p -> p is not null))[0]"""
@@ -120,13 +132,14 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
         )
     texts = texts.withColumn("known", F.array_sort(F.concat(*(f"_{k}" for k in KINDS))))
     opening, closing = "([{<\"", ".,;:!?)]}>\""
-    core = f"ltrim('{opening}', rtrim('{closing}', s.value))"
-    other = f"""filter(transform({_matches(_CANDIDATE)}, s -> named_struct(
-        'start', s.start + length(s.value) - length(ltrim('{opening}', s.value)),
-        'end', s.start + length(s.value) - length(ltrim('{opening}', s.value)) + length({core}),
-        'value', {core}, 'contexts', {_contexts('s')})),
-        s -> (contains(s.value, '@') or length(regexp_replace(s.value, '[^0-9]', '')) >= 4)
-            and not exists(known, k -> k.start < s.end and s.start < k.end))"""
+    # A bracket around the first of several groups belongs to them.
+    bare = f"if(s.value rlike '^[(][0-9]+[)][ -]*[0-9]', s.value, ltrim('{opening}', s.value))"
+    core = f"rtrim('{closing}', {bare})"
+    start = f"s.start + length(s.value) - length({bare})"
+    likely = "contains(s.value, '@') or length(regexp_replace(s.value, '[^0-9]', '')) >= 4"
+    other = f"""filter(transform(filter({_matches(_CANDIDATE)}, s -> {likely}), s -> named_struct(
+        'start', {start}, 'end', {start} + length({core}), 'value', {core}, 'contexts', {_contexts('s')})),
+        s -> not exists(known, k -> k.start < s.end and s.start < k.end))"""
     spans = stored(
         texts.select(id_col, "known", F.expr(other).alias("other")).withColumn("_row", F.monotonically_increasing_id())
     )

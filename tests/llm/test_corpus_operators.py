@@ -216,6 +216,23 @@ def test_personal_data(spark, odd):
     assert all(not r["known"] and not r["found"] for r in personal_data.find(odd).collect())
 
 
+def test_grouped_and_neighbouring_identifiers_are_found(spark):
+    # Made-up identifiers; the last digit of the first 20 cards makes their checksum right.
+    odd_digits = lambda n: sum(map(int, "".join(str(int(d) * (1 + (i % 2 == 0))) for i, d in enumerate(str(n)[::-1]))))
+    cards = [f"{n}{-odd_digits(n) % 10}" for n in range(411111111111100, 411111111111120)]
+    phones = [f"+49 30 12345{n}" for n in range(10, 30)]
+    texts = [f"my card number is {c}, ok" for c in cards] + [f"please call me at {p}, ok" for p in phones]
+    further = {
+        "my card number is 1234 5678 1234 5678": [("card", "1234 5678 1234 5678")],
+        "please call me at (555) 123-4567.": [("phone", "(555) 123-4567")],
+        "my card number is 1234567812345678, 8765432187654321": [("card", "1234567812345678"), ("card", "8765432187654321")],
+    }
+    rows = list(enumerate([*texts, *further]))
+    found = by_id(personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows[len(texts) :]:
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[i]["found"]] == further[text]
+
+
 def test_empty_tables(odd):
     none = odd.limit(0)
     assert simhash.near_duplicates(none).count() == 0
