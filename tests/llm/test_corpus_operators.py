@@ -203,6 +203,22 @@ def test_licences(spark, odd):
     assert licenses.find(odd).count() == 0
 
 
+def test_sibling_licences_and_notices_within_a_line(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+    gnu += "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"CC-BY-NC-4.0"},
+        gnu.format("General", 2): {"GPL-2.0"},
+        gnu.format("Lesser General", 3): {"LGPL-3.0"},
+        gnu.format("Affero General", 3): {"AGPL-3.0"},
+        "Copyright 2020 Foo. Released under the MIT License.": {"MIT"},
+        "Foo is released under the MIT License and its manual is licensed under CC BY-SA 3.0 by Bar": {"MIT", "CC-BY-SA-3.0"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r["doc_id"], r["license"], r["passages"]) for r in licenses.find(docs).collect()]
+    assert sorted(found) == sorted((i, name, 1) for i, names in enumerate(texts.values()) for name in names)
+
+
 def test_personal_data(spark, odd):
     # Made-up identifiers; the last card number fails its checksum and is found by its context.
     cards = ["4111111111111111", "5500005555555559", "378282246310005", "4012888888881881", "1234567812345678"]
