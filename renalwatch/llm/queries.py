@@ -19,6 +19,7 @@ from renalwatch.llm import (
     simhash,
     toxicity,
 )
+from renalwatch.llm.top_k import top_k
 
 #: Sources weigh so much in turn, and the mix has half as many words again as the corpus.
 SOURCE_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
@@ -106,6 +107,12 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_duplicates(read(spark, folder, "embeddings"), 0.95)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = read(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     def listed(spans: str) -> str:
