@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
-from renalwatch.sources.schemas import SOURCES, TABLES, castable, narrowing
+from renalwatch.sources.schemas import SOURCES, TABLES, Column, castable, narrowing
 
 
 class SourceSchemaError(ValueError):
@@ -18,35 +19,51 @@ def _normal(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _found(df: DataFrame, table: str) -> list[tuple[Column, StructField | None]]:
+    """Every declared column with the field of ``df`` that holds it."""
+    present = {_normal(f.name): f for f in df.schema.fields}
+    return [(c, next((present[_normal(s)] for s in c.spellings if _normal(s) in present), None)) for c in SOURCES[table]]
+
+
+def _checked_cast(field: StructField, target: DataType, table: str) -> str:
+    """SQL: the value cast to the declared type; one that doesn't fit fails the job."""
+    name, kind = f"`{field.name}`", target.simpleString()
+    if isinstance(target, StringType):
+        # Without an exponent, which is no plain number.
+        return f"CASE WHEN contains(CAST({name} AS STRING), 'E') THEN CAST(CAST({name} AS DECIMAL(38, 12)) AS STRING) ELSE CAST({name} AS STRING) END"
+    value = f"try_cast({name} AS {kind})"
+    fits = f"{value} = {name}" if isinstance(field.dataType, NumericType) else f"{value} IS NOT NULL"
+    error = f"raise_error('{table}.{field.name}: a value does not fit {kind}')"
+    return f"CASE WHEN {name} IS NULL OR coalesce({fits}, false) THEN {value} ELSE {error} END"
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` from ``df``, renamed and cast.
 
     A declared column may appear under any of its spellings, in snake_case or
-    CamelCase. Nothing is filtered or repaired; rows pass through as they are.
+    CamelCase, and in any type that can be cast: numbers and instants as text,
+    say. A missing column, or one of another kind, is an error here; a value
+    that doesn't fit the declared type fails the job that reads it. Both name
+    the table and column. Nothing is filtered or repaired; rows pass through
+    as they are.
     """
-    present = {_normal(f.name): f for f in df.schema.fields}
     out = []
-    for col in SOURCES[table]:
-        field = next((present[_normal(s)] for s in col.spellings if _normal(s) in present), None)
-        if field is None:
+    for col, field in _found(df, table):
+        kind = col.dtype.simpleString()
+        if field is None and col.optional:
+            out.append(f"CAST(NULL AS {kind}) AS `{col.name}`")
+        elif field is None:
             raise SourceSchemaError(
                 f"{table}: missing column {col.name} (accepted spellings: {', '.join(col.spellings)})"
             )
-        if narrowing(field.dataType, col.dtype):
-            kind = col.dtype.simpleString()
-            value = f"try_cast(`{field.name}` AS {kind})"
-            error = f"raise_error('{table}.{field.name}: a value does not fit {kind}')"
-            out.append(f"CASE WHEN `{field.name}` IS NOT NULL AND {value} IS NULL THEN {error} ELSE {value} END AS `{col.name}`")
-            continue
-        if not castable(field.dataType, col.dtype):
-            raise SourceSchemaError(
-                f"{table}.{field.name}: cannot cast {field.dataType.simpleString()} "
-                f"to {col.dtype.simpleString()}"
-            )
-        if field.dataType == col.dtype and field.name == col.name:
+        elif narrowing(field.dataType, col.dtype):
+            out.append(f"{_checked_cast(field, col.dtype, table)} AS `{col.name}`")
+        elif not castable(field.dataType, col.dtype):
+            raise SourceSchemaError(f"{table}.{field.name}: cannot cast {field.dataType.simpleString()} to {kind}")
+        elif field.dataType == col.dtype and field.name == col.name:
             out.append(f"`{col.name}`")
         else:
-            out.append(f"CAST(`{field.name}` AS {col.dtype.simpleString()}) AS `{col.name}`")
+            out.append(f"CAST(`{field.name}` AS {kind}) AS `{col.name}`")
     return df.selectExpr(*out)
 
 
@@ -153,12 +170,16 @@ class Sources:
 
 
 def rows_read(sources: Sources) -> DataFrame:
-    """One row per source table with the number of rows read (repeats included)."""
-    frames = [
-        sources.table(t).groupBy().agg(F.count(F.lit(1)).alias("rows_read"))
-        .select(F.lit(t).alias("table_name"), "rows_read")
-        for t in TABLES
-    ]
+    """One row per source table with the number of rows read (repeats included).
+
+    Columns whose values have to be checked are read too, so that one that
+    doesn't fit fails the count.
+    """
+    frames = []
+    for table in TABLES:
+        checked = [c.name for c, f in _found(sources.raw(table), table) if f is not None and narrowing(f.dataType, c.dtype)]
+        rows = F.greatest(F.count(F.lit(1)), F.lit(0), *map(F.count, checked))
+        frames.append(sources.table(table).groupBy().agg(rows.alias("rows_read")).select(F.lit(table).alias("table_name"), "rows_read"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -17,6 +17,8 @@ class Column:
     name: str
     dtype: T.DataType
     aliases: tuple[str, ...] = ()
+    #: Serves single reports only; NULL where an extract lacks it.
+    optional: bool = False
 
     @property
     def spellings(self) -> tuple[str, ...]:
@@ -62,6 +64,7 @@ SOURCES: dict[str, tuple[Column, ...]] = {
         Column("patient_key", BIGINT),
         Column("admission_ts", INSTANT, ("admission_instant",)),
         Column("discharge_ts", INSTANT, ("discharge_instant",)),
+        Column("encounter_class", STRING, optional=True),
     ),
     "note": (
         Column("clinical_note_key", BIGINT),
@@ -89,6 +92,7 @@ SOURCES: dict[str, tuple[Column, ...]] = {
         Column("start_ts", INSTANT, ("start_instant",)),
         Column("stop_ts", INSTANT, ("stop_instant",)),
         Column("interval_hours", INT),
+        Column("order_key", BIGINT, optional=True),
     ),
     "urine_output": (
         Column("encounter_key", BIGINT),
@@ -102,18 +106,26 @@ SOURCES: dict[str, tuple[Column, ...]] = {
 OPTIONAL = ("med_order", "urine_output")
 TABLES: tuple[str, ...] = tuple(t for t in SOURCES if t not in OPTIONAL)
 
-# Source types each declared type may be cast from without losing meaning.
-# Anything else (for example a string key) is rejected before the job runs.
+# Source types from which every value can be cast to the declared type.
 _SAFE_FROM: dict[type, tuple[type, ...]] = {
     T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
     T.IntegerType: (T.IntegerType, T.ShortType, T.ByteType, T.BooleanType),
-    T.StringType: (T.StringType, T.VarcharType, T.CharType),
+    T.StringType: (T.StringType, T.VarcharType, T.CharType, T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType),
     T.DateType: (T.DateType,),
     T.TimestampNTZType: (T.TimestampNTZType, T.TimestampType, T.DateType),
 }
+# Source types of which some values can be cast, so that each is checked.
+_CHECKED_FROM: dict[type, tuple[type, ...]] = {
+    T.LongType: (T.NumericType, T.StringType),
+    T.IntegerType: (T.NumericType, T.StringType),
+    T.StringType: (T.FractionalType,),
+    T.DateType: (T.StringType, T.TimestampType, T.TimestampNTZType),
+    T.TimestampNTZType: (T.StringType,),
+}
 
 
 def castable(source: T.DataType, target: T.DataType) -> bool:
+    """Whether every value can be cast."""
     if isinstance(source, T.DecimalType) and isinstance(target, (T.LongType, T.IntegerType)):
         return source.scale == 0 and source.precision <= (18 if isinstance(target, T.LongType) else 9)
     return isinstance(source, _SAFE_FROM[type(target)])
@@ -121,12 +133,9 @@ def castable(source: T.DataType, target: T.DataType) -> bool:
 
 def narrowing(source: T.DataType, target: T.DataType) -> bool:
     """Whether a cast is sound for some values only, so that each has to be checked."""
-    if castable(source, target):
-        return False
-    if isinstance(target, (T.LongType, T.IntegerType)):
-        return isinstance(source, T.LongType) or (isinstance(source, T.DecimalType) and source.scale == 0)
-    return isinstance(target, T.DateType) and isinstance(source, (T.TimestampType, T.TimestampNTZType))
+    return not castable(source, target) and isinstance(source, _CHECKED_FROM[type(target)])
 
 
 def struct(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c.name, c.dtype, True) for c in SOURCES[table]])
+    """The declared columns that every extract must have."""
+    return T.StructType([T.StructField(c.name, c.dtype, True) for c in SOURCES[table] if not c.optional])
