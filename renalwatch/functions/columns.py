@@ -38,6 +38,11 @@ def contains_all(expr: str, terms: Iterable[str]) -> str:
     return "(" + " AND ".join(f"contains({expr}, {lit(t)})" for t in terms) + ")"
 
 
+def bare(expr: str) -> str:
+    """SQL: text in lower case without white space around it."""
+    return f"lower(trim(BOTH ' \\t\\n\\r\\u000b\\u000c' FROM {expr}))"
+
+
 def flag(cond: str) -> str:
     """SQL: 1 when ``cond`` holds, else 0 (NULL counts as false)."""
     return f"CASE WHEN {cond} THEN 1 ELSE 0 END"

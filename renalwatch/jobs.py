@@ -295,6 +295,32 @@ def staging_with_urine_output(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).staging_with_urine_output
 
 
+def unit_injury_alarms(spark, source_dir, as_of=None):
+    """Weeks in which kidney injuries exceeded a hospital unit's own past rate."""
+    return _rel(spark, source_dir, as_of).unit_injury_alarms
+
+
+def time_to_injury_by_drug(spark, source_dir, as_of=None):
+    """Share of exposed encounters still free of kidney injury, day by day, for each nephrotoxic drug."""
+    return _rel(spark, source_dir, as_of).time_to_injury_by_drug
+
+
+def dose_timing(spark, source_dir, as_of=None):
+    """Every due time of an ordered nephrotoxic dose with the dose that served it."""
+    return _rel(spark, source_dir, as_of).dose_timing
+
+
+# -- stays --------------------------------------------------------------
+def mrsa_contacts(spark, source_dir, as_of=None):
+    """Patients who shared a unit with an MRSA-positive patient, and for how long."""
+    return _rel(spark, source_dir, as_of).mrsa_contacts
+
+
+def care_spells(spark, source_dir, as_of=None):
+    """Overlapping or adjoining stays of each patient, joined into continuous care."""
+    return _rel(spark, source_dir, as_of).care_spells
+
+
 # -- builds -------------------------------------------------------------
 def core_safety_build(spark, source_dir, as_of=None, root: str | None = None):
     return builds.core_safety_build(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
@@ -312,6 +338,11 @@ def publish_reports(spark, source_dir, as_of=None, root: str | None = None):
     return builds.publish_reports(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
 
 
+def matched_exposure_comparison(spark, source_dir, as_of=None, root: str | None = None):
+    """Exposed stays paired with similar unexposed ones; also writes balance and outcomes of the pairs."""
+    return builds.matched_exposure_comparison(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
+
+
 def catalog_reports(spark, tables: dict[str, str] | None = None, as_of=None, root: str | None = None):
     """The reports from and to the catalog: ``tables`` gives the catalog name of
     a source table where it differs from its own, and each report can then be

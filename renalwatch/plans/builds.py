@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.plans import exposure, injury, monitoring, outcomes, staging, stewardship
+from renalwatch.plans import comparison, exposure, injury, monitoring, outcomes, staging, stewardship
 from renalwatch.relations import Relations
 from renalwatch.sources import sinks
 from renalwatch.sources.reader import Sources
@@ -219,3 +219,20 @@ def catalog_reports(src: Sources, root: str, p: Params = DEFAULT) -> DataFrame:
     reader = src.spark.newSession()
     found = [(name, p.as_of, reader.table(name).count()) for name in REPORTS]
     return src.spark.createDataFrame(found, "report_name string, as_of date, rows_read bigint")
+
+
+def matched_exposure_comparison(src: Sources, root: str, p: Params = DEFAULT, run_id: str | None = None) -> DataFrame:
+    """Pair each exposed stay with a similar unexposed one, and write what the pairs show.
+
+    Writes the pairs as ``matched_exposure_comparison``, how alike both groups
+    are before and after as ``matched_balance``, and their length of stay and
+    readmissions as ``matched_outcomes``. Returns the pairs: (encounter_key,
+    exposed, score, match_key).
+    """
+    w = _Writer(src.spark, root, p, run_id)
+    rel = Relations(src, p)
+    stays = w.work("comparable_stays", comparison.comparable_stays(src.encounter, rel.creatinine_results, rel.exposure_episodes, p))
+    matched = w.work("matched_stays", comparison.matched_stays(stays))
+    w.put("matched_balance", comparison.balance(matched))
+    w.put("matched_outcomes", comparison.matched_outcomes(matched, src.encounter, p))
+    return w.put("matched_exposure_comparison", matched.selectExpr("encounter_key", "exposed = 1 AS exposed", "score", "match_key"))

@@ -57,6 +57,12 @@ def product_flags(medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
     )
 
 
+def nephrotoxin_products(medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Products that count in the exposure rule, with each nephrotoxic ``drug`` that their name holds."""
+    words = f"filter(array({', '.join(map(lit, p.nephrotoxins))}), w -> contains(med_name, w))"
+    return product_flags(medication, p).where("counts_ntx").selectExpr("medication_key", f"explode({words}) AS drug")
+
+
 def flagged_doses(med_admin: DataFrame, medication: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Doses with a known product, carrying the product flags and the dose day
     (no date filter)."""

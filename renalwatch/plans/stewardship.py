@@ -49,6 +49,11 @@ LAB_NAME = "lower(coalesce(name, ''))"
 RESULT_TEXT = "lower(coalesce(value, ''))"
 
 
+def mrsa_positive(text: str) -> str:
+    """SQL: whether a culture's lower-cased result text reports MRSA."""
+    return f"contains({text}, {lit(MRSA_ORGANISM)}) AND {contains_any(text, MRSA_MARKERS)}"
+
+
 def nares_window_results(
     starts: DataFrame, lab_result: DataFrame, lab_component: DataFrame, p: Params = DEFAULT
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def culture_window_results(
 def culture_72h(culture_rows: DataFrame) -> DataFrame:
     """Per encounter: MRSA-positive, negative and any culture in the window."""
     culture = f"contains(lab_name, {lit(CULTURE_NAME)})"
-    positive = f"contains(result_text, {lit(MRSA_ORGANISM)}) AND {contains_any('result_text', MRSA_MARKERS)}"
+    positive = mrsa_positive("result_text")
     negative = contains_any("result_text", CULTURE_NEGATIVE_TEXT)
     return culture_rows.groupBy(KEY).agg(
         col(f"max({flag(f'{culture} AND {positive}')}) AS mrsa_positive_72h"),
@@ -114,7 +119,7 @@ def lab_evidence(starts: DataFrame, lab_result: DataFrame, lab_component: DataFr
     kinds = lab_component.selectExpr(
         "lab_component_key", f"{nares} AS is_nares", f"{culture} AS is_culture"
     ).where("is_nares OR is_culture")
-    positive = f"contains(result_text, {lit(MRSA_ORGANISM)}) AND {contains_any('result_text', MRSA_MARKERS)}"
+    positive = mrsa_positive("result_text")
     days = (
         lab_result.selectExpr(KEY, "lab_component_key", "to_date(result_ts) AS result_day", f"{RESULT_TEXT} AS result_text")
         .join(kinds, "lab_component_key")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.functions.columns import col, contains_any, lit
-from renalwatch.plans.exposure import lookback_start, product_flags
+from renalwatch.functions.columns import col, contains_any
+from renalwatch.plans.exposure import lookback_start, nephrotoxin_products
 
 KEY = "encounter_key"
 
@@ -78,6 +78,20 @@ def monthly_safety_rates(
     )
 
 
+def running_orders(doses: DataFrame, drugs: DataFrame, med_order: DataFrame, encounter: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Orders of the given drugs that ran for some time, with their end: when they were
+    stopped or the patient left; with neither known, the last dose of any drug."""
+    last_dose = doses.groupBy(KEY).agg(F.max("admin_ts").alias("last_dose_ts"))
+    return (
+        assigned(med_order, p)
+        .join(drugs, "medication_key")
+        .join(encounter.select(KEY, "discharge_ts"), KEY, "left")
+        .join(last_dose, KEY, "left")
+        .withColumn("end_ts", col("coalesce(least(stop_ts, discharge_ts), last_dose_ts)"))
+        .where("start_ts < end_ts")
+    )
+
+
 def nephrotoxin_dose_gaps(
     med_admin: DataFrame, medication: DataFrame, med_order: DataFrame, encounter: DataFrame, p: Params = DEFAULT
 ) -> DataFrame:
@@ -89,8 +103,7 @@ def nephrotoxin_dose_gaps(
     stopped or the patient leaves; with neither known, until the last dose of
     any drug. Doses and orders become rows of days before they meet.
     """
-    words = f"filter(array({', '.join(map(lit, p.nephrotoxins))}), w -> contains(med_name, w))"
-    drugs = product_flags(medication, p).where("counts_ntx").selectExpr("medication_key", f"explode({words}) AS drug")
+    drugs = nephrotoxin_products(medication, p)
     doses = assigned(med_admin, p)
     given = (
         doses.join(drugs, "medication_key")
@@ -98,15 +111,7 @@ def nephrotoxin_dose_gaps(
         .distinct()
         .selectExpr("*", "true AS given", "false AS due")
     )
-    last_dose = doses.groupBy(KEY).agg(F.max("admin_ts").alias("last_dose_ts"))
-    orders = (
-        assigned(med_order, p)
-        .join(drugs, "medication_key")
-        .join(encounter.select(KEY, "discharge_ts"), KEY, "left")
-        .join(last_dose, KEY, "left")
-        .withColumn("end_ts", col("coalesce(least(stop_ts, discharge_ts), last_dose_ts)"))
-        .where("start_ts < end_ts")
-    )
+    orders = running_orders(doses, drugs, med_order, encounter, p)
     # The first due time of a day is the start plus the fewest whole intervals that reach the day.
     step = "interval_hours * 3600000000L"
     wait = "greatest(timestampdiff(MICROSECOND, start_ts, CAST(day AS TIMESTAMP_NTZ)), 0L)"

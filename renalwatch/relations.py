@@ -14,7 +14,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.plans import exposure, injury, monitoring, outcomes, staging, stewardship, surveillance
+from renalwatch.plans import (
+    alarms,
+    exposure,
+    injury,
+    monitoring,
+    outcomes,
+    staging,
+    stays,
+    stewardship,
+    surveillance,
+    survival,
+    timing,
+)
 from renalwatch.sources.reader import Sources
 
 
@@ -288,6 +300,34 @@ class Relations:
             s.note, s.note_text, s.date_dim, self.p,
         )
 
+    @cached_property
+    def unit_injury_alarms(self) -> DataFrame:
+        return alarms.unit_injury_alarms(self.sources.location_event, self.unit_attribution, self.p)
+
+    @cached_property
+    def time_to_injury_by_drug(self) -> DataFrame:
+        s = self.sources
+        return survival.time_to_injury_by_drug(
+            self.exposure_episodes, self.baseline_creatinine, self.aki_events,
+            s.med_admin, s.medication, s.lab_result, s.encounter, self.p,
+        )
+
+    @cached_property
+    def dose_timing(self) -> DataFrame:
+        s = self.sources
+        return timing.dose_timing(s.med_admin, s.medication, s.med_order, s.encounter, self.p)
+
+    # -- stays ----------------------------------------------------------
+    @cached_property
+    def mrsa_contacts(self) -> DataFrame:
+        s = self.sources
+        return stays.mrsa_contacts(s.location_event, s.encounter, s.lab_result, s.lab_component, self.p)
+
+    @cached_property
+    def care_spells(self) -> DataFrame:
+        s = self.sources
+        return stays.care_spells(s.encounter, s.med_admin, s.lab_result, self.p)
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Name relations as temp views, so that SQL in this session can read them."""
         for name in names or self.names():
