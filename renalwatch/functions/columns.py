@@ -43,6 +43,11 @@ def bare(expr: str) -> str:
     return f"lower(trim(BOTH ' \\t\\n\\r\\u000b\\u000c' FROM {expr}))"
 
 
+def words(expr: str) -> str:
+    """SQL: the longest runs of letters and digits, in order."""
+    return f"regexp_extract_all({expr}, '[\\\\p{{L}}\\\\p{{Nd}}]+', 0)"
+
+
 def flag(cond: str) -> str:
     """SQL: 1 when ``cond`` holds, else 0 (NULL counts as false)."""
     return f"CASE WHEN {cond} THEN 1 ELSE 0 END"

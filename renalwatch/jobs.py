@@ -305,6 +305,21 @@ def time_to_injury_by_drug(spark, source_dir, as_of=None):
     return _rel(spark, source_dir, as_of).time_to_injury_by_drug
 
 
+def aki_named_in_notes(spark, source_dir, as_of=None):
+    """Encounters whose notes name kidney injury or whose labs show one."""
+    return _rel(spark, source_dir, as_of).aki_named_in_notes
+
+
+def copied_forward_notes(spark, source_dir, as_of=None):
+    """Notes that repeat passages of the same patient's earlier notes."""
+    return _rel(spark, source_dir, as_of).copied_forward_notes
+
+
+def creatinine_turning_points(spark, source_dir, as_of=None):
+    """Days on which an encounter's creatinine moved to a lasting new level."""
+    return _rel(spark, source_dir, as_of).creatinine_turning_points
+
+
 def dose_timing(spark, source_dir, as_of=None):
     """Every due time of an ordered nephrotoxic dose with the dose that served it."""
     return _rel(spark, source_dir, as_of).dose_timing
@@ -343,6 +358,11 @@ def matched_exposure_comparison(spark, source_dir, as_of=None, root: str | None
     return builds.matched_exposure_comparison(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
 
 
+def first_level_waits(spark, source_dir, as_of=None, root: str | None = None):
+    """Median and 90th percentile wait for the first drug level, per unit, month and year."""
+    return builds.first_level_waits(Sources.at(spark, source_dir), root or tables_root(spark), _params(as_of))
+
+
 def catalog_reports(spark, tables: dict[str, str] | None = None, as_of=None, root: str | None = None):
     """The reports from and to the catalog: ``tables`` gives the catalog name of
     a source table where it differs from its own, and each report can then be

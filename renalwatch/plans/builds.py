@@ -10,12 +10,13 @@ seeing the last complete one until then.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from renalwatch.config import DEFAULT, Params
-from renalwatch.plans import comparison, exposure, injury, monitoring, outcomes, staging, stewardship
+from renalwatch.plans import comparison, exposure, injury, monitoring, outcomes, staging, stewardship, waits
 from renalwatch.relations import Relations
 from renalwatch.sources import sinks
 from renalwatch.sources.reader import Sources
@@ -236,3 +237,42 @@ def matched_exposure_comparison(src: Sources, root: str, p: Params = DEFAULT, ru
     w.put("matched_balance", comparison.balance(matched))
     w.put("matched_outcomes", comparison.matched_outcomes(matched, src.encounter, p))
     return w.put("matched_exposure_comparison", matched.selectExpr("encounter_key", "exposed = 1 AS exposed", "score", "match_key"))
+
+
+def first_level_waits(src: Sources, root: str, p: Params = DEFAULT, run_id: str | None = None) -> DataFrame:
+    """Waits for the first drug level: a stored summary per unit and month, and percentiles from these.
+
+    Writes ``level_wait_courses`` (the courses that the summaries cover),
+    ``level_wait_summaries`` and ``first_level_waits``, and returns the last.
+    ``add_level_waits`` takes in later months.
+    """
+    w = _Writer(src.spark, root, p, run_id)
+    return _level_waits(w, src, w.put("level_wait_courses", Relations(src, p).drug_level_monitoring), None)
+
+
+def add_level_waits(
+    src: Sources, root: str, month: dt.date, before: Params, p: Params = DEFAULT, run_id: str | None = None
+) -> DataFrame:
+    """Add the courses that began in ``month`` to the tables last written for ``before``.
+
+    Reads doses of that month and levels from then on; earlier months are
+    taken from their stored summaries. A course that is known from an earlier
+    month is no new one. Run it when the month's levels are in.
+    """
+    w = _Writer(src.spark, root, p, run_id)
+    known, summaries = (sinks.read_latest(src.spark, root, f"level_wait_{t}", before.as_of) for t in ("courses", "summaries"))
+    after = (month.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+    recent = src.replace(
+        med_admin=src.med_admin.where(exposure.since("admin_ts", month.replace(day=1))).where(f"NOT ({exposure.since('admin_ts', after)})"),
+        lab_result=src.lab_result.where(exposure.since("result_ts", month.replace(day=1))),
+    )
+    keys = ["encounter_key", "drug"]
+    new = w.work("new_level_courses", Relations(recent, p).drug_level_monitoring.join(known.select(keys), keys, "left_anti"))
+    w.put("level_wait_courses", known.unionByName(new))
+    return _level_waits(w, src, new, summaries)
+
+
+def _level_waits(w: _Writer, src: Sources, courses: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    summaries = waits.month_summaries(waits.level_waits(courses, src.location_event, w.p))
+    stored = w.put("level_wait_summaries", summaries if earlier is None else earlier.unionByName(summaries))
+    return w.put("first_level_waits", waits.wait_percentiles(stored))

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from renalwatch.config import DEFAULT, Params
 from renalwatch.plans import (
     alarms,
+    copied,
     exposure,
     injury,
     monitoring,
+    notes,
     outcomes,
     staging,
     stays,
@@ -26,6 +28,7 @@ from renalwatch.plans import (
     surveillance,
     survival,
     timing,
+    turning,
 )
 from renalwatch.sources.reader import Sources
 
@@ -312,6 +315,19 @@ class Relations:
             s.med_admin, s.medication, s.lab_result, s.encounter, self.p,
         )
 
+    @cached_property
+    def aki_named_in_notes(self) -> DataFrame:
+        return notes.aki_named_in_notes(self.sources.note, self.sources.note_text, self.aki_events, self.p)
+
+    @cached_property
+    def copied_forward_notes(self) -> DataFrame:
+        s = self.sources
+        return copied.copied_forward_notes(s.note, s.note_text, s.date_dim, s.encounter, self.p)
+
+    @cached_property
+    def creatinine_turning_points(self) -> DataFrame:
+        return turning.creatinine_turning_points(self.creatinine_results, self.p)
+
     @cached_property
     def dose_timing(self) -> DataFrame:
         s = self.sources
