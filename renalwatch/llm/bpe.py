@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from os.path import commonprefix
 from struct import pack
@@ -14,21 +15,55 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: How byte-level vocabularies of this kind cut a text into words before merging.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{LN}]+|\s+(?!\S)|\s+"
+#: Letters and digits that the pattern module knows from Unicode 17; the vocabularies' own splitter ends at Unicode 16.
+NEWER = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    "\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    "\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
 #: A border that always parts two words, so that a long text can be encoded piece by piece.
 BORDER = regex.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 1 << 16
 #: New words are encoded together for so many characters of text; encoded words are kept until they take so much memory.
 TOGETHER_CHARS = 1 << 18
-KEPT_BYTES = 80_000_000
+KEPT_BYTES = 24_000_000
+KEPT_PAIRS = 200_000
+
+
+def _split(letters: str, digits: str, both: str) -> str:
+    return WORDS.replace("{LN}", both).replace("{L}", letters).replace("{N}", digits)
+
+
+class Splitter:
+    """Cuts texts into words. Most texts need only the fast pattern for ASCII."""
+
+    def __init__(self) -> None:
+        self.ascii = re.compile(_split("[A-Za-z]", "[0-9]", "A-Za-z0-9"), re.ASCII)
+        self.all = regex.compile(_split(r"\p{L}", r"\p{N}", r"\p{L}\p{N}"))
+        self.newer = re.compile(f"[{NEWER}]")
+        known = [rf"[\p{{{kind}}}--[{NEWER}]]" for kind in "LN"]
+        other = rf"[[^\s\p{{L}}\p{{N}}]||[{NEWER}]]"
+        self.exact = regex.compile(WORDS.replace(r"[^\s{LN}]", other).replace("{L}", known[0]).replace("{N}", known[1]), regex.V1)
+
+    def words(self, text: str) -> list[str]:
+        if text.isascii():
+            return self.ascii.findall(text)
+        return (self.exact if max(text) >= "\u0558" and self.newer.search(text) else self.all).findall(text)
 
 
 class Vocabulary:
-    """Tokens and merges of a ``tokenizer.json`` file.
+    """Tokens and merges of a ``tokenizer.json`` file, as lists by token id.
 
     Such files write each byte as one visible character: printable Latin-1
     characters stand for themselves, the other bytes for code points from
-    256 on.
+    256 on. ``halves`` are the two tokens that a token is merged from, as one
+    number, and ``made_at`` is the rank of that merge (-1 for single bytes).
     """
 
     def __init__(self, source: str) -> None:
@@ -38,19 +73,22 @@ class Vocabulary:
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         tokens = content["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.bytes_of = {i: bytes(map(byte_of.__getitem__, t)) for t, i in tokens.items() if t not in self.special}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
-        self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.special.values()}
-        self.merge_rank: dict[tuple[int, int], int] = {}
-        self.made_at = dict.fromkeys(self.bytes_of, -1)
-        self.halves: dict[int, tuple[int, int]] = {}
+        size = max([*tokens.values(), *self.special.values()]) + 1
+        self.bytes_of = [b""] * size
+        for token, i in tokens.items():
+            if token not in self.special:
+                self.bytes_of[i] = bytes(map(byte_of.__getitem__, token))
+        self.plain = [i for t, i in tokens.items() if t not in self.special]
+        for token, i in self.special.items():
+            self.bytes_of[i] = token.encode()
+        self.merge_rank: dict[int, int] = {}
+        self.made_at, self.halves = [-1] * size, [0] * size
         for rank, pair in enumerate(content["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            made = tokens[left + right]
-            self.merge_rank[tokens[left], tokens[right]] = rank
-            if made not in self.halves:
-                self.halves[made] = tokens[left], tokens[right]
-                self.made_at[made] = rank
+            made, halves = tokens[left + right], tokens[left] << 32 | tokens[right]
+            self.merge_rank[halves] = rank
+            if self.made_at[made] < 0:
+                self.halves[made], self.made_at[made] = halves, rank
 
 
 class WordTrie:
@@ -66,10 +104,10 @@ class WordTrie:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.size_of = {t: len(b) for t, b in vocabulary.bytes_of.items()}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.ending = self._whole_tokens()
+        self.merge_rank, self.made_at, self.halves = vocabulary.merge_rank, vocabulary.made_at, vocabulary.halves
+        self.size_of = [len(b) for b in vocabulary.bytes_of]
+        self.apart: dict[int, bool] = {}
+        self.ending = self._whole_tokens(vocabulary)
 
     def _stay_apart(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge ranked before ``before`` crosses the border of two adjacent tokens.
@@ -78,65 +116,67 @@ class WordTrie:
         at the pair that met at the border meanwhile. Of equal merges the
         left one comes first.
         """
-        v = self.vocabulary
+        made_at, halves, merge_rank = self.made_at, self.halves, self.merge_rank
         left_until = right_until = before
         while True:
-            rank = v.merge_rank.get((left, right))
+            rank = merge_rank.get(left << 32 | right)
             if rank is not None and rank < left_until and rank <= right_until:
                 return False
-            if v.made_at[left] > v.made_at[right]:
-                left_until = v.made_at[left]
-                left = v.halves[left][1]
-            elif v.made_at[right] >= 0:
-                right_until = v.made_at[right]
-                right = v.halves[right][0]
+            if made_at[left] > made_at[right]:
+                left_until = made_at[left]
+                left = halves[left] & 0xFFFFFFFF
+            elif made_at[right] >= 0:
+                right_until = made_at[right]
+                right = halves[right] >> 32
             else:
                 return True
 
-    def _whole_tokens(self) -> dict[bytes, int]:
+    def _whole_tokens(self, vocabulary: Vocabulary) -> dict[bytes, int]:
         """Tokens whose own bytes are encoded as that token, by their bytes.
 
         Endings of tokens that are no such token themselves map to -1, so a
         search for the last token knows when no longer one can match.
         """
-        v = self.vocabulary
-        whole: dict[int, bool] = {}
-        for token in sorted(v.id_of.values(), key=v.made_at.__getitem__):
-            halves = v.halves.get(token)
-            whole[token] = halves is None or (
-                whole[halves[0]] and whole[halves[1]] and self._stay_apart(*halves, before=v.made_at[token])
+        whole = [False] * len(vocabulary.bytes_of)
+        for token in sorted(vocabulary.plain, key=self.made_at.__getitem__):
+            left, right = self.halves[token] >> 32, self.halves[token] & 0xFFFFFFFF
+            whole[token] = self.made_at[token] < 0 or (
+                whole[left] and whole[right] and self._stay_apart(left, right, before=self.made_at[token])
             )
-        tokens = {v.bytes_of[t]: t for t, is_whole in whole.items() if is_whole}
-        endings = {b[i:]: -1 for b in tokens for i in range(1, len(b))}
-        return endings | tokens
+        tokens = {vocabulary.bytes_of[t]: t for t in vocabulary.plain if whole[t]}
+        return {b[i:]: -1 for b in tokens for i in range(1, len(b))} | tokens
 
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """Last token of ``word[:end]``; ``last`` holds those of all shorter beginnings."""
+    def _follow(self, word: bytes, last: list[int]) -> None:
+        """Add the last token of each further beginning of ``word`` to those in ``last``."""
         ending, apart = self.ending, self.apart
-        for start in range(end - 1, -1, -1):
-            token = ending.get(word[start:end])
-            if token is None:
-                break
-            if token < 0:
-                continue
-            if start == 0:
-                return token
-            pair = last[start], token
-            fits = apart.get(pair)
-            if fits is None:
-                fits = apart[pair] = self._stay_apart(*pair)
-            if fits:
-                return token
-        raise ValueError("the vocabulary lacks a byte")
+        for end in range(len(last), len(word) + 1):
+            for start in range(end - 1, -1, -1):
+                token = ending.get(word[start:end])
+                if token is None:
+                    raise ValueError("the vocabulary lacks a byte")
+                if token < 0:
+                    continue
+                if start == 0:
+                    break
+                pair = last[start] << 32 | token
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = apart[pair] = self._stay_apart(last[start], token)
+                if fits:
+                    break
+            last.append(token)
 
     def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each of the distinct words with its tokens, in depth-first order."""
         path, last = b"", [-1]  # the node reached, and the last token of every node on the way
         for word in sorted(words):
-            shared = len(commonprefix((path, word)))
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_token(word, end, last))
+            shared = 1
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared:]
+            self._follow(word, last)
             path = word
             tokens, end = [], len(word)
             while end:
@@ -156,13 +196,14 @@ def _pieces(text: str) -> Iterator[str]:
 class Encoder:
     """Texts to packed token ids, word by word."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.trie = WordTrie(vocabulary)
-        self.words = regex.compile(WORDS)
-        self.special = {t: pack("<I", i) for t, i in vocabulary.special.items()}
+    def __init__(self, trie: WordTrie, special: dict[str, int]) -> None:
+        self.trie = trie
+        self.splitter = Splitter()
+        self.special = {t: pack("<I", i) for t, i in special.items()}
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.cut = regex.compile(f"({'|'.join(names)})") if names else None
-        self.packed = dict(self.special)
+        #: Encoded words in use, and those of the time before, which are taken over when they come up again.
+        self.packed, self.older = dict(self.special), {}
         self.kept = 0
 
     def _words(self, text: str) -> Iterator[list[str]]:
@@ -171,15 +212,20 @@ class Encoder:
             if i % 2:
                 yield [part]
             else:
-                yield from map(self.words.findall, _pieces(part))
+                yield from map(self.splitter.words, _pieces(part))
 
     def _learn(self, words: set[str]) -> None:
         """Encode the words that are not known yet."""
         if self.kept > KEPT_BYTES:
-            self.packed = dict(self.special)
-            self.trie.apart.clear()
+            self.packed, self.older = dict(self.special), self.packed
             self.kept = 0
-        for word, tokens in self.trie.encode(w.encode() for w in words if w not in self.packed):
+        if len(self.trie.apart) > KEPT_PAIRS:
+            self.trie.apart.clear()
+        new = words.difference(self.packed)
+        for word in new.intersection(self.older):
+            self.packed[word] = self.older[word]
+            self.kept += 200 + len(word)
+        for word, tokens in self.trie.encode(w.encode() for w in new.difference(self.older)):
             self.packed[word.decode()] = pack("<%dI" % len(tokens), *tokens)
             self.kept += 200 + len(word) + 4 * len(tokens)
 
@@ -189,7 +235,7 @@ class Encoder:
         size = 0
 
         def write() -> None:
-            self._learn({w for words in waiting if words for w in words})
+            self._learn(set().union(*filter(None, waiting)))
             for words in waiting:
                 if words is None:
                     ends.append(len(ids))
@@ -209,19 +255,24 @@ class Encoder:
         return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(np.array(ends, "<i4")), pa.py_buffer(ids)])
 
 
+def _read(vocabulary_path: str) -> Vocabulary:
+    with open(vocabulary_path, encoding="utf-8") as f:
+        return Vocabulary(f.read())
+
+
 def encoded(text: Column, vocabulary_path: str) -> Column:
     """Token ids of each text, packed as little-endian unsigned 32-bit integers.
 
     NULL is encoded as an empty text. Special tokens written out in a text
     become their ids. The vocabulary is a byte-level BPE ``tokenizer.json``,
-    read where the job is started and sent along with the function.
+    read where the job is started; its tables are sent along with the function.
     """
-    with open(vocabulary_path, encoding="utf-8") as f:
-        source = f.read()
+    vocabulary = _read(vocabulary_path)
+    trie, special = WordTrie(vocabulary), vocabulary.special
 
     @F.arrow_udf("binary")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(source))
+        encoder = Encoder(trie, special)
         for texts in batches:
             yield encoder.encode(t.as_py() or "" for t in texts)
 
@@ -233,13 +284,10 @@ def decoded(ids: Column, vocabulary_path: str) -> Column:
 
     Bytes that form no character (ids cut within one) become U+FFFD.
     """
-    with open(vocabulary_path, encoding="utf-8") as f:
-        source = f.read()
+    bytes_of = _read(vocabulary_path).bytes_of
 
     @F.arrow_udf("string")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = Vocabulary(source).bytes_of
-
         def text_of(packed: bytes) -> str:
             parts = (np.frombuffer(packed[i : i + PIECE_CHARS], "<u4").tolist() for i in range(0, len(packed), PIECE_CHARS))
             return b"".join(b"".join(map(bytes_of.__getitem__, ids)) for ids in parts).decode(errors="replace")
