@@ -137,11 +137,13 @@ class LanguageModel:
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from a bounded sample of rows with text and language.
 
-    Takes ``SAMPLE_TEXTS`` different beginnings of texts of every language,
-    chosen by their hash. Copies count once, so a language that is mostly
-    copies is learned from all it has.
+    Takes ``SAMPLE_TEXTS`` different passages of texts of every language, chosen
+    by their hash. A passage begins anywhere in its text, at a place that
+    follows from the text's hash, so texts with the same opening differ. Copies
+    count once, so a language that is mostly copies is learned from all it has.
     """
-    rows = labelled.select(F.expr(f"substring(`{text_col}`, 1, {SAMPLE_CHARS})").alias("text"), F.col(lang_col).alias("lang")).where(
+    place = f"cast(pmod(xxhash64(`{text_col}`), greatest(length(`{text_col}`) - {SAMPLE_CHARS}, 0) + 1) as int) + 1"
+    rows = labelled.select(F.expr(f"substring(`{text_col}`, {place}, {SAMPLE_CHARS})").alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
     rows = rows.withColumn("at", F.xxhash64("text"))

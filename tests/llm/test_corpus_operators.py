@@ -70,11 +70,23 @@ def test_long_texts_are_encoded_in_pieces(monkeypatch):
     monkeypatch.setattr(bpe, "KEPT_BYTES", 3000)
     library = Tokenizer.from_file(VOCABULARY)
     texts = ["it's  two   spaces \n and\u00a0 more <|endoftext|> they're 12 345 \t x ! ?" * 9, "", "w" * 50, " a b" * 40 + "  "]
-    encoder = bpe.Encoder(bpe.Vocabulary(Path(VOCABULARY).read_text(encoding="utf-8")))
+    vocabulary = bpe.Vocabulary(Path(VOCABULARY).read_text(encoding="utf-8"))
+    encoder = bpe.Encoder(bpe.WordTrie(vocabulary), vocabulary.special)
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert np.frombuffer(ids.as_py(), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_every_character_is_split_as_in_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(VOCABULARY).pre_tokenizer
+    splitter = bpe.Splitter()
+    points = [c for c in range(0x40000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(points), 2000):
+        text = "".join(f"a{chr(c)}1{chr(c)}!{chr(c)}{chr(c)} {chr(c)}" for c in points[start : start + 2000])
+        assert [text[a:b] for _, (a, b) in library.pre_tokenize_str(text)] == splitter.words(text)
+
+
 def test_encoding_equals_the_tokenizers_library(spark, odd):
     from tokenizers import Tokenizer
 
@@ -185,7 +197,8 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     vectors[5] = vectors[4]
     odd_ones = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
     rows = [(i, v) for i, v in enumerate([*vectors.tolist(), *odd_ones])]
-    found = by_id(embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vec_id")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = by_id(embedding_dedup.near_duplicates(table, blocks=8), "vec_id")
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     near = unit @ unit.T >= 0.95
     assert [found[i]["n_links"] for i in range(120)] == (near.sum(axis=1) - 1).tolist()
@@ -256,3 +269,27 @@ def test_empty_tables(odd):
     assert mixing.mix(none, mixing.repeating_weights(none, (1,))).count() == 0
     assert personal_data.find(none).count() == 0
     assert licenses.find(none).count() == 0
+
+
+def test_texts_with_the_same_opening_tell_languages_apart(spark):
+    # Made up: two languages of different words behind one opening of 600 characters.
+    rng = np.random.default_rng(2)
+    spoken = {"aa": ["kala", "meri", "tuuli"], "bb": ["strom", "brzeg", "chleb"]}
+    rows = [("same words here " * 40 + " ".join(rng.choice(w, 300)), lang) for lang, w in spoken.items() for _ in range(40)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([(" ".join(w * 3), lang) for lang, w in spoken.items()], "text string, lang string")
+    assert asked.where(language.language(F.col("text"), model)["lang"] != F.col("lang")).count() == 0
+
+
+def test_close_vectors_are_nearly_all_found(spark):
+    """Made-up pairs with a cosine just above the threshold, among vectors of all directions."""
+    rng = np.random.default_rng(4)
+    first = rng.standard_normal((600, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    side = rng.standard_normal((600, 64))
+    side -= np.einsum("ij,ij->i", side, first)[:, None] * first
+    second = 0.951 * first + np.sqrt(1 - 0.951**2) * side / np.linalg.norm(side, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95)
+    linked = {r["vec_id"]: r["component_id"] for r in found.where("n_links > 0").collect()}
+    assert all(c == i % 600 for i, c in linked.items()) and len(linked) >= 0.95 * 1200
