@@ -123,6 +123,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *(c.alias(n) for n, c in counts.items()),
+        F.expr("cast(size(filter(found, s -> s.kind = 'secret')) as long)").alias("n_secret"),
         F.expr(f"sha2({listed('known')}, 256)").alias("base_sha256"),
         F.expr(listed("array_sort(concat(known, found))")).alias("spans"),
     )

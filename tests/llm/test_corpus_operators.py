@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against plain versions of the same rules."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -262,6 +263,42 @@ def test_grouped_and_neighbouring_identifiers_are_found(spark):
         assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[i]["found"]] == further[text]
 
 
+def plain_spans(text):
+    """Well-formed identifiers, found match by match."""
+    digits = lambda v: [int(c) for c in v if c.isdigit()]
+    luhn = lambda d: sum(d[-1::-2]) + sum(sum(divmod(2 * x, 10)) for x in d[-2::-2])
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v)) % 10 == 0),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    ]
+    found = [(m.start(), i, m.end(), k) for i, (k, p, ok) in enumerate(rules) for m in re.finditer(p, text) if ok(m[0])]
+    return sorted(found)
+
+
+def test_well_formed_identifiers_equal_a_plain_search(spark):
+    """Made-up texts of digits and signs, among them one with very many numbers."""
+    rng = np.random.default_rng(5)
+    parts = ["1", "42", "255", "256", ".", ".", "-", " ", " ", "+", "@", "a", "é", "😀", "(", ")", "4111111111111111", "x@y.z", "+49 30 1234567", "10.0.0.7"]
+    texts = ["".join(rng.choice(parts, int(n))) for n in rng.integers(0, 90, 400)]
+    texts.append(" ".join(f"é {i % 256}.1.2.3 n{i}, {i * 7919}" for i in range(30_000)))
+    found = by_id(personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        known = [tuple(s) for s in found[i]["known"]]
+        assert known == plain_spans(text)
+        assert all(f["end"] <= k[0] or k[2] <= f["start"] for f in found[i]["found"][:50] for k in known)
+
+
+def test_secrets_are_known_by_name_and_found_by_context(spark):
+    # Made-up credentials; the last two are too short to be known and stand where known ones do.
+    values = [f"{i}f3a9c77be01d42{i}aa90cc17" for i in range(10, 30)] + ["hunter2024", "xyz-98765"]
+    texts = [f'some words token = "{v}"## more' for v in values[:-1]] + [f"token={values[-1]}", "commit 0f3a9c77be01d4290aa90cc17f"]
+    found = by_id(personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    spans = [[(s["kind"], text[s["start"] : s["end"]]) for s in found[i]["found"]] for i, text in enumerate(texts)]
+    assert spans == [[("secret", v)] for v in values] + [[]]
+
+
 def test_empty_tables(odd):
     none = odd.limit(0)
     assert simhash.near_duplicates(none).count() == 0
