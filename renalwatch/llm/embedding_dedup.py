@@ -1,7 +1,8 @@
-"""Near-duplicate embeddings by a pigeonhole join over subspaces."""
+"""Near-duplicate embeddings, by comparing all of them or those that meet in a subspace."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,17 +13,49 @@ from pyspark.sql import functions as F
 from renalwatch.llm.groups import connected_components, joined_per_key, paired_parts
 from renalwatch.llm.lineage import stored
 
-#: Vectors of one part of a cell, so that a task compares at most two parts.
-PART_ROWS = 20_000
+#: Vectors, and numbers in them, of one part of a cell, so that a task compares at most two parts.
+PART_ROWS, PART_NUMBERS = 20_000, 1 << 21
 #: Rows compared at once and candidate pairs checked at once within a task.
 _CHUNK, _PAIRS = 512, 50_000
 #: Rows of a cell where vectors point in all directions.
 CELL_ROWS = 256
-#: Share of the pairs just at the threshold that may be missed.
-MISSED = 0.02
 
 
-class Subspaces:
+class AllPairs:
+    """Every vector is compared with every other, so that no link is missed.
+
+    Single precision leaves out what is clearly too far apart. Its error on a
+    product of unit vectors is at most their width times the rounding of one
+    number, so whatever comes that close to the threshold is checked in double precision.
+    """
+
+    def __init__(self, width: int, threshold: float) -> None:
+        self.threshold = threshold
+        self.surely = threshold - (width + 8) * float(np.finfo(np.float32).eps)
+
+    def unit(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+
+    def pairs(self, block: int, vectors: np.ndarray, home: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator:
+        """Linked pairs of rows, one from ``left`` and one from ``right``."""
+        unit = self.unit(vectors)
+        ours, theirs = unit[left].astype(np.float32), unit[right].astype(np.float32)
+        for start in range(0, len(left), _CHUNK):
+            rows = left[start : start + _CHUNK]
+            skipped = start if left is right else 0
+            products = ours[start : start + _CHUNK] @ theirs[skipped:].T
+            if left is right:
+                products[np.tril_indices(len(rows), 0, products.shape[1])] = -2
+            (some,) = np.nonzero(products.max(axis=1, initial=-2) >= self.surely)
+            first, second = np.nonzero(products[some] >= self.surely)
+            for at in range(0, len(first), _PAIRS):
+                a, b = rows[some[first[at : at + _PAIRS]]], right[skipped + second[at : at + _PAIRS]]
+                found = np.einsum("ij,ij->i", unit[a], unit[b]) >= self.threshold
+                yield a[found], b[found]
+
+
+class Subspaces(AllPairs):
     """Rotated unit vectors cut into blocks of coordinates, each with its share of the squared distance.
 
     Unit vectors with a cosine of at least ``threshold`` are at most
@@ -38,10 +71,6 @@ class Subspaces:
         self.budget = (2 - 2 * threshold) * (self.ends - self.starts) / width + 1e-12
         self.rotation, _ = np.linalg.qr(np.random.default_rng(5).standard_normal((width, width)))
 
-    def unit(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
-
     def cells(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
         """(block, rows, their cells, at home): cells are slabs of the block's first coordinate.
 
@@ -85,15 +114,15 @@ class Orthants(Subspaces):
     Two vectors meet in a block where their signs agree, which leaves out
     nearly all other pairs. Close vectors agree in a block with a known
     chance, so there are as many blocks, over several rotations, as it takes
-    to miss no more than ``MISSED`` of the pairs at the threshold itself, and
+    to miss no more than the share ``missed`` of the pairs at the threshold itself, and
     fewer of closer ones. Larger tables get wider blocks, so that a cell keeps about ``CELL_ROWS`` rows.
     """
 
-    def __init__(self, width: int, rows: int, threshold: float) -> None:
+    def __init__(self, width: int, rows: int, threshold: float, missed: float) -> None:
         self.threshold = threshold
         self.bits = int(np.clip(np.log2(max(rows, 1) / CELL_ROWS), 4, min(width, 30))) if width > 4 else width
         agree = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** self.bits
-        self.blocks = int(np.ceil(np.log(MISSED) / np.log1p(-agree))) if agree < 1 else 1
+        self.blocks = int(np.ceil(np.log(missed) / np.log1p(-agree))) if agree < 1 else 1
         random = np.random.default_rng(5)
         turns = -(-self.blocks // max(width // self.bits, 1))
         used = width // self.bits * self.bits
@@ -143,7 +172,21 @@ def _placed(rows: DataFrame, ways: Callable[[int], Subspaces]) -> DataFrame:
     return rows.mapInArrow(place, f"{rows._jdf.schema().toDDL()}, block int, cell long, home boolean")
 
 
-def _links(placed: DataFrame, ways: Callable[[int], Subspaces]) -> DataFrame:
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels of rows once ``a`` and ``b`` are linked: each is the smallest row of its group."""
+    while len(a):
+        one, other = label[a], label[b]
+        apart = one != other
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        leads_to = np.arange(len(label))
+        np.minimum.at(leads_to, np.maximum(one, other), np.minimum(one, other))
+        while (leads_to[leads_to] != leads_to).any():
+            leads_to = leads_to[leads_to]
+        label = leads_to[label]
+    return label
+
+
+def _links(placed: DataFrame, ways: Callable[[int], AllPairs]) -> DataFrame:
     """Per task and vector: rows linked to it, and a vector that stands for all it is linked with there."""
 
     def compare(group: pa.Table) -> pa.Table:
@@ -159,23 +202,20 @@ def _links(placed: DataFrame, ways: Callable[[int], Subspaces]) -> DataFrame:
         for a, b in ways(width).pairs(block, vectors, home, left, right):
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            cuts = np.nonzero(np.diff(a))[0] + 1
-            for row, others in zip(a[np.r_[0, cuts]] if len(a) else [], np.split(b, cuts)):
-                labels = np.unique(np.append(label[others], label[row]))
-                if len(labels) > 1:
-                    label[np.isin(label, labels)] = labels[0]
+            label = _joined(label, a, b)
         linked = links > 0
         return pa.table({"id": ids[linked], "links": links[linked], "near": ids[label[linked]]})
 
-    return placed.groupBy("width", "block", "cell", "left_part", "right_part").applyInArrow(
-        compare, "id long, links long, near long"
-    )
+    # Dealt anew, since all pairs of parts of a cell may still be in one task.
+    keys = ["width", "block", "cell", "left_part", "right_part"]
+    return placed.repartition(*keys).groupBy(*keys).applyInArrow(compare, "id long, links long, near long")
 
 
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = 0.95,
     blocks: int | None = None,
+    missed: float = 0.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -188,11 +228,13 @@ def near_duplicates(
     vectors of different lengths, are not linked. Other columns are ignored.
 
     Equal vectors are compared as one row with its number of copies. By
-    default vectors meet in the ranges of ``Orthants``, which finds all but a
-    few in a hundred of the pairs just at the threshold. With a number of
-    ``blocks`` every link is found: each block is joined by ranges of its first
-    coordinate (``Subspaces``), at a cost that grows with the square of the
-    table. Each pair in reach is checked on the whole vectors. A pair counts in the first block
+    default every link is found, since all vectors are compared
+    (``AllPairs``), part by part; the cost grows with the square of the
+    table. So it does with a number of ``blocks``, each joined by ranges of
+    its first coordinate (``Subspaces``). For a table too large for that,
+    ``missed`` allows that share of the pairs just at the threshold to be
+    missed, and vectors only meet in the ranges of ``Orthants``. Each pair
+    in reach is checked on the whole vectors. A pair counts in the first block
     that finds it, so tasks return counts and one link per vector instead
     of pairs, however many close copies a group has.
     """
@@ -207,15 +249,26 @@ def near_duplicates(
         rows.where("valid").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     ).select("id", "vector", "copies", F.size("vector").alias("width"))
     count = distinct.count()
-    made: dict[int, Subspaces] = {}  # kept by each task, since many cells are small
+    made: dict[int, AllPairs] = {}  # kept by each task, since many cells are small
 
-    def ways(width: int) -> Subspaces:
+    def ways(width: int) -> AllPairs:
         if width not in made:
-            made[width] = Subspaces(width, blocks, threshold) if blocks else Orthants(width, count, threshold)
+            if blocks:
+                made[width] = Subspaces(width, blocks, threshold)
+            else:
+                made[width] = Orthants(width, count, threshold, missed) if missed else AllPairs(width, threshold)
         return made[width]
 
-    placed = paired_parts(_placed(distinct, ways), ["width", "block", "cell"], "id", PART_ROWS)
-    links = stored(_links(placed, ways))
+    most = PART_ROWS
+    if blocks or missed:
+        placed = _placed(distinct, ways)
+    else:
+        placed = distinct.selectExpr("*", "0 AS block", "0L AS cell", "true AS home")
+        # A small table is still cut into parts whose pairs keep all cores busy.
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        most = min(most, max(-(-count // math.ceil(math.sqrt(2 * cores))), _CHUNK))
+    limit = f"least({most}, greatest({PART_NUMBERS} div width, 1))"
+    links = stored(_links(paired_parts(placed, ["width", "block", "cell"], "id", limit), ways))
     components = connected_components(links.select("id", "near"))
     per_vector = (
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -18,11 +18,11 @@ def joined_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str] | str) -
     return rows.join(per_key.hint("rebalance"), keys)
 
 
-def paired_parts(rows: DataFrame, keys: list[str], split_by: str, limit: int) -> DataFrame:
+def paired_parts(rows: DataFrame, keys: list[str], split_by: str, limit: int | str) -> DataFrame:
     """Deal the rows of each key to tasks in which every two rows of a key meet once.
 
     A key's rows are cut by a hash of ``split_by`` into parts of about
-    ``limit`` rows. Columns ``left_part`` and ``right_part`` name a pair of
+    ``limit`` rows (a number, or an expression over the keys). Columns ``left_part`` and ``right_part`` name a pair of
     parts and ``part`` the row's own, so grouping by the keys and the pair
     bounds what a task holds however many rows share a key. Keys with a
     single row are left out: nothing can match there.

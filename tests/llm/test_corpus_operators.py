@@ -330,3 +330,33 @@ def test_close_vectors_are_nearly_all_found(spark):
     found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95)
     linked = {r["vec_id"]: r["component_id"] for r in found.where("n_links > 0").collect()}
     assert all(c == i % 600 for i, c in linked.items()) and len(linked) >= 0.95 * 1200
+
+
+def test_no_vector_at_the_threshold_is_missed(spark, monkeypatch):
+    """Made-up pairs with a cosine just above or just below the threshold, some of them copied."""
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 700)
+    rng = np.random.default_rng(8)
+    first = rng.standard_normal((1500, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    side = rng.standard_normal((1500, 64))
+    side -= np.einsum("ij,ij->i", side, first)[:, None] * first
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    cosine = np.where(np.arange(1500) % 3, 0.95 + 1e-9, 0.95 - 1e-9)[:, None]
+    second = cosine * first + np.sqrt(1 - cosine**2) * side
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second, first[:30]]))]
+    found = by_id(embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95), "vec_id")
+    assert len(found) == 3030
+    for i in range(1500):
+        linked, copies = i % 3 > 0, int(i < 30)
+        assert (found[i]["n_links"], found[i]["component_id"]) == (linked + copies, i)
+        assert (found[1500 + i]["n_links"], found[1500 + i]["component_id"]) == (linked * (1 + copies), i if linked else 1500 + i)
+
+
+def test_vectors_may_meet_by_their_signs_only(spark):
+    """Made-up pairs of close vectors, of which a small share may be missed."""
+    first = np.random.default_rng(9).standard_normal((400, 64))
+    second = first + 0.05 * np.random.default_rng(10).standard_normal((400, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    linked = embedding_dedup.near_duplicates(table, 0.95, missed=0.02).where("n_links = 1 and component_id = vec_id % 400").count()
+    assert linked >= 0.98 * 800
