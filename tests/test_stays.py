@@ -59,6 +59,13 @@ def test_contacts_equal_a_comparison_of_all_stays(spark, hospital):
     assert {(*r[:3], round(r[3], 6)) for r in got} == want and len(got) == len(want) > 10
 
 
+def test_pairs_of_contacts_are_not_shuffled(spark, hospital):
+    stays, events, labs, _ = hospital
+    contacts = Relations(sources(spark, encounter=stays, location_event=events, lab_result=labs), Params()).mrsa_contacts
+    plan = contacts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(unit" in plan and "hashpartitioning(mrsa_encounter_key" not in plan
+
+
 def test_spells_join_stays_that_share_an_instant(spark):
     stays = [
         (1, 7, jan(1), jan(10)),
