@@ -16,8 +16,12 @@ Alerts go one step further: after each batch, the injury rule is rerun for
 the encounters that batch touched, from all partials stored so far, and the
 new row (or its absence) is appended under the batch id. The current alert
 of an encounter is its row from the latest batch that touched it. Alert
-partials are stored in encounter hash buckets, so a batch reads back only
-the buckets of the encounters it touched.
+partials are stored in order of encounter hash buckets, so a batch skips
+what is stored for other buckets than those of the encounters it touched.
+
+A batch takes files up to a size, not one file, and leaves one folder per
+kind of partials. Each batch looks through the folders of all earlier ones,
+so their number must follow the volume of the input, not its number of files.
 """
 
 from __future__ import annotations
@@ -36,7 +40,9 @@ KEY = "encounter_key"
 
 # Version of the stored partials and of the rules behind them, to be raised with either; part of every stream folder name so a
 # changed layout never resumes from folders written by an older one.
-LAYOUT = "4"
+LAYOUT = "5"
+# Input files of one table taken together in a batch; a larger file comes alone.
+BATCH_BYTES = 1 << 30
 
 DOSE_PARTIALS = T.StructType([
     T.StructField(KEY, T.LongType()),
@@ -66,9 +72,10 @@ def stream_root(
     return state_folder(spark, f"{base.rstrip('/')}/streams/{query}/{made_by}", source_files(spark, source_dir, *facts))
 
 
-def read_stream(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """A file stream of one source table: the Parquet files in ``landing_dir``
-    named ``<table>*.parquet``, taken oldest first, conformed on read. Where
+    named ``<table>*.parquet``, taken oldest first, up to ``BATCH_BYTES`` at a
+    time, conformed on read. Where
     ``<table>.parquet`` is a folder, the files in it are the stream."""
     pattern = f"{table}*.parquet"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{landing_dir.rstrip('/')}/{table}.parquet")
@@ -79,7 +86,7 @@ def read_stream(spark: SparkSession, landing_dir: str, table: str, files_per_bat
     raw = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(landing_dir)
     )
     return conform(raw, table)
@@ -111,14 +118,15 @@ BUCKET = f"pmod(xxhash64({KEY}), {BUCKETS})"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, bucketed: bool = False) -> None:
-    w = df.selectExpr("*", f"{BUCKET} AS bucket").write.partitionBy("bucket") if bucketed else df.write
-    w.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    if bucketed:
+        df = df.selectExpr("*", f"CAST({BUCKET} AS INT) AS bucket").repartition("bucket").sortWithinPartitions("bucket")
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-    """Stored partials of the given buckets only (the folders of other buckets
-    are pruned before any file is opened)."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    """Stored partials of the given buckets only (files are sorted by bucket, so
+    stretches without any of them are skipped)."""
+    full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
     try:
         df = spark.read.schema(full).parquet(path)
     except Exception as exc:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from golden import MED_ADMIN, LAB_RESULT, sources
 from renalwatch import Params, Relations
 from renalwatch.sources.schemas import struct
@@ -10,6 +11,11 @@ from renalwatch.streaming.incremental import InjuryStore, merge_batches
 from pyspark.sql import functions as F
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(continuous, "BATCH_BYTES", 1)
+
+
 def rows(df):
     return sorted(map(repr, (tuple(r) for r in df.collect())))
 
@@ -77,6 +83,19 @@ def test_alert_stream_combines_one_day_across_batches(spark, scratch):
     assert rows(got) == want and len(want) > 0
 
 
+def test_small_files_share_a_batch_and_its_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(continuous, "BATCH_BYTES", 1 << 30)
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    land(spark, landing, "med_admin", [[r] for r in MED_ADMIN])
+    land(spark, landing, "lab_result", [[r] for r in LAB_RESULT])
+    src = sources(spark)
+    got = continuous.aki_alert_stream(spark, landing, src.medication, src.lab_component, state, Params())
+    assert rows(got) == rows(Relations(src, Params()).aki_events)
+    for stored in ("alerts", "partials/doses", "partials/labs"):
+        folders = [f for f, _, files in os.walk(f"{state}/{stored}") if any(n.endswith(".parquet") for n in files)]
+        assert folders == [f"{state}/{stored}/batch_id=0"]
+
+
 def test_stream_of_folder_tables_follows_changed_files(spark, scratch, monkeypatch):
     from golden import sources
     from renalwatch import jobs
