Incremental merge: read the arrived rows once, not once per batch

Symptom: incremental_aki_merge read the whole dose and lab tables again for each of its ten batches.
Evidence: 11.6 million rows read, 409 stages and 95 s of JVM CPU for a merge of 0.007 GB; of 0.065 GB, 115.6 million rows and 193 s.
Fix: merge_batches first deals the rows of all batches still to merge to a folder per batch, reads only that folder in each merge and removes it at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1165 -> 819 s, shuffle 1.11 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 1.75 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 105 -> 403 MB; at 6 GB of input CPU 2887 -> 2599 s, shuffle 9.18 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 37.34 -> 10.49 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 651 -> 705 MB; with hot keys, at 1 GB of input CPU 1130 -> 816 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 1.68 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 105 -> 403 MB.

@@ -25,6 +25,11 @@ def _found(df: DataFrame, table: str) -> list[tuple[Column, StructField | None]]
     return [(c, next((present[_normal(s)] for s in c.spellings if _normal(s) in present), None)) for c in SOURCES[table]]
 
 
+def declared_names(df: DataFrame, table: str) -> list[str]:
+    """The names, in backticks, under which ``df`` holds the declared columns of ``table``."""
+    return [f"`{f.name}`" for _, f in _found(df, table) if f is not None]
+
+
 def _checked_cast(field: StructField, target: DataType, table: str) -> str:
     """SQL: the value cast to the declared type; one that doesn't fit fails the job."""
     name, kind = f"`{field.name}`", target.simpleString()

@@ -18,6 +18,7 @@ is simply run again on restart, and ``next_batch`` tells where to resume.
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from renalwatch.config import DEFAULT, Params
 from renalwatch.plans import exposure, injury
-from renalwatch.sources.reader import conform
+from renalwatch.sources.reader import conform, declared_names
 from renalwatch.sources.schemas import struct
 from renalwatch.streaming.continuous import (
     BUCKET, BUCKETS, DOSE_PARTIALS, LAB_PARTIALS, combine_dose_partials, dose_partials,
@@ -172,11 +173,25 @@ class InjuryStore:
 
 def merge_batches(store: InjuryStore, doses: DataFrame, labs: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Merge every batch of ``doses`` and ``labs`` (tagged by ``batch_col``) in
-    order, resuming after the last merged batch, and return the stored injuries."""
-    ids = sorted({r[0] for r in doses.select(batch_col).union(labs.select(batch_col)).distinct().collect()})
-    done = store.merged_batches()
-    for b in ids:
-        if b in done:
-            continue
-        store.merge(b, doses.where(F.col(batch_col) == b).drop(batch_col), labs.where(F.col(batch_col) == b).drop(batch_col))
+    order, resuming after the last merged batch, and return the stored injuries.
+
+    Picking one batch may take reading all rows, so those of the batches to
+    merge are first dealt to a folder per batch, which is removed at the end.
+    """
+    landing = f"{store.root}/landing/{uuid4().hex}"
+    fs, folder, jvm = _fs(store.spark, landing)
+    merged = F.coalesce(F.col(batch_col).isin(store.merged_batches()), F.lit(False))
+    ids, landed = set(), []
+    try:
+        for table, rows in (("med_admin", doses), ("lab_result", labs)):
+            path = f"{landing}/{table}"
+            arrived = rows.where(~merged).select(*declared_names(rows, table), batch_col)
+            arrived.write.partitionBy(batch_col).parquet(path)
+            landed.append(store.spark.read.schema(arrived.schema).parquet(path))
+            names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if s.isDirectory()]
+            ids |= {int(n.removeprefix(f"{batch_col}=")) for n in names}
+        for b in sorted(ids):
+            store.merge(b, *(rows.where(F.col(batch_col) == b).drop(batch_col) for rows in landed))
+    finally:
+        fs.delete(folder, True)
     return store.aki_events()

@@ -1,6 +1,7 @@
 """Streams and merged batches end equal to the batch relations."""
 
 import os
+import re
 
 import pytest
 from golden import MED_ADMIN, LAB_RESULT, sources
@@ -65,6 +66,37 @@ def test_incremental_merge_replay_and_resume(spark, scratch):
     assert rows(store.episodes()) == rows(Relations(src, Params()).exposure_episodes)
 
 
+def test_each_batch_reads_only_its_own_rows(spark, scratch, monkeypatch):
+    src = sources(spark)
+    tagged = {}
+    for table, day in (("med_admin", "admin_ts"), ("lab_result", "result_ts")):
+        src.table(table).withColumn("batch_id", F.when(F.dayofmonth(day) <= 3, 1).otherwise(2)).write.parquet(f"{scratch}/source/{table}")
+        tagged[table] = spark.read.parquet(f"{scratch}/source/{table}")
+    read, merge = {}, InjuryStore.merge
+
+    def seen(store, batch_id, doses, labs):
+        read[batch_id] = [t._jdf.queryExecution().executedPlan().toString() for t in (doses, labs)]
+        merge(store, batch_id, doses, labs)
+
+    monkeypatch.setattr(InjuryStore, "merge", seen)
+    store = InjuryStore(spark, f"{scratch}/state", src.medication, src.lab_component, Params())
+    got = merge_batches(store, tagged["med_admin"], tagged["lab_result"])
+    assert rows(got) == rows(Relations(src, Params()).aki_events)
+    for batch_id in (1, 2):
+        assert all(re.search(rf"PartitionFilters: \[[^]]*\(batch_id#\d+ = {batch_id}\)", plan) for plan in read[batch_id])
+    assert os.listdir(f"{scratch}/state/landing") == []
+
+
+def test_merge_of_nothing_and_of_rows_without_a_batch(spark, scratch):
+    src = sources(spark)
+    store = InjuryStore(spark, scratch, src.medication, src.lab_component, Params())
+    doses, labs = (t.withColumn("batch_id", F.lit(1)) for t in (src.med_admin, src.lab_result))
+    assert merge_batches(store, doses.where("false"), labs.where("false")).count() == 0 and store.next_batch() == 1
+    with pytest.raises((TypeError, ValueError)):
+        merge_batches(store, doses, labs.withColumn("batch_id", F.expr("if(encounter_key = 1, 1, null)")))
+    assert store.next_batch() == 1
+
+
 def test_alert_stream_combines_one_day_across_batches(spark, scratch):
     # Made-up extra results on days that already have one, landing last and
     # one file per row, so a day's lowest and highest values come from
