Personal data: search texts with cheaper patterns

Symptom: op1_personal_data spent most of its time on texts that hold few identifiers.
Evidence: 766 s of JVM CPU on 0.51 GB, 752 s of them in the stage that searches the texts. The pattern for words with digits took most of it: Java tries the ranges of a character class in turn, for every character, and each text was searched twice even if it held no match.
Fix: the classes that meet every character list their characters, which Java looks up in a table; the pattern for IP addresses looks for a digit first; a text without a match is searched once. The matches are the same.
Effect: at 0.6 GB of input CPU 822 -> 395 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7798 -> 1769 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 176 -> 44 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 412 -> 264 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -9,14 +9,15 @@ from renalwatch.llm.groups import joined_per_key
 from renalwatch.llm.lineage import stored
 
 #: What each kind looks like, and what a match must fulfil besides. A match can only begin where a run of its
-#: characters does or where the last match ended (\G), so long runs are read once.
+#: characters does or where the last match ended (\G), so long runs are read once. A pattern that has to look back at every
+#: place looks ahead for a digit first, since most places have none.
 KINDS = {
     "email": (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "true",
     ),
     "ip": (
-        r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         "forall(split(value, '[.]'), p -> length(ltrim('0', p)) <= 3 and cast(right(p, 3) as int) <= 255)",
     ),
     "card": (
@@ -28,14 +29,17 @@ KINDS = {
         "length(regexp_replace(value, '[^0-9]', '')) between 9 and 15",
     ),
 }
+#: Blanks and digits one by one: these classes meet every character of a text, and Java looks listed characters up in a
+#: table but tries ranges in turn.
+_BLANKS, _DIGITS = r"\x20\x09\x0A\x0B\x0C\x0D", "0123456789"
 #: Digit groups joined by a space, brackets or hyphens, up to a word's end; a longer run of digits stands alone.
 _GROUPS = (
     r"[+(\[{<\"]*+[0-9]{1,6}+(?:(?=[ ()\[\]-]) ?[()\[\]-]{0,2} ?[0-9]{2,8}+){1,9}"
     r"(?=[.,;:!?)\]}>\"]*+(?:[\x20\x09-\x0D]|\z))"
 )
 #: These groups or any word with a digit or an at sign may be an identifier; it counts with four digits or an at sign.
-#: Either begins behind a blank or an equals sign.
-_CANDIDATE = rf"(?<![^\x20\x09-\x0D=])(?:{_GROUPS}|[^\x20\x09-\x0D0-9@=]*+[0-9@][^\x20\x09-\x0D]*+)"
+#: Either begins a text or stands behind a blank or an equals sign.
+_CANDIDATE = rf"(?:^|(?<=[{_BLANKS}=]))(?:{_GROUPS}|[^{_BLANKS}{_DIGITS}@=]*+[{_DIGITS}@][^{_BLANKS}]*+)"
 #: Secrets are known by a long value of letters and digits behind the name of a credential.
 SECRET_NAME = r"(token|secret|password|passwd|passphrase|api[_ -]?key|access[_ -]?key)[\"']?\s*[=:]\s*$"
 SECRET_VALUE = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=.-]{20,}$"
@@ -69,7 +73,8 @@ def _matches(pattern: str) -> str:
     """SQL for all matches in ``text`` with their places in characters and the text around them without other matches.
 
     Spark returns matches without places, but also the text between them;
-    the lengths of both add up to the places.
+    the lengths of both add up to the places. A text without a match is
+    searched once only.
     """
     pattern = pattern.replace("\\", "\\\\")
     lengths = "transform(m.found, (f, i) -> length(m.gaps[i]) + length(f))"
@@ -77,7 +82,8 @@ def _matches(pattern: str) -> str:
     def said(first: str, last: str, side: str) -> str:
         return f"{side}(array_join(transform(sequence({first}, {last}), j -> {side}(m.gaps[j], 60)), ' '), 60)"
 
-    return f"""transform(array(struct(regexp_extract_all(text, '{pattern}', 0) as found, split(text, '{pattern}', -1) as gaps)),
+    return f"""transform(transform(array(regexp_extract_all(text, '{pattern}', 0)), found -> struct(
+            found, if(size(found) = 0, array(text), split(text, '{pattern}', -1)) as gaps)),
         m -> transform(array({_before_each(lengths, 'done + v')}), places -> transform(m.found, (f, i) -> named_struct(
             'start', places[i] + length(m.gaps[i]), 'end', places[i] + length(m.gaps[i]) + length(f), 'value', f,
             'before', if(length(m.gaps[i]) >= 60, right(m.gaps[i], 60), {said('greatest(i - 30, 0)', 'i', 'right')}),

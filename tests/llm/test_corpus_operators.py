@@ -233,6 +233,19 @@ def test_sibling_licences_and_notices_within_a_line(spark):
     assert sorted(found) == sorted((i, name, 1) for i, names in enumerate(texts.values()) for name in names)
 
 
+def test_identifiers_stand_behind_blanks_and_equals_signs_only(spark):
+    # Made up: the same number behind each kind of blank, and behind characters that only look like one.
+    blanks, others = " \t\n\x0b\x0c\r=", "\x1f\x85\xa0\u2003\U0001f600-"
+    texts = spark.createDataFrame([(b, f"ab{b}98765") for b in blanks + others] + [("", "98765"), ("none", ""), (None, None)], "b string, text string")
+    pattern = personal_data._CANDIDATE.replace("\\", "\\\\")
+    found = dict(texts.selectExpr("b", f"regexp_extract_all(text, '{pattern}', 0)").collect())
+    assert found == {b: ["98765"] for b in ["", *blanks]} | {b: [f"ab{b}98765"] for b in others} | {"none": [], None: None}
+
+
+def test_classes_that_meet_every_character_have_no_ranges():
+    assert "-" not in personal_data._CANDIDATE.replace(personal_data._GROUPS, "")
+
+
 def test_personal_data(spark, odd):
     # Made-up identifiers; the last card number fails its checksum and is found by its context.
     cards = ["4111111111111111", "5500005555555559", "378282246310005", "4012888888881881", "1234567812345678"]
