Incremental merge: keep one folder per batch, not one per bucket

Symptom: incremental_aki_merge ran thousands of tiny tasks however little arrived.
Evidence: 12,601 tasks and 349 stages for a merge of 0.007 GB. Each merge listed 64 bucket folders of every earlier batch, with a task for each, and wrote 64 files per table.
Fix: a batch's rows are stored in one folder, sorted by bucket, so a merge still skips the stretches of other buckets. The stored layout has a new version.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1165 -> 819 s, shuffle 1.11 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 1.75 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 105 -> 403 MB; at 6 GB of input CPU 2887 -> 2599 s, shuffle 9.18 -> 9.13 GB, spill 0.00 -> 0.00 GB, read 37.34 -> 10.49 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 651 -> 705 MB; with hot keys, at 1 GB of input CPU 1130 -> 816 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 1.68 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 105 -> 403 MB.

@@ -2,8 +2,8 @@
 
 Doses and lab results arrive in batches, late rows included. Each merge
 stores the batch as encounter-day partials (the day's nephrotoxin names and
-IV flags, the day's lowest and highest creatinine) in encounter hash
-buckets, recomputes episodes and injuries for every encounter the batch
+IV flags, the day's lowest and highest creatinine) in order of encounter
+hash buckets, recomputes episodes and injuries for every encounter the batch
 touches from the partials of all batches so far, reading back only the
 touched buckets, and publishes a new version of both tables with the
 untouched encounters carried over. Both rules are local to an encounter and
@@ -29,12 +29,12 @@ from renalwatch.plans import exposure, injury
 from renalwatch.sources.reader import conform, declared_names
 from renalwatch.sources.schemas import struct
 from renalwatch.streaming.continuous import (
-    BUCKET, BUCKETS, DOSE_PARTIALS, LAB_PARTIALS, combine_dose_partials, dose_partials,
+    BUCKET, DOSE_PARTIALS, LAB_PARTIALS, combine_dose_partials, dose_partials,
 )
 
 KEY = "encounter_key"
 # Version of the stored layout, for callers that name store folders by it.
-LAYOUT = "3"
+LAYOUT = "4"
 # A committed state version: its sequence number and the batch it merged.
 _VERSION = re.compile(r"^v=(\d{8})-batch=(\d+)$")
 
@@ -82,26 +82,24 @@ class InjuryStore:
         return committed_children(self.spark, f"{self.root}/state", _VERSION)
 
     def _read_arrived(self, table: str, schema, buckets: list[int]) -> DataFrame:
-        """Stored partials of committed batches, of the given buckets only (the
-        folders of other buckets are pruned before any file is opened)."""
-        base = self._arrived(table)
-        batches = committed_children(self.spark, base, re.compile(r"^batch=(\d+)$"))
-        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+        """Stored partials of committed batches, of the given buckets only (files
+        are sorted by bucket, so stretches without any of them are skipped)."""
+        batches = committed_children(self.spark, self._arrived(table), re.compile(r"^batch=(\d+)$"))
+        full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
         if not batches:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(full).option("basePath", base).parquet(*[b[-1] for b in batches])
+        df = self.spark.read.schema(full).parquet(*[b[-1] for b in batches])
         return df.where(F.col("bucket").isin(buckets)).select(*schema.fieldNames())
 
     def _store(self, table: str, partials: DataFrame, schema, batch_id: int) -> DataFrame:
-        """Write one batch's partials in encounter buckets and read them back."""
+        """Write one batch's partials in order of encounter buckets and read them back."""
         path = f"{self._arrived(table)}/batch={batch_id}"
         # Static overwrite replaces the whole batch folder and leaves the
         # _SUCCESS marker that tells a committed batch from a broken one.
-        # One file per bucket and batch: the day-grain partials are small, so
-        # they are gathered by bucket before the write.
-        bucketed = partials.selectExpr("*", f"{BUCKET} AS bucket").repartition(BUCKETS, "bucket")
-        writer = bucketed.write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+        # Every merge looks through all earlier batches, so the number of their
+        # folders and files must follow their volume, not the number of buckets.
+        bucketed = partials.selectExpr("*", f"CAST({BUCKET} AS INT) AS bucket").repartition("bucket").sortWithinPartitions("bucket")
+        bucketed.write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
         full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
         return self.spark.read.schema(full).parquet(path)
 

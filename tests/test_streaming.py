@@ -85,6 +85,9 @@ def test_each_batch_reads_only_its_own_rows(spark, scratch, monkeypatch):
     for batch_id in (1, 2):
         assert all(re.search(rf"PartitionFilters: \[[^]]*\(batch_id#\d+ = {batch_id}\)", plan) for plan in read[batch_id])
     assert os.listdir(f"{scratch}/state/landing") == []
+    for table in tagged:
+        folders = [f for f, _, files in os.walk(f"{scratch}/state/arrived/{table}") if any(n.endswith(".parquet") for n in files)]
+        assert sorted(folders) == [f"{scratch}/state/arrived/{table}/batch={b}" for b in (1, 2)]
 
 
 def test_merge_of_nothing_and_of_rows_without_a_batch(spark, scratch):
